@@ -1,0 +1,191 @@
+"""Random forests and gradient boosting over rows that are spread across the cluster.
+
+The train rows are dealt at random into blocks that each fit in a task. Tree `t` finds its splits
+in block `t` modulo the number of blocks, and then takes its leaf values and covers from the rows
+of *all* blocks. So every row helps to choose splits and counts in every tree, no task sees more
+than its block, and a forest takes two passes instead of one for each group of nodes.
+
+With more blocks than trees some rows would have no say in any split, so such training sets go to
+MLlib, whose many passes then cost little beside the work in each.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from smogcast.models import mllib
+from smogcast.models.growth import BoostingSettings, ForestSettings, Grower
+from smogcast.models.model import BOOSTING, FOREST, Model, Trees, matrix
+from smogcast.schema import FEATURES, HORIZONS, KEY, TARGETS
+from smogcast.session import BLOCK_ROWS
+
+# The fewest blocks, and also how many boosting rounds look for their splits at the same time.
+MIN_BLOCKS = 8
+
+
+@dataclass(frozen=True, eq=False)
+class _Block:
+    """One task's rows. `y` has a line per horizon: the targets, or what boosting left of them."""
+
+    number: int
+    grower: Grower
+    y: np.ndarray
+
+
+def _block_count(train: DataFrame, n_trees: int) -> int | None:
+    """How many blocks the rows need; None if that is more than there are trees."""
+    needed = math.ceil(train.count() / BLOCK_ROWS.get(train.sparkSession))
+    return None if needed > n_trees else max(needed, min(MIN_BLOCKS, n_trees))
+
+
+def _deal(train: DataFrame, n_blocks: int, seed: int) -> RDD:
+    """Deal rows into blocks by a hash of their keys, so row order and cluster size don't matter.
+
+    The blocks are NumPy arrays that many passes reuse, which is what an RDD is for. If an executor
+    is lost, its blocks are rebuilt from their lineage.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"cells": [matrix(batch, FEATURES + TARGETS).tobytes()]})
+
+    def unpack(number: int, packed: Iterator) -> Iterator[_Block]:
+        cells = np.frombuffer(b"".join(row.cells for row in packed))
+        if len(cells):
+            x, y = np.hsplit(cells.reshape(-1, len(FEATURES + TARGETS)), [len(FEATURES)])
+            yield _Block(number, Grower(x.copy()), y.T.copy())
+
+    ticket = F.xxhash64(F.lit(seed), *KEY).alias("ticket")
+    dealt = train.select(ticket, *FEATURES, *TARGETS).repartitionById(
+        n_blocks, F.pmod("ticket", F.lit(n_blocks)).cast("int")
+    )
+    packed = dealt.sortWithinPartitions("ticket").mapInArrow(pack, "cells binary")
+    return packed.rdd.mapPartitionsWithIndex(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _add_up(statistics: RDD) -> list[np.ndarray]:
+    """Add the blocks' lists of arrays, in two steps when there are many blocks."""
+    depth = 1 if statistics.getNumPartitions() <= 2 * MIN_BLOCKS else 2
+    return statistics.treeReduce(lambda a, b: list(map(np.add, a, b)), depth)
+
+
+def _bootstrap(block: _Block, tree_no: int, seed: int) -> np.ndarray:
+    """The block's part of a tree's bootstrap sample, which every pass draws alike."""
+    n_rows = block.y.shape[1]
+    return np.random.default_rng([seed, tree_no, block.number]).integers(n_rows, size=n_rows)
+
+
+def _grow_forest_share(shares: dict, settings: ForestSettings, block: _Block) -> list[Trees]:
+    samples = [_bootstrap(block, tree_no, settings.seed) for tree_no in shares[block.number]]
+    return [block.grower.bag(samples, target, settings.depth) for target in block.y]
+
+
+def _forest_statistics(forests: list[Trees], seed: int, block: _Block) -> list[np.ndarray]:
+    """Per horizon and leaf, the bootstrap rows that reach it and the sum of their targets."""
+    statistics = [np.zeros((2, len(forest.feature))) for forest in forests]
+    for forest, target, (cover, total) in zip(forests, block.y, statistics):
+        for tree_no, leaf in enumerate(forest.leaves(block.grower.x)):
+            sample = _bootstrap(block, tree_no, seed)
+            np.add.at(cover, leaf[sample], 1.0)
+            np.add.at(total, leaf[sample], target[sample])
+    return statistics
+
+
+def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) -> list[Model]:
+    """One random forest per horizon on all `train` rows, which are read more than once."""
+    n_blocks = _block_count(train, settings.trees)
+    if n_blocks is None:
+        return mllib.fit_forest(train, settings)
+    blocks = _deal(train, n_blocks, settings.seed)
+    try:
+        numbers = blocks.map(lambda block: block.number).collect()
+        if not numbers:
+            return []
+        shares = dict(zip(numbers, np.array_split(np.arange(settings.trees), len(numbers))))
+        grown = blocks.map(partial(_grow_forest_share, shares, settings)).collect()
+        forests = [Trees.concat(parts) for parts in zip(*grown)]
+        statistics = _add_up(blocks.map(partial(_forest_statistics, forests, settings.seed)))
+    finally:
+        blocks.unpersist()
+    return [
+        Model(horizon, FOREST, 0.0, trees=forest.with_leaves(total / np.maximum(cover, 1), cover))
+        for horizon, forest, (cover, total) in zip(HORIZONS, forests, statistics)
+    ]
+
+
+def _grow_round(growing: list[int], depth: int, block: _Block) -> Iterator[list[Trees]]:
+    if block.number in growing:
+        yield [block.grower.fit_each(residual[None], depth)[0] for residual in block.y]
+
+
+def _round_statistics(rounds: list[Trees], block: _Block) -> list[np.ndarray]:
+    """Per horizon, how many rows any two leaves share, with each leaf's residual sum below."""
+    statistics = []
+    for trees, residual in zip(rounds, block.y):
+        leaf_no = (trees.feature < 0).cumsum() - 1
+        n_leaves = leaf_no[-1] + 1
+        reached = np.stack([leaf_no[leaf] for leaf in trees.leaves(block.grower.x)])
+        later, earlier = np.tril_indices(len(trees))
+        shared = np.bincount((reached[later] * n_leaves + reached[earlier]).ravel(), None, n_leaves**2)
+        sums = np.bincount(reached.ravel(), np.tile(residual, len(trees)), n_leaves)
+        statistics += [shared.reshape(n_leaves, n_leaves).astype(np.uint32), sums]
+    return statistics
+
+
+def _fit_rounds(trees: Trees, shared: np.ndarray, sums: np.ndarray, rate: float) -> Trees:
+    """Give each tree in turn the mean residual that the trees before it leave in its leaves.
+
+    An earlier leaf lowers a later leaf's residual sum by its value for every row they share, so
+    these rounds follow one another exactly, without another pass.
+    """
+    leaves = np.flatnonzero(trees.feature < 0)
+    value, cover = np.zeros((2, len(trees.feature)))
+    cover[leaves] = shared.diagonal()
+    for tree_no in range(len(trees)):
+        own = np.isin(leaves, np.concatenate(trees.levels(slice(tree_no, tree_no + 1))))
+        value[leaves[own]] = rate * (sums[own] - shared[own] @ value[leaves]) / cover[leaves[own]]
+    return trees.with_leaves(value, cover)
+
+
+def _subtract(models: list[Model], block: _Block) -> _Block:
+    return replace(block, y=block.y - [model.predict(block.grower.x) for model in models])
+
+
+def fit_boosting(train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> list[Model]:
+    """One gradient-boosted model per horizon on all `train` rows, which are read more than once."""
+    n_blocks = _block_count(train, settings.trees)
+    if n_blocks is None:
+        return mllib.fit_boosting(train, settings)
+    blocks = _deal(train, n_blocks, settings.seed)
+    try:
+        totals = blocks.map(lambda b: (b.number, b.y.shape[1], b.y.sum(axis=1))).collect()
+        if not totals:
+            return []
+        numbers, sizes, sums = zip(*totals)
+        means = sum(sums) / sum(sizes)
+        turns = np.resize(numbers, settings.trees).tolist()
+        at_once = min(MIN_BLOCKS, len(numbers))
+        stages, update = [], lambda block: replace(block, y=block.y - means[:, None])
+        for first in range(0, settings.trees, at_once):
+            previous, blocks = blocks, blocks.map(update).persist(StorageLevel.MEMORY_AND_DISK)
+            grow = partial(_grow_round, turns[first : first + at_once], settings.depth)
+            rounds = [Trees.concat(parts) for parts in zip(*blocks.flatMap(grow).collect())]
+            previous.unpersist()
+            statistics = _add_up(blocks.map(partial(_round_statistics, rounds)))
+            fit = partial(_fit_rounds, rate=settings.learning_rate)
+            stages.append(list(map(fit, rounds, statistics[::2], statistics[1::2])))
+            steps = [Model(h, BOOSTING, 0.0, trees=trees) for h, trees in zip(HORIZONS, stages[-1])]
+            update = partial(_subtract, steps)
+    finally:
+        blocks.unpersist()
+    return [
+        Model(horizon, BOOSTING, float(mean), trees=Trees.concat(parts))
+        for horizon, mean, parts in zip(HORIZONS, means, zip(*stages))
+    ]
