@@ -1,9 +1,9 @@
 """Random forests and gradient boosting over rows that are spread across the cluster.
 
-The train rows are dealt at random into blocks that each fit in a task. Tree `t` finds its splits
-in block `t` modulo the number of blocks, and then takes its leaf values and covers from the rows
-of *all* blocks. So every row helps to choose splits and counts in every tree, no task sees more
-than its block, and a forest takes two passes instead of one for each group of nodes.
+The train rows are dealt at random into blocks that each fit in a task. The blocks take turns
+to find a tree's splits, and every tree then takes its leaf values and covers from the rows of
+*all* blocks. So every row helps to choose splits and counts in every tree, no task sees more than
+its block, and a forest takes two passes instead of one for each group of nodes.
 
 With more blocks than trees some rows would have no say in any split, so such training sets go to
 MLlib, whose many passes then cost little beside the work in each.
@@ -13,6 +13,8 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import batched, cycle, islice
+from operator import add, itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -60,7 +62,7 @@ def _deal(train: DataFrame, n_blocks: int, seed: int) -> RDD:
         cells = np.frombuffer(b"".join(row.cells for row in packed))
         if len(cells):
             x, y = np.hsplit(cells.reshape(-1, len(FEATURES + TARGETS)), [len(FEATURES)])
-            yield _Block(number, Grower(x.copy()), y.T.copy())
+            yield _Block(number, Grower(x), y.T.copy())
 
     ticket = F.xxhash64(F.lit(seed), *KEY).alias("ticket")
     dealt = train.select(ticket, *FEATURES, *TARGETS).repartitionById(
@@ -70,16 +72,16 @@ def _deal(train: DataFrame, n_blocks: int, seed: int) -> RDD:
     return packed.rdd.mapPartitionsWithIndex(unpack).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _add_up(statistics: RDD) -> list[np.ndarray]:
-    """Add the blocks' lists of arrays, in two steps when there are many blocks."""
+def _add_up(statistics: RDD) -> list:
+    """Add the blocks' lists item by item, in two steps when there are many blocks."""
     depth = 1 if statistics.getNumPartitions() <= 2 * MIN_BLOCKS else 2
-    return statistics.treeReduce(lambda a, b: list(map(np.add, a, b)), depth)
+    return statistics.treeReduce(lambda a, b: list(map(add, a, b)), depth)
 
 
 def _bootstrap(block: _Block, tree_no: int, seed: int) -> np.ndarray:
     """The block's part of a tree's bootstrap sample, which every pass draws alike."""
     n_rows = block.y.shape[1]
-    return np.random.default_rng([seed, tree_no, block.number]).integers(n_rows, size=n_rows)
+    return np.sort(np.random.default_rng([seed, tree_no, block.number]).integers(0, n_rows, n_rows))
 
 
 def _grow_forest_share(shares: dict, settings: ForestSettings, block: _Block) -> list[Trees]:
@@ -90,9 +92,9 @@ def _grow_forest_share(shares: dict, settings: ForestSettings, block: _Block) ->
 def _forest_statistics(forests: list[Trees], seed: int, block: _Block) -> list[np.ndarray]:
     """Per horizon and leaf, the bootstrap rows that reach it and the sum of their targets."""
     statistics = [np.zeros((2, len(forest.feature))) for forest in forests]
-    for forest, target, (cover, total) in zip(forests, block.y, statistics):
-        for tree_no, leaf in enumerate(forest.leaves(block.grower.x)):
-            sample = _bootstrap(block, tree_no, seed)
+    for tree_no, leaves in enumerate(zip(*[forest.leaves(block.grower.x) for forest in forests])):
+        sample = _bootstrap(block, tree_no, seed)
+        for leaf, target, (cover, total) in zip(leaves, block.y, statistics):
             np.add.at(cover, leaf[sample], 1.0)
             np.add.at(total, leaf[sample], target[sample])
     return statistics
@@ -120,72 +122,104 @@ def fit_forest(train: DataFrame, settings: ForestSettings = ForestSettings()) ->
     ]
 
 
-def _grow_round(growing: list[int], depth: int, block: _Block) -> Iterator[list[Trees]]:
-    if block.number in growing:
-        yield [block.grower.fit_each(residual[None], depth)[0] for residual in block.y]
-
-
-def _round_statistics(rounds: list[Trees], block: _Block) -> list[np.ndarray]:
-    """Per horizon, how many rows any two leaves share, with each leaf's residual sum below."""
-    statistics = []
-    for trees, residual in zip(rounds, block.y):
-        leaf_no = (trees.feature < 0).cumsum() - 1
-        n_leaves = leaf_no[-1] + 1
-        reached = np.stack([leaf_no[leaf] for leaf in trees.leaves(block.grower.x)])
-        later, earlier = np.tril_indices(len(trees))
-        shared = np.bincount((reached[later] * n_leaves + reached[earlier]).ravel(), None, n_leaves**2)
-        sums = np.bincount(reached.ravel(), np.tile(residual, len(trees)), n_leaves)
-        statistics += [shared.reshape(n_leaves, n_leaves).astype(np.uint32), sums]
-    return statistics
+@dataclass(frozen=True, eq=False)
+class _Findings:
+    """What some blocks report for one horizon after a stage of boosting rounds.
 
+    `shared` counts the rows common to any two leaves of the stage's trees, `sums` holds the leaves'
+    residuals at the start of the stage, and `proposals` has the next stage's trees by block.
+    """
 
-def _fit_rounds(trees: Trees, shared: np.ndarray, sums: np.ndarray, rate: float) -> Trees:
-    """Give each tree in turn the mean residual that the trees before it leave in its leaves.
+    shared: np.ndarray
+    sums: np.ndarray
+    proposals: dict[int, Trees]
 
-    An earlier leaf lowers a later leaf's residual sum by its value for every row they share, so
-    these rounds follow one another exactly, without another pass.
+    @staticmethod
+    def measure(trees: Trees, reached: np.ndarray, residual: np.ndarray) -> "_Findings":
+        n_leaves, leaf_no = (trees.feature < 0).sum(), ((trees.feature < 0).cumsum() - 1)[reached]
+        later, earlier = np.tril_indices(len(trees))
+        cells = (leaf_no * n_leaves)[later] + leaf_no[earlier]
+        shared = np.bincount(cells.ravel(), None, n_leaves**2).reshape(n_leaves, n_leaves)
+        sums = np.bincount(leaf_no.ravel(), np.tile(residual, len(trees)), n_leaves)
+        return _Findings(shared.astype(np.uint32), sums, {})
+
+    def __add__(self, other: "_Findings") -> "_Findings":
+        proposals = self.proposals | other.proposals
+        return _Findings(self.shared + other.shared, self.sums + other.sums, proposals)
+
+    def fit(self, trees: Trees, learning_rate: float) -> Trees:
+        """Give each tree in turn the mean residual that the trees before it leave in its leaves.
+
+        An earlier leaf lowers a later leaf's residual sum by its value for every row they share,
+        so the rounds of a stage follow one another exactly, without a pass for each.
+        """
+        leaves = np.flatnonzero(trees.feature < 0)
+        value, cover = np.zeros((2, len(trees.feature)))
+        cover[leaves] = self.shared.diagonal()
+        for own in np.split(np.arange(len(leaves)), leaves.searchsorted(trees.roots[1:])):
+            remaining = self.sums[own] - self.shared[own] @ value[leaves]
+            value[leaves[own]] = learning_rate * remaining / np.maximum(cover[leaves[own]], 1)
+        return trees.with_leaves(value, cover)
+
+
+def _boost_stage(
+    finished: list[Trees], stage: list[Trees], turns: list[int], settings: BoostingSettings, state: tuple
+) -> tuple:
+    """Take the `finished` stage off a block's residuals, measure `stage`, and propose the next.
+
+    The state is the block, the leaves its rows reach in the last stage measured, and the findings.
     """
-    leaves = np.flatnonzero(trees.feature < 0)
-    value, cover = np.zeros((2, len(trees.feature)))
-    cover[leaves] = shared.diagonal()
-    for tree_no in range(len(trees)):
-        own = np.isin(leaves, np.concatenate(trees.levels(slice(tree_no, tree_no + 1))))
-        value[leaves[own]] = rate * (sums[own] - shared[own] @ value[leaves]) / cover[leaves[own]]
-    return trees.with_leaves(value, cover)
+    block, reached, _ = state
+    if finished:
+        steps = [trees.value.take(leaves).sum(axis=0) for trees, leaves in zip(finished, reached)]
+        block = replace(block, y=block.y - steps)
+    reached = [np.stack(list(trees.leaves(block.grower.x)), dtype=np.int32) for trees in stage]
+    findings = list(map(_Findings.measure, stage, reached, block.y))
+    if block.number in turns:
+        for trees, leaves, residual, found in zip(stage, reached, block.y, findings):
+            # The stage's final values aren't known yet, so this block's own stand in for them.
+            expected = found.fit(trees, settings.learning_rate).value.take(leaves).sum(axis=0)
+            found.proposals[block.number] = _propose(block, residual - expected, settings.depth)
+    return block, reached, findings
 
 
-def _subtract(models: list[Model], block: _Block) -> _Block:
-    return replace(block, y=block.y - [model.predict(block.grower.x) for model in models])
+def _propose(block: _Block, residual: np.ndarray, depth: int) -> Trees:
+    return block.grower.bag([np.arange(len(residual))], residual, depth)
 
 
 def fit_boosting(train: DataFrame, settings: BoostingSettings = BoostingSettings()) -> list[Model]:
-    """One gradient-boosted model per horizon on all `train` rows, which are read more than once."""
+    """One gradient-boosted model per horizon on all `train` rows, which are read more than once.
+
+    Rounds go in stages of `MIN_BLOCKS`, each stage taking one pass over the blocks.
+    """
     n_blocks = _block_count(train, settings.trees)
     if n_blocks is None:
         return mllib.fit_boosting(train, settings)
-    blocks = _deal(train, n_blocks, settings.seed)
+    cached = _deal(train, n_blocks, settings.seed)
     try:
-        totals = blocks.map(lambda b: (b.number, b.y.shape[1], b.y.sum(axis=1))).collect()
+        totals = cached.map(lambda b: (b.number, b.y.shape[1], b.y.sum(axis=1))).collect()
         if not totals:
             return []
         numbers, sizes, sums = zip(*totals)
         means = sum(sums) / sum(sizes)
-        turns = np.resize(numbers, settings.trees).tolist()
-        at_once = min(MIN_BLOCKS, len(numbers))
-        stages, update = [], lambda block: replace(block, y=block.y - means[:, None])
-        for first in range(0, settings.trees, at_once):
-            previous, blocks = blocks, blocks.map(update).persist(StorageLevel.MEMORY_AND_DISK)
-            grow = partial(_grow_round, turns[first : first + at_once], settings.depth)
-            rounds = [Trees.concat(parts) for parts in zip(*blocks.flatMap(grow).collect())]
+        rota = islice(cycle(numbers), settings.trees)
+        first_turns, *later_turns = batched(rota, min(MIN_BLOCKS, len(numbers)))
+
+        openers = cached.filter(lambda block: block.number in first_turns)
+        proposed = openers.map(lambda b: [_propose(b, target, settings.depth) for target in b.y])
+        proposals, stages = zip(*proposed.collect()), [[]]
+        states = cached.map(lambda block: (replace(block, y=block.y - means[:, None]), [], []))
+        for turns in [*later_turns, ()]:
+            stage = [Trees.concat(parts) for parts in proposals]
+            states = states.map(partial(_boost_stage, stages[-1], stage, turns, settings))
+            previous, cached = cached, states.persist(StorageLevel.MEMORY_AND_DISK)
+            findings = _add_up(states.map(itemgetter(2)))
             previous.unpersist()
-            statistics = _add_up(blocks.map(partial(_round_statistics, rounds)))
-            fit = partial(_fit_rounds, rate=settings.learning_rate)
-            stages.append(list(map(fit, rounds, statistics[::2], statistics[1::2])))
-            steps = [Model(h, BOOSTING, 0.0, trees=trees) for h, trees in zip(HORIZONS, stages[-1])]
-            update = partial(_subtract, steps)
+            stages.append([f.fit(trees, settings.learning_rate) for f, trees in zip(findings, stage)])
+            proposals = [[found.proposals[number] for number in turns] for found in findings]
     finally:
-        blocks.unpersist()
+        cached.unpersist()
     return [
         Model(horizon, BOOSTING, float(mean), trees=Trees.concat(parts))
-        for horizon, mean, parts in zip(HORIZONS, means, zip(*stages))
+        for horizon, mean, parts in zip(HORIZONS, means, zip(*stages[1:]))
     ]

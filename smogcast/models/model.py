@@ -69,7 +69,7 @@ class Trees:
     ) -> "Trees":
         """Link up nodes that are listed roots first, then both children of each inner node."""
         is_inner = feature >= 0
-        first_child = n_trees + 2 * (is_inner.cumsum() - 1)
+        first_child = n_trees + 2 * (is_inner.cumsum(dtype=np.int32) - 1)
         left, right = np.where(is_inner, first_child, -1), np.where(is_inner, first_child + 1, -1)
         return Trees(np.arange(n_trees), feature, threshold, left, right, value, cover * 1.0)
 
@@ -81,7 +81,7 @@ class Trees:
         return Trees(*[np.concatenate([getattr(p, f.name) for p in moved]) for f in fields(Trees)])
 
     def _moved(self, start: int) -> "Trees":
-        shift = start * (self.feature >= 0)
+        shift = np.int32(start) * (self.feature >= 0)
         return replace(
             self, roots=self.roots + start, left=self.left + shift, right=self.right + shift
         )

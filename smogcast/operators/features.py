@@ -6,15 +6,13 @@ than a day old.
 
 import math
 from collections.abc import Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogcast.functions.numbers import without_nan
 from smogcast.functions.times import iso_text
-from smogcast.operators.series import numbered, slice_window, sliced, tail
+from smogcast.operators.series import IN_SLICE, numbered, sliced, tail
 from smogcast.schema import (
     FEATURES,
     HORIZONS,
@@ -50,35 +48,37 @@ def clean(observations: DataFrame) -> DataFrame:
     return without_nan(observations.select(*KEY, *VALUES).where(is_clean()))
 
 
-def _with_history(
+def _with_offsets(
     series: DataFrame,
     lags: Sequence[int] = AQI_LAGS,
     windows: Sequence[int] = MEAN_WINDOWS,
     pressure_lag: int = PRESSURE_LAG,
+    horizons: Sequence[int] = (),
 ) -> DataFrame:
-    """Add the features that look back along a sliced series.
+    """Add the features that look back along a sliced series, and the targets of any `horizons`.
 
     Spark adds up a sliding frame afresh for every row. Summing short blocks first and then whole
     blocks takes a tenth of the additions, and a missing value voids a sum by itself.
     """
-    in_order = slice_window()
 
-    def back(column: str, rows: int) -> Column:
-        return F.lag(column, rows).over(in_order) if rows else F.col(column)
+    def back(column: str, rows: int) -> str:
+        return f"lag({column}, {rows}) over ({IN_SLICE})" if rows else column
+
+    def total(column: str, span: int, step: int) -> str:
+        return " + ".join(back(column, rows) for rows in range(0, span, step))
 
     block = math.gcd(*windows)
-    lagged = series.withColumns(
-        {
-            "block_sum": reduce(add, [back("aqi", rows) for rows in range(block)]),
-            **{f"aqi_lag_{rows}h": back("aqi", rows) for rows in lags},
-            "aqi_change_rate_1h": F.col("aqi") - back("aqi", 1),
-            f"pressure_lag_{pressure_lag}h": back("pressure", pressure_lag),
-            f"pressure_change_{pressure_lag}h": F.col("pressure") - back("pressure", pressure_lag),
-        }
+    lagged = series.selectExpr(
+        "*",
+        f"{total('aqi', block, 1)} as block_sum",
+        *[f"{back('aqi', rows)} as aqi_lag_{rows}h" for rows in lags],
+        f"aqi - {back('aqi', 1)} as aqi_change_rate_1h",
+        f"{back('pressure', pressure_lag)} as pressure_lag_{pressure_lag}h",
+        f"pressure - {back('pressure', pressure_lag)} as pressure_change_{pressure_lag}h",
+        *[f"{back('aqi', -h * READINGS_PER_DAY)} as {target_name(h)}" for h in horizons],
     )
-    blocks = [back("block_sum", rows) for rows in range(0, max(windows), block)]
-    means = {f"aqi_roll_mean_{n}h": reduce(add, blocks[: n // block]) / n for n in windows}
-    return lagged.withColumns(means).drop("block_sum")
+    means = [f"({total('block_sum', n, block)}) / {n} as aqi_roll_mean_{n}h" for n in windows]
+    return lagged.selectExpr("* except (block_sum)", *means)
 
 
 def featurize(
@@ -92,11 +92,9 @@ def featurize(
 
     Spark computes only those that the caller goes on to select.
     """
-    ahead = {target_name(horizon): horizon * READINGS_PER_DAY for horizon in horizons}
     before = max(1, *lags, pressure_lag, max(windows) - 1)
-    series = sliced(clean(observations), before, after=max(ahead.values(), default=0))
-    targets = {name: F.lead("aqi", rows).over(slice_window()) for name, rows in ahead.items()}
-    featured = _with_history(series.withColumns(targets), lags, windows, pressure_lag)
+    series = sliced(clean(observations), before, after=max(horizons, default=0) * READINGS_PER_DAY)
+    featured = _with_offsets(series, lags, windows, pressure_lag, horizons)
     return featured.where("is_own").drop("is_own")
 
 
@@ -145,9 +143,8 @@ def recent_rows(observations: DataFrame, length: int = RECENT_ROWS) -> DataFrame
 
 def serving_frame(observations: DataFrame, length: int = RECENT_ROWS) -> DataFrame:
     """The recent rows that have all the features; `is_latest` marks each station's newest."""
-    complete = _with_history(recent_rows(observations, length)).dropna(subset=FEATURES)
-    is_latest = F.lead("ts").over(slice_window()).isNull()
-    return complete.select(*KEY, *FEATURES, is_latest.alias("is_latest"))
+    complete = _with_offsets(recent_rows(observations, length)).dropna(subset=FEATURES)
+    return complete.selectExpr(*KEY, *FEATURES, f"lead(ts) over ({IN_SLICE}) is null as is_latest")
 
 
 def latest_features(observations: DataFrame) -> DataFrame:

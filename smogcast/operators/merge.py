@@ -19,13 +19,38 @@ def timed(log: DataFrame, strict: bool = False) -> DataFrame:
     return without_nan(log).withColumn("ts", parse_wall_time(F.col("ts_text"), strict))
 
 
-def combine_logs(history: DataFrame, live: DataFrame, strict: bool = False) -> DataFrame:
-    """All rows of both logs with their `source`, `ts` and `precedence`: live last, then by `seq`."""
-    both = history.withColumn("source", F.lit("history")).unionByName(
-        live.withColumn("source", F.lit("live")), allowMissingColumns=True
-    )
-    precedence = F.struct((F.col("source") == "live").alias("is_live"), "seq")
-    return timed(both, strict).withColumn("precedence", precedence)
+def combine_logs(
+    history: DataFrame,
+    live: DataFrame,
+    fetched: DataFrame | None = None,
+    polled: DataFrame | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """All rows of both logs with their `source`, `ts` and `precedence`.
+
+    Live rows come after history rows. Within a log, rows go by `seq`, followed by any newly
+    `fetched` or `polled` observations, whose `seq` is the microsecond of their fetch.
+    """
+
+    def ranked(rows: DataFrame, source: str, is_new: bool, within_seq: str = "0") -> DataFrame:
+        order = f"{source == 'live'} as is_live, {is_new} as is_new, seq, bigint({within_seq}) as sub"
+        return rows.selectExpr(f"'{source}' as source", "*", f"struct({order}) as precedence")
+
+    def sequenced(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("seq", F.unix_micros("fetched_at"))
+
+    parts = [ranked(timed(history, strict), "history", False), ranked(timed(live, strict), "live", False)]
+    if fetched is not None:
+        place_in_fetch = "shiftleft(bigint(unix_date(chunk_start)), 32) + pos"
+        parts.append(ranked(sequenced(fetched), "history", True, place_in_fetch))
+    if polled is not None:
+        parts.append(ranked(sequenced(polled), "live", True))
+    return stack(parts).select(parts[0].columns)
+
+
+def stack(parts: list[DataFrame]) -> DataFrame:
+    """The rows of all `parts` by column name, with null in the columns that a part lacks."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), parts)
 
 
 def readable(rows: DataFrame) -> DataFrame:
@@ -62,22 +87,6 @@ def merge_logs(logs: DataFrame) -> DataFrame:
     )
 
 
-def merge_with_new_rows(logs: DataFrame, fetched: DataFrame, polled: DataFrame) -> DataFrame:
-    """Merge the combined logs with new backfill and poll rows, which follow their own log's rows."""
-
-    def candidates(rows: DataFrame, is_live: str, is_new: str, *order: str) -> DataFrame:
-        ranks = [f"bigint({term})" for term in (is_live, is_new, *order)]
-        return rows.selectExpr(*KEY, *VALUES, f"array({', '.join(ranks)}) as precedence")
-
-    fetch_order = ["unix_micros(fetched_at)", "unix_date(chunk_start)", "pos"]
-    sources = [
-        candidates(readable(logs), "source = 'live'", "false", "seq"),
-        candidates(fetched, "false", "true", *fetch_order),
-        candidates(polled, "true", "true", "unix_micros(fetched_at)"),
-    ]
-    return keep_last(reduce(DataFrame.unionByName, sources), "precedence")
-
-
 def overlay(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """What upserting `updates` would leave of `stored`, without writing anything."""
     kept = stored.select(*KEY, *VALUES).join(updates.select(KEY), KEY, "left_anti")

@@ -1,17 +1,16 @@
 """Reports on the quality of logged and stored observations."""
 
 from collections.abc import Sequence
-from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smogcast.functions.aqi import health_category
 from smogcast.functions.numbers import without_nan
 from smogcast.functions.times import clock_hour, hour_start
 from smogcast.operators.features import is_clean, train_count, training_frame
-from smogcast.operators.merge import keep_last, readable
-from smogcast.operators.series import carried_forward, slice_window, sliced
+from smogcast.operators.merge import keep_last, readable, stack
+from smogcast.operators.series import IN_SLICE, carried_forward, sliced
 from smogcast.schema import FEATURES, KEY, MEASURES, READINGS_PER_DAY, VALUES
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -122,10 +121,7 @@ def account_for_rows(logs: DataFrame, table: DataFrame) -> DataFrame:
         "station_id", "1 as n_table", "int(not is_clean) as n_incomplete"
     )
     from_frame = training_frame(table).selectExpr("station_id", "1 as n_frame")
-    steps = reduce(
-        lambda left, right: left.unionByName(right, allowMissingColumns=True),
-        [from_logs, from_table, from_frame],
-    )
+    steps = stack([from_logs, from_table, from_frame])
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in steps.columns[1:]]
     return (
         steps.groupBy("station_id")
@@ -138,9 +134,9 @@ def account_for_rows(logs: DataFrame, table: DataFrame) -> DataFrame:
 def frozen_runs(observations: DataFrame, min_rows: int = READINGS_PER_DAY) -> DataFrame:
     """Every stretch of at least `min_rows` consecutive readings with one and the same AQI."""
     series = sliced(without_nan(observations).select(*KEY, "aqi"), before=1)
-    changes = ~F.lag("aqi").over(slice_window()).eqNullSafe(F.col("aqi"))
+    changes = F.expr(f"aqi is distinct from lag(aqi) over ({IN_SLICE})")
     readings = series.withColumn("starts_run", changes).where("is_own and aqi is not null")
-    traced = carried_forward(readings, "last_start", F.col("starts_run"))
+    traced = carried_forward(readings, "last_start", condition="starts_run")
     if min_rows > 1:
         # Most runs are a single reading, and need not be shuffled to be found too short.
         traced = traced.where(~F.col("starts_run"))
@@ -156,7 +152,7 @@ def frozen_runs(observations: DataFrame, min_rows: int = READINGS_PER_DAY) -> Da
 def gaps(observations: DataFrame) -> DataFrame:
     """The holes of an hour or more in each clean series, with the rows that cleaning took out."""
     series = sliced(observations.select(*KEY, is_clean().alias("is_clean")))
-    traced = carried_forward(series, "before_ts", F.col("is_clean")).withColumn(
+    traced = carried_forward(series, "before_ts", condition="is_clean").withColumn(
         "hours_between", clock_hour(F.col("ts")) - clock_hour(F.col("before_ts")) - 1
     )
     return (

@@ -11,7 +11,7 @@ from datetime import datetime
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from smogcast.functions.times import clock_second
@@ -27,6 +27,11 @@ MARKS_PER_SLICE = 1_024
 # A mark that is drawn more often than this shows that copies make up much of its slice.
 MAX_DRAWS_PER_MARK = 4
 
+# The window for lags, leads and row frames over the result of `sliced`.
+IN_SLICE = "partition by station_id, slice_no order by ts"
+_EARLIER = "rows between unbounded preceding and 1 preceding"
+_EARLIER_SLICES = f"partition by station_id order by slice_no {_EARLIER}"
+
 
 class _Slice(NamedTuple):
     """The inclusive range of times that a slice owns, and the wider one that it reads."""
@@ -45,13 +50,8 @@ _SLICE_DDL = (
 )
 
 
-def slice_window() -> WindowSpec:
-    """The window for lags, leads and row frames over the result of `sliced`."""
-    return Window.partitionBy("station_id", "slice_no").orderBy("ts")
-
-
 def sliced(rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
-    """Lay the distinct rows of every series out for windows over `slice_window`.
+    """Lay the distinct rows of every series out for windows over `IN_SLICE`.
 
     Adds `slice_no`, which is null for a series that stays whole and otherwise rises with time to 0
     in the newest slice, and `is_own`. A slice has at least `before` earlier and `after` later rows
@@ -68,9 +68,9 @@ def sliced(rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
     if slices:
         rows = _assign(rows, slices)
     else:
-        rows = rows.withColumns({"slice_no": F.lit(None).cast("bigint"), "is_own": F.lit(True)})
-    is_copy = F.lag("ts").over(slice_window()).eqNullSafe(F.col("ts"))
-    return rows.withColumn("is_copy", is_copy).where(~F.col("is_copy")).drop("is_copy")
+        rows = rows.selectExpr("*", "bigint(null) as slice_no", "true as is_own")
+    flagged = rows.selectExpr("*", f"ts <=> lag(ts) over ({IN_SLICE}) as is_copy")
+    return flagged.where("not is_copy").drop("is_copy")
 
 
 def _choose_marks(rows: DataFrame, before: int, after: int) -> list[Row]:
@@ -81,7 +81,7 @@ def _choose_marks(rows: DataFrame, before: int, after: int) -> list[Row]:
     """
     spark = rows.sparkSession
     slice_rows = SLICE_ROWS.get(spark)
-    lengths = rows.groupBy("station_id").agg(F.count("*").alias("n")).where(F.col("n") > slice_rows)
+    lengths = rows.groupBy("station_id").agg(F.expr("count(*) as n")).where(f"n > {slice_rows}")
     longest = lengths.orderBy(F.desc("n")).limit(MAX_CUTS).collect()
     slice_rows = max(slice_rows, sum(series.n for series in longest) // MAX_CUTS)
     station_ids = [series.station_id for series in longest if series.n > slice_rows]
@@ -142,60 +142,59 @@ def _assign(rows: DataFrame, slices: list[_Slice]) -> DataFrame:
     return joined.select(*rows.columns, "slice_no", is_own.alias("is_own"))
 
 
-def _earlier_slices() -> WindowSpec:
-    slices = Window.partitionBy("station_id").orderBy("slice_no")
-    return slices.rowsBetween(Window.unboundedPreceding, -1)
-
-
-def _summaries(rows: DataFrame, summary: Column) -> DataFrame:
+def _summaries(rows: DataFrame, aggregate: str) -> DataFrame:
     """One row per slice of the series that were cut: no more than twice the number of cuts."""
-    cut = rows.where(F.col("slice_no").isNotNull())
-    return cut.groupBy("station_id", "slice_no").agg(summary.alias("summary"))
+    slices = rows.where("slice_no is not null").groupBy("station_id", "slice_no")
+    return slices.agg(F.expr(f"{aggregate} as summary"))
 
 
 def numbered(rows: DataFrame) -> DataFrame:
     """Add `row_no` (by time, from 0) and the station's `n_rows` to the own rows of slices."""
-    offsets = _summaries(rows, F.count("*")).select(
+    offsets = _summaries(rows, "count(*)").selectExpr(
         "station_id",
         "slice_no",
-        F.sum("summary").over(_earlier_slices()).alias("n_earlier"),
-        F.sum("summary").over(Window.partitionBy("station_id")).alias("n_in_series"),
+        f"sum(summary) over ({_EARLIER_SLICES}) as n_earlier",
+        "sum(summary) over (partition by station_id) as n_in_series",
     )
-    whole_slice = slice_window().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    counted = rows.withColumns(
-        {"place": F.row_number().over(slice_window()), "n_in_slice": F.count("*").over(whole_slice)}
+    whole_slice = f"{IN_SLICE} rows between unbounded preceding and unbounded following"
+    counted = rows.selectExpr(
+        "*", f"row_number() over ({IN_SLICE}) as place", f"count(*) over ({whole_slice}) as n_in_slice"
     )
-    return counted.join(F.broadcast(offsets), ["station_id", "slice_no"], "left").select(
-        *rows.columns,
-        (F.coalesce("n_earlier", F.lit(0)) + F.col("place") - 1).alias("row_no"),
-        F.coalesce("n_in_series", "n_in_slice").alias("n_rows"),
+    return counted.join(F.broadcast(offsets), ["station_id", "slice_no"], "left").selectExpr(
+        "* except (place, n_in_slice, n_earlier, n_in_series)",
+        "coalesce(n_earlier, 0) + place - 1 as row_no",
+        "coalesce(n_in_series, n_in_slice) as n_rows",
     )
 
 
-def carried_forward(rows: DataFrame, name: str, condition: Column) -> DataFrame:
+def carried_forward(rows: DataFrame, name: str, condition: str) -> DataFrame:
     """Add to the own rows of slices the time of the last earlier row that meets `condition`."""
-    marked = F.when(condition, F.col("ts"))
-    inherited = _summaries(rows, F.max(marked)).select(
-        "station_id", "slice_no", F.max("summary").over(_earlier_slices()).alias("inherited")
+    last_time = f"max(if({condition}, ts, null))"
+    inherited = _summaries(rows, last_time).selectExpr(
+        "station_id", "slice_no", f"max(summary) over ({_EARLIER_SLICES}) as inherited"
     )
-    earlier_rows = slice_window().rowsBetween(Window.unboundedPreceding, -1)
     return (
-        rows.withColumn("in_slice", F.max(marked).over(earlier_rows))
+        rows.selectExpr("*", f"{last_time} over ({IN_SLICE} {_EARLIER}) as in_slice")
         .join(F.broadcast(inherited), ["station_id", "slice_no"], "left")
-        .select(*rows.columns, F.coalesce("in_slice", "inherited").alias(name))
+        .selectExpr("* except (in_slice, inherited)", f"coalesce(in_slice, inherited) as {name}")
     )
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """One copy of each row. Sorting is cheaper than hashing wide rows that are mostly distinct."""
+    return sliced(rows).drop("slice_no", "is_own")
+
+
 def with_row_numbers(rows: DataFrame) -> DataFrame:
     """The distinct rows, with a `row_no` that counts each station's rows by time from 0."""
-    return numbered(sliced(rows)).select(*rows.columns, "row_no")
+    return numbered(sliced(rows)).drop("slice_no", "is_own", "n_rows")
 
 
 def tail(rows: DataFrame, length: int) -> DataFrame:
-    """The newest `length` distinct rows of every series, laid out for `slice_window`.
+    """The newest `length` distinct rows of every series, laid out for `IN_SLICE`.
 
     Of a long series only the newest slice is shuffled.
     """
     newest = sliced(rows, before=length).where("slice_no is null or slice_no = 0")
-    beyond = F.lead("ts", length).over(slice_window())
-    return newest.withColumn("beyond", beyond).where("beyond is null").drop("beyond", "is_own")
+    flagged = newest.selectExpr("*", f"lead(ts, {length}) over ({IN_SLICE}) is null as is_recent")
+    return flagged.where("is_recent").drop("is_recent", "is_own")

@@ -23,8 +23,7 @@ def current_forecasts(run: Run, observations: DataFrame) -> DataFrame:
 def publish_forecasts(run: Run, observations: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write and return the forecasts, and the stations that have observations but no forecast."""
     forecasts = run.save(current_forecasts(run, observations), "forecasts")
-    unready = forecast.unready_stations(observations, forecasts)
-    return forecasts, run.save(unready, "unready_stations")
+    return forecasts, run.save(forecast.error_entries(observations, forecasts), "unready_stations")
 
 
 def _held_out_scores(run: Run, keep: list[str]) -> DataFrame:

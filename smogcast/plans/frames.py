@@ -1,8 +1,10 @@
 """Jobs that derive features, targets and the frames that models use."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogcast.operators import features, merge
+from smogcast.operators.series import distinct_rows
 from smogcast.plans.run import Run
 from smogcast.schema import FEATURES, KEY, TARGETS, TRAINING_FRAME_DDL
 from smogcast.session import together
@@ -10,6 +12,13 @@ from smogcast.sources.keyed_table import KeyedTable, by_period
 from smogcast.sources.storage import materialize
 
 
+def drop_incomplete_pollutants(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Return the clean series: the distinct observations that have all the required pollutants."""
+    return distinct_rows(features.clean(Run(spark, data_dir, workspace).stored()))
+
+
 def lags_and_trends(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Give every clean observation its earlier AQI values, AQI change and pressure trend."""
     aqi = ["aqi", "aqi_lag_1h", "aqi_lag_3h", "aqi_lag_24h", "aqi_change_rate_1h"]
@@ -36,6 +45,29 @@ def training_frame(spark: SparkSession, data_dir: str, workspace: str | None = N
     return features.training_frame(Run(spark, data_dir, workspace).stored())
 
 
+def complete_cases(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Return every row that a model can score, including the newest, whose targets are unknown."""
+    return features.scoring_frame(Run(spark, data_dir, workspace).stored())
+
+
+def feature_matrix(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Return the training frame for other learners, with the features as one ordered list."""
+    frame = training_frame(spark, data_dir, workspace)
+    return frame.select(*KEY, F.array(FEATURES).alias("features"), *TARGETS)
+
+
+def recent_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Return each station's last 82 clean observations, which are all that a forecast uses."""
+    return features.recent_rows(Run(spark, data_dir, workspace).stored()).drop("slice_no")
+
+
+def latest_complete_row(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Return the one feature row per station that its forecast is computed from."""
+    return features.latest_features(Run(spark, data_dir, workspace).stored())
+
+
 def serving_frame(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Compute the features of each station's recent rows and mark where its forecast starts."""
     return features.serving_frame(Run(spark, data_dir, workspace).stored())

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from smogcast.operators import backfill, feed_checks, polls
 from smogcast.plans.run import Run
 from smogcast.session import together
-from smogcast.sources import csv_files, payloads
+from smogcast.sources import payloads
 from smogcast.sources.storage import materialize
 
 
@@ -47,10 +47,18 @@ def backfill_history(spark: SparkSession, data_dir: str, workspace: str | None =
     """Build the history from hourly replies, skipping failed fetches, and replace `history_csv`."""
     run = Run(spark, data_dir, workspace)
     history = ingest_fetches(run)
-    csv_files.replace_folder(history, (run.workspace / "history_csv").path)
+    run.history_csv.replace(history)
     return history
 
 
+def csv_overwrite(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Rebuild `history_csv` without the reports, and return it as a reader of the files sees it."""
+    run = Run(spark, data_dir, workspace)
+    fetches = materialize(backfill.pair_fetches(run.table("hourly_payloads")))
+    run.history_csv.replace(backfill.fetched_observations(fetches))
+    return run.history_csv.read()
+
+
 def backfill_resume(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """List the requested chunks that are still to be fetched, as the next run's work list."""
     run = Run(spark, data_dir, workspace)
@@ -69,10 +77,18 @@ def live_poll_append(spark: SparkSession, data_dir: str, workspace: str | None =
     """Turn each poll into an observation at its station's wall time and append it to `live_csv`."""
     run = Run(spark, data_dir, workspace)
     observations = polls.polled_observations(ingest_polls(run))
-    csv_files.append_to_folder(observations, (run.workspace / "live_csv").path)
+    run.live_csv.append(observations)
     return observations
 
 
+def csv_append(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Append the polls to `live_csv` and return the whole log, with the rows of earlier runs."""
+    run = Run(spark, data_dir, workspace)
+    paired = polls.pair_polls(run.table("snapshot_payloads"), run.table("stations"))
+    run.live_csv.append(polls.polled_observations(paired))
+    return run.live_csv.read()
+
+
 def poll_quarantine(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Give every poll a status, and keep the raw replies of those that gave no observation."""
     return polls.poll_statuses(ingest_polls(Run(spark, data_dir, workspace)))

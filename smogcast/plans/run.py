@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from smogcast.models.model import KINDS, RIDGE, Model
 from smogcast.operators.merge import combine_logs, keep_first, merge_logs
+from smogcast.operators.series import distinct_rows
 from smogcast.sources import csv_files, model_store
+from smogcast.sources.csv_files import CsvFolder
 from smogcast.sources.feature_store import FeatureTable, Loaded, load_with_fallback, read_view
-from smogcast.sources.inputs import read_table
+from smogcast.sources.inputs import read_table, table_path
 from smogcast.sources.storage import Location, new_folder
 
 log = logging.getLogger(__name__)
@@ -20,13 +22,18 @@ class Run:
     """One run of a job.
 
     `data_dir` holds the input tables and is only read. Outputs go to the `workspace`, by default a
-    new folder under `spark.checkpoint.dir`. Jobs that share a workspace build on one another: its
-    feature table, training CSV and models take the place of those in `data_dir` once they exist.
+    new folder under `spark.checkpoint.dir`. Jobs that share a workspace build on one another: the
+    rows ingested there extend the logs, and its feature table, training CSV and models take the
+    place of those in `data_dir` once they exist.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, workspace: str | None = None):
         self.spark, self.data_dir = spark, data_dir
         self.workspace = Location(spark, workspace) if workspace else new_folder(spark, "smogcast")
+        self.history_csv = CsvFolder(self.workspace / "history_csv", csv_files.HISTORY_DDL)
+        self.live_csv = CsvFolder(self.workspace / "live_csv", csv_files.LIVE_DDL)
+        self.training_csv = CsvFolder(self.workspace / "training_csv")
+        self.registry = model_store.Registry(self.workspace / "registry")
         log.info("Outputs go to %s", self.workspace.path)
 
     def table(self, name: str) -> DataFrame:
@@ -44,8 +51,12 @@ class Run:
         (self.workspace / "reports" / f"{name}.json").write_text(text)
 
     def logs(self, strict: bool = False) -> DataFrame:
-        """All rows of the backfill log and the live log."""
-        return combine_logs(self.table("history_rows"), self.table("live_rows"), strict)
+        """All rows of the backfill log and the live log, with those ingested in the workspace."""
+        ingested = [
+            folder.read() if folder.location.exists() else None
+            for folder in (self.history_csv, self.live_csv)
+        ]
+        return combine_logs(self.table("history_rows"), self.table("live_rows"), *ingested, strict)
 
     def merged_logs(self) -> DataFrame:
         """The winning row of every key in the two logs."""
@@ -53,28 +64,33 @@ class Run:
 
     def feature_table(self) -> FeatureTable:
         """The workspace's feature table, ready for writing. It starts as `stored_features`."""
-        return FeatureTable(self.workspace / "store").open(lambda: self.table("stored_features"))
+        table = FeatureTable(self.workspace / "store")
+        return table.open(lambda: distinct_rows(self.table("stored_features")))
 
     def stored(self) -> DataFrame:
         """The stored observations, read through the feature view. Rows may be repeated."""
         table = FeatureTable(self.workspace / "store")
         if table.exists():
             return table.read()
-        return read_view(self.table("stored_features"), self.data_dir)
+        location = Location(self.spark, table_path(self.data_dir, "stored_features"))
+        return read_view(location, lambda: self.table("stored_features"))
 
     def checked_csv_lines(self) -> DataFrame:
-        """The lines of the stations' training CSV files, parsed and judged."""
+        """The checked lines of the files in `station_csv`, or else of `training_csv_lines`."""
+        files = Location(self.spark, self.data_dir) / "station_csv"
+        if files.exists():
+            return csv_files.check_lines(csv_files.read_station_files(self.spark, files.path))
         return csv_files.check_lines(self.table("training_csv_lines"))
 
-    def training_csv(self) -> DataFrame:
+    def csv_observations(self) -> DataFrame:
         """The observations of the training CSV, with the first line of each key."""
-        if (self.workspace / "training_csv").exists():
-            return csv_files.read_folder(self.spark, (self.workspace / "training_csv").path)
+        if self.training_csv.location.exists():
+            return self.training_csv.read()
         return keep_first(csv_files.good_lines(self.checked_csv_lines()), "seq")
 
     def load(self) -> Loaded:
         """The stored observations, or the training CSV if they can't be read."""
-        return load_with_fallback(self.stored, self.training_csv)
+        return load_with_fallback(self.stored, self.csv_observations)
 
     def saved_models(self, kinds: Sequence[str] = KINDS, current_only: bool = False) -> list[Model]:
         """The models of the input tables."""

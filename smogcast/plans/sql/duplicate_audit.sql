@@ -13,6 +13,6 @@ FROM (SELECT *,
                  AS measures,
              first_value(measures) OVER (PARTITION BY station_id, ts ORDER BY source DESC, seq DESC)
                  AS kept
-      FROM ${combined_logs} WHERE ts IS NOT NULL)
+      FROM ${union_sources} WHERE ts IS NOT NULL)
 GROUP BY ALL
 HAVING count(*) > 1

@@ -13,7 +13,7 @@ SELECT *,
        lead(aqi, 24) OVER w AS target_day1,
        lead(aqi, 48) OVER w AS target_day2,
        lead(aqi, 72) OVER w AS target_day3
-FROM ${clean_series}
+FROM ${drop_incomplete_pollutants}
 WINDOW w AS (PARTITION BY station_id ORDER BY ts),
        w6 AS (PARTITION BY station_id ORDER BY ts ROWS 5 PRECEDING),
        w24 AS (PARTITION BY station_id ORDER BY ts ROWS 23 PRECEDING),

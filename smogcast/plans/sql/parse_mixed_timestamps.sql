@@ -1,3 +1,3 @@
 SELECT source, seq, ts, strftime(ts, '%Y-%m-%dT%H:%M:%S.%f') AS iso_text,
        strftime(ts, '%Y-%m-%d') AS date_text
-FROM ${combined_logs}
+FROM ${union_sources}

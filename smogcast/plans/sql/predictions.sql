@@ -5,7 +5,7 @@ WITH RECURSIVE cells AS (
         aqi, pm25, pm10, o3, no2, so2, co, aqi_lag_1h, aqi_lag_3h, aqi_lag_24h,
         aqi_roll_mean_6h, aqi_roll_mean_24h, aqi_roll_mean_48h, aqi_roll_mean_72h,
         aqi_change_rate_1h, pressure_lag_24h, pressure_change_24h]) AS x
-    FROM ${scoring_frame}),
+    FROM ${complete_cases}),
 walk AS (
     SELECT station_id, ts, model_id, tree_no, node_no
     FROM cells JOIN tree_nodes n ON cells.feature_index = greatest(n.feature_index, 0)

@@ -1,4 +1,4 @@
-WITH upload AS ${training_csv}
+WITH upload AS ${dedup_keep_first}
 SELECT * FROM ${observations} ANTI JOIN upload USING (station_id, ts)
 UNION ALL
 SELECT * FROM upload

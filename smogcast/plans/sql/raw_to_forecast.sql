@@ -1,7 +1,7 @@
 WITH candidates AS (
     SELECT 0 AS strength, * FROM ${observations}
     UNION ALL BY NAME
-    SELECT if(source = 'history', 1, 3) AS strength, * FROM ${combined_logs} WHERE ts IS NOT NULL
+    SELECT if(source = 'history', 1, 3) AS strength, * FROM ${union_sources} WHERE ts IS NOT NULL
     UNION ALL BY NAME
     SELECT 2 AS strength, * FROM ${backfill_history}
     UNION ALL BY NAME

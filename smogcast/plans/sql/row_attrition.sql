@@ -9,7 +9,7 @@ SELECT station_id,
        count(*) FILTER (step = 'frame') AS n_frame,
        n_frame * 4 // 5 AS n_train,
        n_frame - n_train AS n_test
-FROM (SELECT station_id, source AS step, ts IS NULL AS is_flawed FROM ${combined_logs}
+FROM (SELECT station_id, source AS step, ts IS NULL AS is_flawed FROM ${union_sources}
       UNION ALL
       SELECT station_id, 'merged', false FROM ${merged_history}
       UNION ALL

@@ -2,4 +2,4 @@ SELECT 'store_up' AS scenario, station_id, ts, 'store' AS source, * EXCLUDE (sta
 FROM ${observations}
 UNION ALL
 SELECT 'store_down', station_id, ts, 'csv', * EXCLUDE (station_id, ts)
-FROM ${training_csv}
+FROM ${dedup_keep_first}

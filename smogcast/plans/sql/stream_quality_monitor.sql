@@ -4,5 +4,5 @@ SELECT station_id, ts::DATE AS obs_date, count(*) AS n_received,
        count(*) FILTER (is_reading AND aqi IS NULL) AS n_missing_aqi,
        max(ts) AS last_ts
 FROM (SELECT *, seq = max(seq) OVER (PARTITION BY station_id, ts) AS is_reading
-      FROM ${combined_logs} WHERE source = 'live' AND ts IS NOT NULL)
+      FROM ${union_sources} WHERE source = 'live' AND ts IS NOT NULL)
 GROUP BY ALL

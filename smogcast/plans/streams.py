@@ -1,6 +1,7 @@
 """Streaming jobs. Each catches up with the files that have landed and returns its table.
 
 Run again with the same workspace, a job resumes from its checkpoint and reads only newer files.
+Given an interval such as `every="1 hour"`, it keeps running instead.
 """
 
 from collections.abc import Callable
@@ -14,67 +15,69 @@ from smogcast.streaming.monitors import FrozenFeedMonitor, QualityMonitor
 from smogcast.streaming.upserts import FeatureUpsert, ForecastRefresh
 
 
-def _catch_up(run: Run, table: str, handle: Callable[[batches.Batch], object], name: str) -> None:
+def _catch_up(
+    run: Run, table: str, handle: Callable[[batches.Batch], object], name: str, every: str | None
+) -> None:
     stream = stream_table(run.spark, run.data_dir, table)
-    batches.start(stream, handle, run.workspace / "checkpoints" / name).awaitTermination()
+    batches.start(stream, handle, run.workspace / "checkpoints" / name, every).awaitTermination()
 
 
 def stream_live_ingest(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Pair live snapshots as they land and log one observation per poll."""
     run = Run(spark, data_dir, workspace)
     ingest = pairing.live_ingest(run.workspace / "live_ingest", run.table("stations"))
-    _catch_up(run, "snapshot_payloads", ingest, "live_ingest")
+    _catch_up(run, "snapshot_payloads", ingest, "live_ingest", every)
     return ingest.observations()
 
 
 def stream_backfill_ingest(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Turn hourly replies into history rows and statuses while a backfill is still landing."""
     run = Run(spark, data_dir, workspace)
     ingest = pairing.backfill_ingest(run.workspace / "backfill_ingest")
-    _catch_up(run, "hourly_payloads", ingest, "backfill_ingest")
+    _catch_up(run, "hourly_payloads", ingest, "backfill_ingest", every)
     return ingest.observations()
 
 
 def stream_feature_upsert(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Fold new, late and corrected live rows into the feature table."""
     run = Run(spark, data_dir, workspace)
     upsert = FeatureUpsert(run.feature_table(), run.workspace / "quarantine/feature_upsert")
-    _catch_up(run, "live_rows", upsert, "feature_upsert")
+    _catch_up(run, "live_rows", upsert, "feature_upsert", every)
     return upsert.table.read()
 
 
 def stream_forecast_refresh(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Fold live rows into the feature table and keep every station's forecast current."""
     run = Run(spark, data_dir, workspace)
     upsert = FeatureUpsert(run.feature_table(), run.workspace / "quarantine/forecast_refresh")
     refresh = ForecastRefresh(upsert, run.current_models(), run.workspace / "live_forecasts")
-    _catch_up(run, "live_rows", refresh, "forecast_refresh")
+    _catch_up(run, "live_rows", refresh, "forecast_refresh", every)
     return refresh.forecasts.read()
 
 
 def stream_frozen_feed(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Watch the live log for stations whose newest 24 AQI readings are all the same."""
     run = Run(spark, data_dir, workspace)
     monitor = FrozenFeedMonitor(run.workspace / "frozen_feeds")
-    _catch_up(run, "live_rows", monitor, "frozen_feeds")
+    _catch_up(run, "live_rows", monitor, "frozen_feeds", every)
     return monitor.report()
 
 
 def stream_quality_monitor(
-    spark: SparkSession, data_dir: str, workspace: str | None = None
+    spark: SparkSession, data_dir: str, workspace: str | None = None, every: str | None = None
 ) -> DataFrame:
     """Keep daily counts of each station's received, repeated and incomplete live rows."""
     run = Run(spark, data_dir, workspace)
     monitor = QualityMonitor(run.workspace / "live_quality")
-    _catch_up(run, "live_rows", monitor, "live_quality")
+    _catch_up(run, "live_rows", monitor, "live_quality", every)
     return monitor.report()

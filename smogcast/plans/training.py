@@ -18,7 +18,7 @@ from smogcast.plans.run import Run
 from smogcast.schema import FEATURES, KEY
 from smogcast.session import small_table, together
 from smogcast.sources.feature_store import Loaded
-from smogcast.sources.model_store import Registry, load_models, save_models
+from smogcast.sources.model_store import load_models, save_models
 from smogcast.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -67,7 +67,7 @@ def _report_training_rows(run: Run, loaded: Loaded, split: DataFrame) -> int:
 def _register(run: Run, best: Sequence[selection.Result]) -> None:
     """Register the winners. Forecasts don't depend on the registry, so a failure isn't fatal."""
     try:
-        Registry(run.workspace / "registry").register(best)
+        run.registry.register(best)
     except (PySparkException, Py4JJavaError) as error:
         log.warning("The winners could not be registered: %s", error)
         run.report("registration", registered=0, failure=str(error))
@@ -148,22 +148,34 @@ def holdout_metrics(spark: SparkSession, data_dir: str, workspace: str | None =
     return scoring.metrics(scored, "model_id", "horizon", "kind")
 
 
+def _register_best_saved(run: Run) -> DataFrame:
+    split, models = together(run.spark, lambda: split_frame(run.stored()), run.saved_models)
+    results, _ = together(
+        run.spark,
+        lambda: selection.evaluate(held_out_rows(split), models),
+        lambda: run.registry.adopt(models, run.data_dir),
+    )
+    return run.registry.register(selection.winners(results))
+
+
 def best_model_registry(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Register each horizon's best saved model on the held-out rows as its next version."""
-    run = Run(spark, data_dir, workspace)
-    registry = Registry(run.workspace / "registry")
-    split, models = together(spark, lambda: split_frame(run.stored()), run.saved_models)
-    results, _ = together(
-        spark,
-        lambda: selection.evaluate(held_out_rows(split), models),
-        lambda: registry.adopt(models, data_dir),
-    )
-    entries = registry.register(selection.winners(results))
+    entries = _register_best_saved(Run(spark, data_dir, workspace))
     return entries.withColumnRenamed("model_version", "new_version").drop("location")
 
 
+def model_metrics_log(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """List every registered version with its metrics, starting the registry if there is none."""
+    run = Run(spark, data_dir, workspace)
+    if run.registry.entries().isEmpty():
+        _register_best_saved(run)
+    return run.registry.entries().drop("location")
+
+
 def boosting_round_curve(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:

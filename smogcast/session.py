@@ -35,8 +35,8 @@ def build_session(master: str | None = None, conf: dict[str, str] | None = None)
         map={
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             **(conf or {}),
         }

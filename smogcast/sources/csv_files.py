@@ -2,20 +2,26 @@
 
 Two layouts exist. A *station file* belongs to one station and has a `timestamp` and the value
 columns; such files come from outside and are checked line by line. A *CSV folder* is written by
-this library and has a `station_id` column in front.
+this library; it adds `station_id` in front and, for new rows, where they came from at the end.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from smogcast.functions.numbers import without_nan
 from smogcast.functions.times import iso_text, parse_wall_time
 from smogcast.schema import CALENDAR, KEY, MEASURES, VALUES, VALUES_DDL
-from smogcast.sources.storage import materialize
+from smogcast.session import small_table
+from smogcast.sources.storage import Location, materialize
 
 STATION_FILE_COLUMNS = ["timestamp", *VALUES]
 STATION_FILE_DDL = f"timestamp string, {VALUES_DDL}"
-FOLDER_DDL = f"station_id string, {STATION_FILE_DDL}"
+TRAINING_DDL = f"station_id string, {STATION_FILE_DDL}"
+LIVE_DDL = f"{TRAINING_DDL}, fetched_at timestamp"
+HISTORY_DDL = f"{LIVE_DDL}, chunk_start date, pos int"
 
 _INTEGER = r"[+-]?+\d++"
 _DECIMAL = r"[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+|(?i:nan)"
@@ -30,6 +36,7 @@ _EXPECTED_HEADER = "^ *+" + " *+, *+".join(STATION_FILE_COLUMNS) + r" *+\z"
 _FOLDER_OPTIONS = {
     "header": True,
     "escape": '"',
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -97,28 +104,34 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return rejected.select("seq", "station_id", "status", "line_text")
 
 
-def _write_folder(observations: DataFrame, path: str, mode: str) -> None:
-    text = observations.select("station_id", iso_text(F.col("ts")).alias("timestamp"), *VALUES)
-    text.write.options(**_FOLDER_OPTIONS).csv(path, mode=mode)
-
-
-def replace_folder(observations: DataFrame, path: str, in_time_order: bool = False) -> bool:
-    """Replace a CSV folder and say whether that happened: without rows, the old folder stays."""
-    if observations.isEmpty():
-        return False
-    _write_folder(observations.orderBy(KEY) if in_time_order else observations, path, "overwrite")
-    return True
-
-
-def append_to_folder(observations: DataFrame, path: str) -> None:
-    """Add rows to a CSV folder, creating it if absent. Repeats are left for the merge."""
-    _write_folder(observations, path, "append")
-
-
-def read_folder(spark: SparkSession, path: str) -> DataFrame:
-    """Read a CSV folder, failing on a wrong header, a malformed line or an unreadable time."""
-    text = spark.read.options(**_FOLDER_OPTIONS).csv(
-        path, schema=FOLDER_DDL, enforceSchema=False, mode="FAILFAST", multiLine=True
-    )
-    ts = parse_wall_time(F.col("timestamp"), strict=True)
-    return without_nan(text.select("station_id", ts.alias("ts"), *VALUES))
+@dataclass(frozen=True)
+class CsvFolder:
+    """A folder of CSV files, each with a header and the columns that `ddl` declares."""
+
+    location: Location
+    ddl: str = TRAINING_DDL
+
+    def replace(self, observations: DataFrame) -> None:
+        """Replace the folder's content, unless there are no rows to put in its place."""
+        if not observations.isEmpty():
+            self._write(observations, "overwrite")
+
+    def append(self, observations: DataFrame) -> None:
+        """Add rows, creating the folder if absent. Repeats are left for the merge."""
+        self._write(observations, "append")
+
+    def _write(self, observations: DataFrame, mode: str) -> None:
+        text = observations.withColumn("timestamp", iso_text(F.col("ts")))
+        writer = text.select(StructType.fromDDL(self.ddl).names).write
+        writer.options(**_FOLDER_OPTIONS).csv(self.location.path, mode=mode)
+
+    def read(self) -> DataFrame:
+        """The rows, if any. A wrong header, a malformed line or an unreadable time is an error."""
+        spark = self.location.spark
+        if self.location.exists():
+            reader = spark.read.schema(self.ddl).options(**_FOLDER_OPTIONS)
+            text = reader.csv(self.location.path, enforceSchema=False, mode="FAILFAST", multiLine=True)
+        else:
+            text = small_table(spark, [], self.ddl)
+        typed = text.withColumn("timestamp", parse_wall_time(F.col("timestamp"), strict=True))
+        return without_nan(typed.withColumnRenamed("timestamp", "ts").fillna({"station_id": ""}))

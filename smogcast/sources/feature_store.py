@@ -21,18 +21,20 @@ VIEW_NAME = "aqi_feature_view"
 log = logging.getLogger(__name__)
 
 
-def read_view(rows: DataFrame, path: str, name: str = VIEW_NAME, version: int = 1) -> DataFrame:
-    """Read the feature table at `path` through its select-all view.
+def read_view(
+    location: Location, table: Callable[[], DataFrame], name: str = VIEW_NAME, version: int = 1
+) -> DataFrame:
+    """Read the feature table at `location` through its select-all view.
 
-    The view is defined as `rows` only if the session doesn't have it yet. Its name ends in a
-    digest of the path, so that one session can work with several stores.
+    The view is defined over `table` only if the session doesn't have it yet. Its name ends in a
+    digest of the location, so that one session can work with several stores.
     """
-    spark = rows.sparkSession
-    view = f"{name}_v{version}_{hashlib.sha256(path.encode()).hexdigest()[:12]}"
-    if spark.catalog.tableExists(view):
+    spark = location.spark
+    view = f"{name}_v{version}_{hashlib.sha256(location.path.encode()).hexdigest()[:12]}"
+    if spark.catalog.tableExists(view) and location.exists():
         spark.catalog.refreshTable(view)
     else:
-        without_nan(rows.select(*KEY, *VALUES)).createOrReplaceTempView(view)
+        without_nan(table().select(*KEY, *VALUES)).createOrReplaceTempView(view)
     return spark.table(view)
 
 
@@ -58,13 +60,13 @@ class FeatureTable:
         return self.table.exists()
 
     def open(self, first_rows: Callable[[], DataFrame]) -> "FeatureTable":
-        """Get ready to write. A table that is absent is created from the distinct `first_rows`."""
-        self.table.open(lambda: _unsequenced(without_nan(first_rows()).dropDuplicates(KEY)))
+        """Get ready to write. A table that is absent is created from `first_rows`, one per key."""
+        self.table.open(lambda: _unsequenced(without_nan(first_rows())))
         return self
 
     def read(self) -> DataFrame:
         """All observations, through the table's view."""
-        return read_view(self.table.read(), self.table.location.path, version=self.version)
+        return read_view(self.table.location, self.table.read, version=self.version)
 
     def upsert(self, observations: DataFrame) -> None:
         """Let each observation replace the stored row with its key whole, or add it."""

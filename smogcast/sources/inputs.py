@@ -6,14 +6,18 @@ from smogcast.schema import INPUT_TABLES
 from smogcast.session import BATCH_BYTES
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as it is now."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(INPUT_TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
     reader = spark.readStream.schema(INPUT_TABLES[name])
     # A plain path must be a folder; a pattern may match a single file as well.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
+    pattern = table_path(data_dir, "{" + name + "}")
     return reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).parquet(pattern)

@@ -100,7 +100,8 @@ class KeyedTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; the hint splits a large partition up."""
-        return rows.withColumn("part", self.partition).hint("rebalance", "part")
+        placed = rows.withColumns({"part": self.partition, "file_group": by_station()})
+        return placed.hint("rebalance", "part", "file_group").drop("file_group")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
         writer = rows.sortWithinPartitions("part", *self.key).write.partitionBy("part")
