@@ -39,7 +39,8 @@ def last_positions(wanted: Column, among: Column) -> Column:
     aligned = (wanted == among) & (F.size(F.array_distinct(among)) == length)
 
     def search(backwards: Column) -> Column:
-        return F.transform(wanted, lambda it: length - F.nullifzero(F.array_position(backwards, it)))
+        from_end = F.transform(wanted, lambda item: F.array_position(backwards, item).cast("int"))
+        return F.transform(from_end, lambda place: F.when(place > 0, length - place))
 
     own_positions = F.transform(wanted, lambda _, position: position)
-    return F.when(aligned, own_positions).otherwise(let(F.reverse(among), search).cast("array<int>"))
+    return F.when(aligned, own_positions).otherwise(let(F.reverse(among), search))

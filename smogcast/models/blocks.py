@@ -1,0 +1,67 @@
+"""Spreading train rows over the cluster for fitting tree ensembles.
+
+The rows are dealt at random into blocks that each fit in a task. The blocks take turns to find a
+tree's splits, and every tree then takes its leaf values and covers from the rows of *all* blocks.
+So every row helps to choose splits and counts in every tree, no task sees more than its block, and
+far fewer passes are needed than if all rows voted on every split.
+
+With more blocks than trees some rows would have no say in any split. Such training sets go to
+MLlib, whose many passes then cost little beside the work in each.
+"""
+
+import math
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from smogcast.models.growth import Grower
+from smogcast.models.model import matrix
+from smogcast.schema import FEATURES, KEY, TARGETS
+from smogcast.session import BLOCK_ROWS
+
+MIN_BLOCKS = 8
+
+
+@dataclass(frozen=True, eq=False)
+class Block:
+    """One task's rows. `y` has a line per horizon: the targets, or what boosting left of them."""
+
+    number: int
+    grower: Grower
+    y: np.ndarray
+
+
+def block_count(train: DataFrame, n_trees: int) -> int | None:
+    """How many blocks the rows need; None if that is more than there are trees."""
+    needed = math.ceil(train.count() / BLOCK_ROWS.get(train.sparkSession))
+    return None if needed > n_trees else max(needed, min(MIN_BLOCKS, n_trees))
+
+
+def deal(train: DataFrame, n_blocks: int, seed: int) -> RDD:
+    """The non-empty blocks, cached. A hash of its key deals each row, whatever the cluster's size.
+
+    Blocks are NumPy arrays that many passes reuse, which is what an RDD is for. If an executor is
+    lost, its blocks are rebuilt from their lineage.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"cells": [matrix(batch, FEATURES + TARGETS).tobytes()]})
+
+    def unpack(number: int, packed: Iterator) -> Iterator[Block]:
+        cells = np.frombuffer(b"".join(row.cells for row in packed))
+        if len(cells):
+            x, y = np.hsplit(cells.reshape(-1, len(FEATURES + TARGETS)), [len(FEATURES)])
+            yield Block(number, Grower(x), y.T.copy())
+
+    ticket = F.xxhash64(F.lit(seed), *KEY).alias("ticket")
+    dealt = train.select(ticket, *FEATURES, *TARGETS).repartitionById(
+        n_blocks, F.pmod("ticket", F.lit(n_blocks)).cast("int")
+    )
+    packed = dealt.sortWithinPartitions("ticket").mapInArrow(pack, "cells binary")
+    return packed.rdd.mapPartitionsWithIndex(unpack).persist(StorageLevel.MEMORY_AND_DISK)

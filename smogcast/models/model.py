@@ -103,13 +103,17 @@ class Trees:
         columns = self.feature, self.threshold, self.value, self.cover
         return Trees.by_depth(len(levels[0]), *[column[nodes] for column in columns])
 
-    def with_leaves(self, value: np.ndarray, cover: np.ndarray) -> "Trees":
-        """The same splits with other leaf values and covers; inner covers are added up anew."""
-        cover = cover.astype(float)
+    def __iter__(self) -> Iterator["Trees"]:
+        return (self[number : number + 1] for number in range(len(self)))
+
+    def with_leaves(self, leaf_values: np.ndarray, leaf_covers: np.ndarray) -> "Trees":
+        """The same splits with other leaves, given in node order; inner covers are added up."""
+        value, cover = np.zeros((2, len(self.feature)))
+        value[self.feature < 0], cover[self.feature < 0] = leaf_values, leaf_covers
         for level in reversed(self.levels()):
             inner = level[self.feature[level] >= 0]
             cover[inner] = cover[self.left[inner]] + cover[self.right[inner]]
-        return replace(self, value=np.where(self.feature < 0, value, 0.0), cover=cover)
+        return replace(self, value=value, cover=cover)
 
     @cached_property
     def _walk(self) -> tuple[np.ndarray, np.ndarray, int]:

@@ -41,7 +41,8 @@ def walk_forward(split: DataFrame, folds: int = FOLDS, penalty: float = PENALTY)
 
     # Rows whose targets fall in the same periods are used by the same fits, so they share moments.
     target_periods = [F.least(period(h * READINGS_PER_DAY), F.lit(folds)) for h in HORIZONS]
-    cohorts = collect_moments(split.withColumn("cohort", F.concat_ws(" ", *target_periods)), "cohort")
+    labelled = split.withColumn("cohort", F.concat_ws(" ", *target_periods))
+    cohorts = collect_moments(labelled, "cohort")
     fits = []
     for index, horizon in enumerate(HORIZONS):
         for fold in range(1, folds + 1):

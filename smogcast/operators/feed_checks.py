@@ -33,7 +33,7 @@ def check_air_replies(payloads: DataFrame, readings: int = READINGS_PER_DAY) ->
 
 
 def _field_names(body: Column) -> Column:
-    """A JSON object's own keys and those inside its `hourly` or `current`; null for other bodies."""
+    """An object's own keys and those inside its `hourly` or `current`; null for other bodies."""
 
     def inner_keys(reply: Column, name: str) -> Column:
         keys = F.transform(F.map_keys(reply[name]), lambda key: F.concat(F.lit(f"{name}."), key))

@@ -32,19 +32,22 @@ def combine_logs(
     `fetched` or `polled` observations, whose `seq` is the microsecond of their fetch.
     """
 
-    def ranked(rows: DataFrame, source: str, is_new: bool, within_seq: str = "0") -> DataFrame:
-        order = f"{source == 'live'} as is_live, {is_new} as is_new, seq, bigint({within_seq}) as sub"
+    def ranked(rows: DataFrame, source: str, is_new: bool, place: str = "0") -> DataFrame:
+        order = f"{source == 'live'} as is_live, {is_new} as is_new, seq, bigint({place}) as place"
         return rows.selectExpr(f"'{source}' as source", "*", f"struct({order}) as precedence")
 
     def sequenced(rows: DataFrame) -> DataFrame:
         return rows.withColumn("seq", F.unix_micros("fetched_at"))
 
-    parts = [ranked(timed(history, strict), "history", False), ranked(timed(live, strict), "live", False)]
+    parts = [
+        ranked(timed(history, strict), "history", is_new=False),
+        ranked(timed(live, strict), "live", is_new=False),
+    ]
     if fetched is not None:
         place_in_fetch = "shiftleft(bigint(unix_date(chunk_start)), 32) + pos"
-        parts.append(ranked(sequenced(fetched), "history", True, place_in_fetch))
+        parts.append(ranked(sequenced(fetched), "history", is_new=True, place=place_in_fetch))
     if polled is not None:
-        parts.append(ranked(sequenced(polled), "live", True))
+        parts.append(ranked(sequenced(polled), "live", is_new=True))
     return stack(parts).select(parts[0].columns)
 
 
@@ -64,7 +67,8 @@ def unreadable(rows: DataFrame) -> DataFrame:
 
 
 def _keep(rows: DataFrame, chosen: Column, *aggregates: Column) -> DataFrame:
-    return rows.groupBy(KEY).agg(chosen.alias("kept"), *aggregates).select("*", "kept.*").drop("kept")
+    keys = rows.groupBy(KEY).agg(chosen.alias("kept"), *aggregates)
+    return keys.select("*", "kept.*").drop("kept")
 
 
 def keep_last(rows: DataFrame, order: str, columns: list[str] = VALUES) -> DataFrame:
@@ -87,10 +91,11 @@ def merge_logs(logs: DataFrame) -> DataFrame:
     )
 
 
-def overlay(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    """What upserting `updates` would leave of `stored`, without writing anything."""
-    kept = stored.select(*KEY, *VALUES).join(updates.select(KEY), KEY, "left_anti")
-    return kept.unionByName(updates.select(*KEY, *VALUES))
+def overlay(stored: DataFrame, logs: DataFrame) -> DataFrame:
+    """What upserting the combined logs would leave of `stored`, without writing anything."""
+    # Stored rows have no precedence, and inside a struct null comes before every value.
+    candidates = stack([stored, readable(logs)]).withColumn("rank", F.struct("precedence"))
+    return keep_last(candidates, "rank")
 
 
 def upsert_outcomes(stored: DataFrame, updates: DataFrame) -> DataFrame:

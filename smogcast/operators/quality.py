@@ -93,8 +93,8 @@ def compare_sources(history: DataFrame, live: DataFrame) -> DataFrame:
     """Per station and measure, how live readings differ from the backfilled value of their hour."""
     backfilled = keep_last(readable(history), "seq", MEASURES)
     polled = keep_last(readable(live), "seq", MEASURES).withColumn("ts", hour_start(F.col("ts")))
-    pairs = polled.join(backfilled.select(*KEY, F.struct(MEASURES).alias("backfilled")), KEY)
-    differences = pairs.selectExpr("station_id", *[f"{m} - backfilled.{m} as {m}" for m in MEASURES])
+    pairs = polled.join(backfilled.select(*KEY, F.struct(MEASURES).alias("history")), KEY)
+    differences = pairs.selectExpr("station_id", *[f"{m} - history.{m} as {m}" for m in MEASURES])
     return _per_station_and_column(
         differences, "measure", MEASURES, n_pairs="count({0})", bias="avg({0})", mae="avg(abs({0}))"
     ).where("n_pairs > 0")
@@ -116,8 +116,7 @@ def account_for_rows(logs: DataFrame, table: DataFrame) -> DataFrame:
         "if(ts is null, 0, n - 1) as n_duplicates",
         "if(ts is null, 0, 1) as n_merged",
     )
-    table_keys = table.select(*KEY, is_clean().alias("is_clean")).distinct()
-    from_table = table_keys.selectExpr(
+    from_table = table.withColumn("is_clean", is_clean()).selectExpr(
         "station_id", "1 as n_table", "int(not is_clean) as n_incomplete"
     )
     from_frame = training_frame(table).selectExpr("station_id", "1 as n_frame")

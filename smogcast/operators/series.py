@@ -15,17 +15,16 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from smogcast.functions.times import clock_second
+from smogcast.operators.skew import long_series
 from smogcast.schema import KEY
-from smogcast.session import SLICE_ROWS, small_table
+from smogcast.session import small_table
 
-# Slices grow rather than multiply beyond this number of cuts, which bounds everything that this
-# module collects or broadcasts whatever the size of the data.
-MAX_CUTS = 32_768
-MAX_LOOKUP_ROWS = 500_000
 # Cuts are placed among "marks": times drawn at random from a series, this many for each slice.
 MARKS_PER_SLICE = 1_024
 # A mark that is drawn more often than this shows that copies make up much of its slice.
 MAX_DRAWS_PER_MARK = 4
+# The most time bins, over all long series, in the broadcast table that leads a row to its slices.
+MAX_BINS = 500_000
 
 # The window for lags, leads and row frames over the result of `sliced`.
 IN_SLICE = "partition by station_id, slice_no order by ts"
@@ -60,17 +59,23 @@ def sliced(rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
 
     Finding the cuts runs one job over the key columns, and a second if any series is long.
     """
+    return _without_copies(_with_slices(rows, before, after))
+
+
+def _without_copies(rows: DataFrame) -> DataFrame:
+    flagged = rows.selectExpr("*", f"ts <=> lag(ts) over ({IN_SLICE}) as is_copy")
+    return flagged.where("not is_copy").drop("is_copy")
+
+
+def _with_slices(rows: DataFrame, before: int, after: int) -> DataFrame:
     marks = _choose_marks(rows, before, after)
     if any(mark.is_crowded for mark in marks):
         # Copies of one key can't be cut apart, so they are combined before they are shuffled.
         rows = rows.dropDuplicates(KEY)
     slices = _slices([mark for mark in marks if mark.is_cut])
-    if slices:
-        rows = _assign(rows, slices)
-    else:
-        rows = rows.selectExpr("*", "bigint(null) as slice_no", "true as is_own")
-    flagged = rows.selectExpr("*", f"ts <=> lag(ts) over ({IN_SLICE}) as is_copy")
-    return flagged.where("not is_copy").drop("is_copy")
+    if not slices:
+        return rows.selectExpr("*", "bigint(null) as slice_no", "true as is_own")
+    return _assign(rows, slices)
 
 
 def _choose_marks(rows: DataFrame, before: int, after: int) -> list[Row]:
@@ -79,19 +84,14 @@ def _choose_marks(rows: DataFrame, before: int, after: int) -> list[Row]:
     Every mark is a row of its series, so going back `before` marks passes at least that many rows.
     Chance therefore decides only how even the slices are, never what is computed.
     """
-    spark = rows.sparkSession
-    slice_rows = SLICE_ROWS.get(spark)
-    lengths = rows.groupBy("station_id").agg(F.expr("count(*) as n")).where(f"n > {slice_rows}")
-    longest = lengths.orderBy(F.desc("n")).limit(MAX_CUTS).collect()
-    slice_rows = max(slice_rows, sum(series.n for series in longest) // MAX_CUTS)
-    station_ids = [series.station_id for series in longest if series.n > slice_rows]
-    if not station_ids:
+    lengths, slice_rows = long_series(rows)
+    if not lengths:
         return []
 
     stride = min(MARKS_PER_SLICE, slice_rows)
-    long_series = small_table(spark, zip(station_ids), "station_id string")
+    station_ids = small_table(rows.sparkSession, zip(lengths), "station_id string")
     drawn = rows.select(KEY).sample(stride / slice_rows, seed=0)
-    marks = drawn.join(F.broadcast(long_series), "station_id").groupBy(KEY).count()
+    marks = drawn.join(F.broadcast(station_ids), "station_id").groupBy(KEY).count()
     by_station = Window.partitionBy("station_id")
     in_order = by_station.orderBy("ts")
     described = marks.select(
@@ -122,7 +122,7 @@ def _assign(rows: DataFrame, slices: list[_Slice]) -> DataFrame:
     """Join rows to the slices that read them. Time bins keep the candidates per row few."""
     cut_times = [piece.own_to for piece in slices if piece.slice_no < 0]
     n_series = len(slices) - len(cut_times)
-    n_bins = min(4 * len(cut_times), MAX_LOOKUP_ROWS // n_series)
+    n_bins = min(4 * len(cut_times), MAX_BINS // n_series)
     origin = (min(cut_times) - datetime(1970, 1, 1)).total_seconds()
     width = max((max(cut_times) - min(cut_times)).total_seconds() / n_bins, 1.0)
 
@@ -158,7 +158,9 @@ def numbered(rows: DataFrame) -> DataFrame:
     )
     whole_slice = f"{IN_SLICE} rows between unbounded preceding and unbounded following"
     counted = rows.selectExpr(
-        "*", f"row_number() over ({IN_SLICE}) as place", f"count(*) over ({whole_slice}) as n_in_slice"
+        "*",
+        f"row_number() over ({IN_SLICE}) as place",
+        f"count(*) over ({whole_slice}) as n_in_slice",
     )
     return counted.join(F.broadcast(offsets), ["station_id", "slice_no"], "left").selectExpr(
         "* except (place, n_in_slice, n_earlier, n_in_series)",
@@ -193,8 +195,9 @@ def with_row_numbers(rows: DataFrame) -> DataFrame:
 def tail(rows: DataFrame, length: int) -> DataFrame:
     """The newest `length` distinct rows of every series, laid out for `IN_SLICE`.
 
-    Of a long series only the newest slice is shuffled.
+    Little is shuffled: of a long series only the newest slice, and from each task only the newest
+    rows that it has of a station, because Spark applies the rank limit on both sides.
     """
-    newest = sliced(rows, before=length).where("slice_no is null or slice_no = 0")
-    flagged = newest.selectExpr("*", f"lead(ts, {length}) over ({IN_SLICE}) is null as is_recent")
-    return flagged.where("is_recent").drop("is_recent", "is_own")
+    newest = _with_slices(rows, length, 0).where("slice_no is null or slice_no = 0")
+    aged = newest.selectExpr("*", f"dense_rank() over ({IN_SLICE} desc) as age")
+    return _without_copies(aged.where(f"age <= {length}").drop("age", "is_own"))

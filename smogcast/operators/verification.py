@@ -52,7 +52,7 @@ def match_observations(
     """
     reach = F.make_dt_interval(mins=F.lit(within_minutes))
     due_ts, distance = F.col("due_ts"), F.abs(F.col("ts") - F.col("due_ts"))
-    due = forecasts.withColumn("due_ts", F.col("based_on_timestamp") + F.make_dt_interval("horizon"))
+    due = forecasts.withColumn("due_ts", F.expr("based_on_timestamp + make_dt_interval(horizon)"))
     hours = F.explode(F.sequence(clock_hour(due_ts - reach), clock_hour(due_ts + reach)))
     readings = observations.dropna(subset="aqi").select(
         "station_id", "ts", "aqi", clock_hour(F.col("ts")).alias("clock_hour")

@@ -1,7 +1,6 @@
 """Jobs that make, publish and verify forecasts."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from smogcast.models.ridge import fit_ridge
 from smogcast.models.scoring import predict

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from smogcast.operators import features, merge
 from smogcast.operators.series import distinct_rows
+from smogcast.operators.skew import join_stations
 from smogcast.plans.run import Run
 from smogcast.schema import FEATURES, KEY, TARGETS, TRAINING_FRAME_DDL
 from smogcast.session import together
@@ -96,17 +97,19 @@ def training_frame_refresh(
     Only the stations that occur in the logs are derived again and compared.
     """
     run = Run(spark, data_dir, workspace)
-    stored = run.stored()
-    frame = KeyedTable(run.workspace / "training_frame", TRAINING_FRAME_DDL, KEY, by_period("ts"))
-    updates, _ = together(
-        spark,
-        lambda: materialize(run.merged_logs()),
-        lambda: frame.open(lambda: features.training_frame(stored)),
+    stored, logs = run.stored(), run.logs()
+    frame = KeyedTable(run.workspace / "training_frame", TRAINING_FRAME_DDL, KEY)
+    partitioning = by_period("ts", run.period_for("stored_features"))
+    touched = materialize(logs.select("station_id").distinct())
+
+    def new_frame() -> DataFrame:
+        observations = merge.overlay(join_stations(stored, touched, "ts", "left_semi"), logs)
+        return features.training_frame(materialize(observations))
+
+    new, _ = together(
+        spark, new_frame, lambda: frame.open(partitioning, lambda: features.training_frame(stored))
     )
-    touched = updates.select("station_id").distinct()
-    old = frame.read().join(touched, "station_id", "left_semi")
-    observations = merge.overlay(stored.join(touched, "station_id", "left_semi"), updates)
-    new = features.training_frame(materialize(observations))
+    old = join_stations(frame.read(), touched, "ts", "left_semi")
     changes = run.save(features.frame_changes(old, new), "training_frame_changes")
     is_removed = changes["change_kind"] == "removed"
     frame.upsert(changes.where(~is_removed), delete=changes.where(is_removed))

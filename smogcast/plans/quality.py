@@ -26,7 +26,7 @@ def coverage_summary(spark: SparkSession, data_dir: str, workspace: str | None =
 def row_attrition(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Account for each station's rows from the logs, through merge and cleaning, to training."""
     run = Run(spark, data_dir, workspace)
-    table = merge.overlay(run.stored(), materialize(run.merged_logs()))
+    table = materialize(merge.overlay(run.stored(), run.logs()))
     return quality.account_for_rows(run.logs(), table)
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smogcast.models.model import KINDS, RIDGE, Model
 from smogcast.operators.merge import combine_logs, keep_first, merge_logs
 from smogcast.operators.series import distinct_rows
+from smogcast.session import DAILY_PARTITIONS_ABOVE
 from smogcast.sources import csv_files, model_store
 from smogcast.sources.csv_files import CsvFolder
 from smogcast.sources.feature_store import FeatureTable, Loaded, load_with_fallback, read_view
@@ -62,10 +63,16 @@ class Run:
         """The winning row of every key in the two logs."""
         return merge_logs(self.logs())
 
+    def period_for(self, name: str) -> str:
+        """The period by which to partition a table that is made from an input table."""
+        is_large = self.table(name).count() > DAILY_PARTITIONS_ABOVE.get(self.spark)
+        return "day" if is_large else "month"
+
     def feature_table(self) -> FeatureTable:
         """The workspace's feature table, ready for writing. It starts as `stored_features`."""
-        table = FeatureTable(self.workspace / "store")
-        return table.open(lambda: distinct_rows(self.table("stored_features")))
+        return FeatureTable(self.workspace / "store").open(
+            lambda: distinct_rows(self.table("stored_features")), self.period_for("stored_features")
+        )
 
     def stored(self) -> DataFrame:
         """The stored observations, read through the feature view. Rows may be repeated."""

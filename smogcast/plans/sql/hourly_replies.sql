@@ -1,6 +1,6 @@
 -- Distinct hourly payloads; doc is null unless the body is a JSON object.
 SELECT station_id, fetched_at, chunk_start, chunk_end, feed,
-       CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc,
+       CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS doc,
        (doc -> '$.hourly.time')::VARCHAR[] AS times,
        (doc -> '$.hourly.temperature_2m')::DOUBLE[] AS temperature_2m,
        (doc -> '$.hourly.relative_humidity_2m')::DOUBLE[] AS relative_humidity_2m,

@@ -1,4 +1,4 @@
 -- Distinct snapshots; doc is null unless the body is a JSON object.
 SELECT DISTINCT station_id, fetched_at, feed,
-       CASE WHEN json_valid(body) THEN CASE WHEN json_type(body) = 'OBJECT' THEN body END END AS doc
+       CASE WHEN json_valid(body) THEN if(json_type(body) = 'OBJECT', body, NULL) END AS doc
 FROM snapshot_payloads

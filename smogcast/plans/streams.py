@@ -78,6 +78,6 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Keep daily counts of each station's received, repeated and incomplete live rows."""
     run = Run(spark, data_dir, workspace)
-    monitor = QualityMonitor(run.workspace / "live_quality")
+    monitor = QualityMonitor(run.workspace / "live_quality", run.period_for("live_rows"))
     _catch_up(run, "live_rows", monitor, "live_quality", every)
     return monitor.report()

@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.models import per_station, scoring, selection, validation
-from smogcast.models.ensembles import fit_boosting, fit_forest
+from smogcast.models.boosting import fit_boosting
+from smogcast.models.forest import fit_forest
 from smogcast.models.growth import BoostingSettings, ForestSettings
 from smogcast.models.model import BOOSTING, Model
 from smogcast.models.ridge import fit_ridge

@@ -130,7 +130,8 @@ class CsvFolder:
         spark = self.location.spark
         if self.location.exists():
             reader = spark.read.schema(self.ddl).options(**_FOLDER_OPTIONS)
-            text = reader.csv(self.location.path, enforceSchema=False, mode="FAILFAST", multiLine=True)
+            strict = reader.options(enforceSchema=False, mode="FAILFAST", multiLine=True)
+            text = strict.csv(self.location.path)
         else:
             text = small_table(spark, [], self.ddl)
         typed = text.withColumn("timestamp", parse_wall_time(F.col("timestamp"), strict=True))

@@ -45,27 +45,24 @@ class FeatureTable:
     later doesn't undo a correction.
     """
 
-    def __init__(
-        self, store: Location, name: str = TABLE_NAME, version: int = 1, period: str = "month"
-    ):
+    def __init__(self, store: Location, name: str = TABLE_NAME, version: int = 1):
         self.version = version
-        self.table = KeyedTable(
-            store / f"{name}_v{version}",
-            f"{OBSERVATION_DDL}, live_seq bigint",
-            KEY,
-            by_period("ts", period),
-        )
+        ddl = f"{OBSERVATION_DDL}, live_seq bigint"
+        self.table = KeyedTable(store / f"{name}_v{version}", ddl, KEY)
 
     def exists(self) -> bool:
         return self.table.exists()
 
-    def open(self, first_rows: Callable[[], DataFrame]) -> "FeatureTable":
+    def open(self, first_rows: Callable[[], DataFrame], period: str = "month") -> "FeatureTable":
         """Get ready to write. A table that is absent is created from `first_rows`, one per key."""
-        self.table.open(lambda: _unsequenced(without_nan(first_rows())))
+        self.table.open(by_period("ts", period), lambda: _unsequenced(without_nan(first_rows())))
         return self
 
     def read(self) -> DataFrame:
         """All observations, through the table's view."""
+        if not self.table.has_files():
+            # Spark would fix a view's partition columns as none, and fail once files appear.
+            return self.table.read().drop("live_seq")
         return read_view(self.table.location, self.table.read, version=self.version)
 
     def upsert(self, observations: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""The input tables, each a Parquet file or folder called `NAME.parquet`, read by declared schema."""
+"""The input tables, each a Parquet file or folder called `NAME.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 

@@ -11,47 +11,50 @@ from smogcast.session import small_table
 from smogcast.sources.storage import Location
 
 _CREATED = "_created"
+_PARTITIONING = "_partitioning"
 _READY = "_ready"
 _PUBLISHED = "_published"
 
 
-@dataclass(frozen=True, eq=False)
+@dataclass(frozen=True)
 class KeyedTable:
     """A Parquet table with one row per key and one writer at a time.
 
     An upsert rewrites only the partitions it touches. It stages their new content and then copies
     it in by dynamic partition overwrite. That copy is not atomic, but if it is interrupted the
     next writer repeats it from the staged rows, so nothing is lost or doubled.
-
-    `partition` computes a row's partition name from its key columns.
     """
 
     location: Location
     ddl: str
     key: list[str]
-    partition: Column
 
     def exists(self) -> bool:
         return (self.location / _CREATED).exists()
 
-    def open(self, first_rows: Callable[[], DataFrame] | None = None) -> "KeyedTable":
-        """Get ready to write: create the table from `first_rows` if absent, else repair it."""
+    def open(
+        self, partitioning: str, first_rows: Callable[[], DataFrame] | None = None
+    ) -> "KeyedTable":
+        """Get ready to write: create the table from `first_rows` if absent, or else repair it.
+
+        `partitioning` is a SQL expression that names a key's partition. A table that exists keeps
+        the one that it was created with.
+        """
         if self.exists():
             self._finish_interrupted_upserts()
-        else:
-            if first_rows:
-                self._write(self._clustered(_present(first_rows())), "static")
-            (self.location / _CREATED).write_text()
+            return self
+        (self.location / _PARTITIONING).write_text(partitioning)
+        if first_rows:
+            self._write(self._clustered(_present(first_rows())), "static")
+        (self.location / _CREATED).write_text()
         return self
 
-    def partitions(self) -> list[str]:
-        """The names of the table's partitions, in order."""
-        names = (self.location / "rows").names()
-        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+    def has_files(self) -> bool:
+        return any(name.startswith("part=") for name in (self.location / "rows").names())
 
     def partitions_of(self, keys: DataFrame) -> list[str]:
         """The names of the partitions in which `keys` belong."""
-        return [row[0] for row in keys.select(self.partition).distinct().collect()]
+        return [row[0] for row in keys.select(self._partition()).distinct().collect()]
 
     def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
@@ -84,7 +87,7 @@ class KeyedTable:
     def _finish_interrupted_upserts(self) -> None:
         for name in (self.location / "staged").names():
             stage = self.location / "staged" / name
-            files = stage.names()
+            files = [file for file in stage.names() if file.startswith("_")]
             if _PUBLISHED not in files and any(file.startswith(_READY) for file in files):
                 self._publish(stage)
                 (stage / _PUBLISHED).write_text()
@@ -92,6 +95,9 @@ class KeyedTable:
     def _publish(self, stage: Location) -> None:
         self._write(self._scan(stage), "dynamic")
 
+    def _partition(self) -> Column:
+        return F.expr((self.location / _PARTITIONING).read_text())
+
     def _scan(self, folder: Location) -> DataFrame:
         schema = f"{self.ddl}, deleted boolean, part string"
         if not folder.exists():
@@ -100,7 +106,7 @@ class KeyedTable:
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; the hint splits a large partition up."""
-        placed = rows.withColumns({"part": self.partition, "file_group": by_station()})
+        placed = rows.withColumns({"part": self._partition(), "file_group": F.expr(by_station())})
         return placed.hint("rebalance", "part", "file_group").drop("file_group")
 
     def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
@@ -113,12 +119,12 @@ def _present(rows: DataFrame) -> DataFrame:
     return rows.withColumn("deleted", F.lit(False))
 
 
-def by_period(time_column: str, period: str = "month") -> Column:
-    """Partition by the `year`, `month` or `day` of a date or wall time."""
-    length = {"year": 4, "month": 7, "day": 10}[period]
-    return F.substring(F.col(time_column).cast("date").cast("string"), 1, length)
+def by_period(time_column: str, period: str = "month") -> str:
+    """Partition by the `month` or `day` of a date or wall time."""
+    length = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}[period]
+    return f"left(string(date({time_column})), {length})"
 
 
-def by_station(buckets: int = 8) -> Column:
+def by_station(buckets: int = 8) -> str:
     """Partition by a hash of the station, for tables with a few rows per station."""
-    return F.pmod(F.xxhash64("station_id"), F.lit(buckets)).cast("string")
+    return f"string(pmod(xxhash64(station_id), {buckets}))"

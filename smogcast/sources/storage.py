@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,19 +27,21 @@ class Location:
         file_system, path = self._hadoop()
         return file_system.exists(path)
 
-    def names(self) -> list[str]:
+    def names(self) -> Iterator[str]:
         """The names of the entries in this folder; none if it doesn't exist."""
         file_system, path = self._hadoop()
         entries = file_system.listStatus(path) if file_system.exists(path) else []
-        return sorted(entry.getPath().getName() for entry in entries)
+        return (entry.getPath().getName() for entry in entries)
+
+    def read_text(self) -> str:
+        file_system, path = self._hadoop()
+        with closing(file_system.open(path)) as stream:
+            return stream.readAllBytes().decode()
 
     def write_text(self, text: str = "") -> None:
         file_system, path = self._hadoop()
-        stream = file_system.create(path)
-        try:
+        with closing(file_system.create(path)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
 
     def save(self, rows: DataFrame, *partition_by: str) -> DataFrame:
         """Write `rows` here as Parquet in place of earlier output, and return them as written."""

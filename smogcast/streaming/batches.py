@@ -18,7 +18,10 @@ class Batch(NamedTuple):
 
 
 def start(
-    stream: DataFrame, handle: Callable[[Batch], object], checkpoint: Location, every: str | None = None
+    stream: DataFrame,
+    handle: Callable[[Batch], object],
+    checkpoint: Location,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Pass each batch to `handle`, resuming from `checkpoint`.
 

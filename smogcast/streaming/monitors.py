@@ -28,7 +28,7 @@ class FrozenFeedMonitor:
 
     def __init__(self, folder: Location, length: int = READINGS_PER_DAY):
         self.length = length
-        self.table = KeyedTable(folder, self._DDL, ["station_id"], by_station()).open()
+        self.table = KeyedTable(folder, self._DDL, ["station_id"]).open(by_station())
 
     def __call__(self, batch: Batch) -> None:
         arrived = readable(timed(batch.rows)).select(*KEY, "seq", (F.col("aqi") + 0.0).alias("aqi"))
@@ -74,8 +74,8 @@ class QualityMonitor:
 
     def __init__(self, folder: Location, period: str = "month"):
         by_ts, by_date = by_period("ts", period), by_period("obs_date", period)
-        self.readings = KeyedTable(folder / "readings", self._READINGS_DDL, KEY, by_ts).open()
-        self.days = KeyedTable(folder / "days", self._REPORT_DDL, self._DAY, by_date).open()
+        self.readings = KeyedTable(folder / "readings", self._READINGS_DDL, KEY).open(by_ts)
+        self.days = KeyedTable(folder / "days", self._REPORT_DDL, self._DAY).open(by_date)
 
     def __call__(self, batch: Batch) -> None:
         received = readable(timed(batch.rows)).select(

@@ -1,5 +1,6 @@
 """Pairing weather and air replies as they land, however far apart."""
 
+import sys
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -35,9 +36,8 @@ class PairedIngest:
 
     def __call__(self, batch: Batch) -> None:
         days = [row[0] for row in batch.rows.select(_fetch_day()).distinct().collect()]
-        earlier = F.col("fetch_day").isin(days) & (F.col("batch") < batch.number)
-        waiting = self._read("unpaired", batch.rows, earlier)
-        settled = self._read("statuses", batch.rows.select(self.key), earlier)
+        waiting = self._read("unpaired", batch.rows, days, batch.number)
+        settled = self._read("statuses", batch.rows.select(self.key), days, batch.number)
         replies = (batch.scratch / "replies").save(
             waiting.join(batch.rows, self.key, "left_semi")
             .unionByName(batch.rows)
@@ -66,13 +66,18 @@ class PairedIngest:
     def _no_payloads(self) -> DataFrame:
         return small_table(self.folder.spark, [], self.payload_ddl)
 
-    def _read(self, log: str, like: DataFrame, partitions: Column | None = None) -> DataFrame:
-        spark, folder = self.folder.spark, self.folder / log
-        if not folder.exists():
+    def _read(
+        self, log: str, like: DataFrame, days: list[int] | None = None, before: int = sys.maxsize
+    ) -> DataFrame:
+        """A log in the columns of `like`, for all or some `days` and the batches `before` one."""
+        spark, root = self.folder.spark, self.folder / log
+        folders = [root] if days is None else [root / f"fetch_day={day}" for day in days]
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
             return small_table(spark, [], like.schema.toDDL())
         reader = spark.read.schema(f"{like.schema.toDDL()}, fetch_day int, batch bigint")
-        rows = reader.parquet(folder.path)
-        return (rows if partitions is None else rows.where(partitions)).select(like.columns)
+        rows = reader.option("basePath", root.path).parquet(*paths)
+        return rows.where(F.col("batch") < before).select(like.columns)
 
     def _write(self, log: str, rows: DataFrame, batch: Batch) -> None:
         placed = rows.withColumns({"fetch_day": _fetch_day(), "batch": F.lit(batch.number)})

@@ -9,6 +9,7 @@ from smogcast.models.model import Model
 from smogcast.operators.features import latest_features
 from smogcast.operators.forecast import FORECAST_DDL, forecast
 from smogcast.operators.merge import keep_last, readable, timed, unreadable
+from smogcast.operators.skew import join_stations
 from smogcast.schema import VALUES
 from smogcast.session import together
 from smogcast.sources.feature_store import FeatureTable
@@ -46,12 +47,15 @@ class ForecastRefresh:
 
     def __init__(self, upsert: FeatureUpsert, models: Sequence[Model], folder: Location):
         self.upsert, self.models = upsert, models
-        self.forecasts = KeyedTable(folder, FORECAST_DDL, ["station_id", "horizon"], by_station())
-        self.forecasts.open(lambda: forecast(latest_features(upsert.table.read()), models))
+        self.forecasts = KeyedTable(folder, FORECAST_DDL, ["station_id", "horizon"])
+        self.forecasts.open(by_station(), lambda: self._forecast(upsert.table.read()))
+
+    def _forecast(self, observations: DataFrame) -> DataFrame:
+        return forecast(latest_features(observations), self.models)
 
     def __call__(self, batch: Batch) -> None:
         touched = self.upsert(batch).select("station_id").distinct()
-        observations = self.upsert.table.read().join(touched, "station_id", "left_semi")
-        fresh = (batch.scratch / "fresh").save(forecast(latest_features(observations), self.models))
+        observations = join_stations(self.upsert.table.read(), touched, "ts", "left_semi")
+        fresh = (batch.scratch / "fresh").save(self._forecast(observations))
         earlier = self.forecasts.read().join(touched, "station_id", "left_semi")
         self.forecasts.upsert(fresh, delete=earlier.join(fresh, self.forecasts.key, "left_anti"))

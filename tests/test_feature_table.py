@@ -6,6 +6,7 @@ import pytest
 from smogcast.plans.publish import feature_table_upsert
 from smogcast.plans.run import Run
 from smogcast.schema import KEY, OBSERVATION_DDL
+from smogcast.session import DAILY_PARTITIONS_ABOVE
 from smogcast.sources.feature_store import FeatureTable, read_view
 from smogcast.sources.keyed_table import KeyedTable, by_period
 from smogcast.sources.storage import Location
@@ -25,8 +26,8 @@ def content(table):
 
 @pytest.fixture
 def table(spark, workspace):
-    keyed = KeyedTable(Location(spark, workspace), OBSERVATION_DDL, KEY, by_period("ts"))
-    return keyed.open(lambda: rows(spark, {0: 1.0, 1: 2.0, APRIL: 3.0}))
+    keyed = KeyedTable(Location(spark, workspace), OBSERVATION_DDL, KEY)
+    return keyed.open(by_period("ts"), lambda: rows(spark, {0: 1.0, 1: 2.0, APRIL: 3.0}))
 
 
 def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, workspace):
@@ -38,6 +39,20 @@ def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, workspa
     assert not list(Path(workspace, "staged").iterdir())
 
 
+def test_a_table_keeps_the_partitioning_it_was_created_with(spark, table):
+    reopened = table.open(by_period("ts", "day"), lambda: pytest.fail("The table exists"))
+    reopened.upsert(rows(spark, {1: 5.0}))
+    assert content(reopened) == [1, 5, 3]
+
+
+def test_a_large_feature_table_is_partitioned_by_day(spark, data, workspace, configure):
+    configure(DAILY_PARTITIONS_ABOVE, 1)
+    land(data, stored_features=[observation("a", 0), observation("a", 24)])
+    Run(spark, data, workspace).feature_table()
+    folders = Path(workspace, "store/aqi_features_v1/rows").glob("part=*")
+    assert sorted(folder.name for folder in folders) == ["part=2025-03-01", "part=2025-03-02"]
+
+
 def test_deleting_the_last_key_of_a_partition_empties_it(spark, table):
     table.upsert(rows(spark, {}), delete=rows(spark, {APRIL: None}))
     assert content(table) == [1, 2]
@@ -54,9 +69,9 @@ def test_a_stop_while_a_partition_is_replaced_loses_nothing(spark, table, worksp
         patch.setattr(KeyedTable, "_publish", stop_halfway)
         table.upsert(rows(spark, {1: 7.0}))
 
-    assert content(table.open(lambda: pytest.fail("The table exists"))) == [1, 7, 3]
+    assert content(table.open(by_period("ts"))) == [1, 7, 3]
     table.upsert(rows(spark, {1: 8.0}))
-    assert content(table.open()) == [1, 8, 3]
+    assert content(table.open(by_period("ts"))) == [1, 8, 3]
 
 
 def test_outcomes_say_what_happened_to_each_key(spark, data, workspace):
@@ -74,6 +89,8 @@ def test_outcomes_say_what_happened_to_each_key(spark, data, workspace):
 def test_the_view_is_defined_once_and_follows_the_table(spark, workspace):
     features = FeatureTable(Location(spark, workspace)).open(lambda: rows(spark, {}))
     assert content(features) == []
+    features.upsert(rows(spark, {0: 4.0}))
+    assert content(features) == [4]
     features.upsert(rows(spark, {0: 5.0}))
     view = read_view(features.table.location, lambda: pytest.fail("The view exists"))
     assert tuples(view, "ts", "aqi") == [(at(0), 5)]

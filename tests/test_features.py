@@ -2,7 +2,7 @@ from smogcast.operators import features
 from smogcast.operators.forecast import unready_stations
 from smogcast.plans.frames import chronological_split, training_frame_refresh
 from smogcast.schema import FEATURES, KEY, TARGETS, TRAINING_FRAME_DDL
-from smogcast.sources.keyed_table import KeyedTable, by_period
+from smogcast.sources.keyed_table import KeyedTable
 from smogcast.sources.storage import Location
 from tests.support import assert_same, at, frame, land, logged, observation, ramp, run_sql, tuples
 
@@ -74,5 +74,5 @@ def test_a_refresh_brings_the_written_frame_up_to_date_once(spark, data, workspa
     ]
     assert training_frame_refresh(spark, data, workspace).isEmpty()
     folder = Location(spark, workspace) / "training_frame"
-    written = KeyedTable(folder, TRAINING_FRAME_DDL, KEY, by_period("ts")).read()
+    written = KeyedTable(folder, TRAINING_FRAME_DDL, KEY).read()
     assert_same(written, run_sql("refreshed_frame", data))

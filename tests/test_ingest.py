@@ -69,7 +69,8 @@ def test_failed_fetches_are_recorded_and_quarantined(spark, data, workspace):
         "no_air": [WEATHER, {"time": ["2024-08-02 00:00", "junk"], "us_aqi": [1, 2]}],
         "ok": [WEATHER, AIR],
     }
-    land(data, hourly_payloads=[p for name, bodies in fetches.items() for p in fetch(name, *bodies)])
+    payloads = [payload for name, bodies in fetches.items() for payload in fetch(name, *bodies)]
+    land(data, hourly_payloads=payloads)
     statuses = ingest.chunk_quarantine(spark, data, workspace).collect()
     assert {row.station_id: row.status for row in statuses} == {name: name for name in fetches}
     assert {r.status: r[-2:] for r in statuses if r.n_rows} == {"no_air": (3, 0), "ok": (3, 2)}

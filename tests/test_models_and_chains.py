@@ -8,7 +8,8 @@ import pyarrow as pa
 import pytest
 
 from smogcast.__main__ import main
-from smogcast.models.ensembles import fit_boosting, fit_forest
+from smogcast.models.boosting import fit_boosting
+from smogcast.models.forest import fit_forest
 from smogcast.models.growth import BoostingSettings, ForestSettings
 from smogcast.models.model import MODEL_SCHEMA, Model, matrix
 from smogcast.models.ridge import fit_ridge
@@ -89,9 +90,9 @@ def test_a_failed_registration_does_not_fail_training(spark, small_data, workspa
 
 @pytest.mark.parametrize("candidate", [fit_ridge, SMALL_FOREST, SHORT_BOOSTING])
 def test_retrained_forecasts_are_explained_in_full(spark, small_data, workspace, candidate):
-    explained = chains.retrain_forecast_explain(spark, small_data, workspace, [candidate]).toPandas()
-    by_forecast = explained.groupby(["station_id", "horizon", "prediction", "base_value"])
-    totals = by_forecast.phi.sum().reset_index()
+    explained = chains.retrain_forecast_explain(spark, small_data, workspace, [candidate])
+    by_forecast = ["station_id", "horizon", "prediction", "base_value"]
+    totals = explained.toPandas().groupby(by_forecast).phi.sum().reset_index()
     assert len(totals) == 3 * len(run_sql("latest_complete_row", small_data))
     np.testing.assert_allclose(totals.base_value + totals.phi, totals.prediction, atol=1e-8)
 

@@ -86,6 +86,7 @@ def test_walk_forward_folds(spark, small_data, split):
         )
         for horizon in HORIZONS
         for fold in range(1, 5)
+        if (cut(fold) > 24 * horizon).any()
     }
 
 

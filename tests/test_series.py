@@ -8,11 +8,11 @@ import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from smogcast.operators import series
+from smogcast.operators import series, skew
 from smogcast.operators.features import featurize, training_frame
 from smogcast.operators.quality import frozen_runs, gaps
 from smogcast.schema import KEY
-from smogcast.session import SLICE_ROWS
+from smogcast.session import BROADCAST_STATIONS, SLICE_ROWS, small_table
 from smogcast.sources.inputs import read_table
 from tests.support import NAN, assert_same, at, frame, observation, ramp, tuples
 
@@ -83,13 +83,23 @@ def test_a_dominant_bursty_station_is_cut_evenly_and_exactly(spark, configure):
 
 def test_slices_grow_instead_of_multiplying(spark, configure, monkeypatch):
     configure(SLICE_ROWS, 10)
-    monkeypatch.setattr(series, "MAX_CUTS", 12)
+    monkeypatch.setattr(skew, "MAX_CUTS", 12)
     laid_out = series.sliced(bursty_network(spark))
     sizes = dict(laid_out.groupBy("slice_no").count().collect())
     assert 6 < len(sizes) <= 14
     assert sum(sizes.values()) == 120_000
 
 
+@pytest.mark.parametrize(("limit", "is_salted"), [(2, True), (3, False)])
+def test_stations_are_broadcast_only_up_to_a_limit(spark, configure, limit, is_salted):
+    configure(SLICE_ROWS, 5_000)
+    configure(BROADCAST_STATIONS, limit)
+    stations = small_table(spark, [("hot", 1), ("7", 2), ("absent", 3)], "station_id string, n int")
+    joined = skew.join_stations(bursty_network(spark), stations, "ts", "left")
+    assert_same(joined, bursty_network(spark).join(stations, "station_id", "left").toArrow())
+    assert ("salt" in joined._jdf.queryExecution().executedPlan().toString()) == is_salted
+
+
 def test_a_flood_of_copies_is_combined_before_the_shuffle(spark, configure):
     configure(SLICE_ROWS, 100)
     rows = ramp("a", 50) + ramp("a", 1) * 2_000

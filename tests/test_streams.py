@@ -92,13 +92,14 @@ def test_a_correction_outranks_an_original_that_arrives_after_it(spark, data, wo
 def test_forecasts_come_and_go_with_the_live_rows(spark, small_data, data, workspace):
     copy_tables(small_data, data, "saved_models", "model_weights", "tree_nodes")
     growing, spoiled = ramp("growing", 73), ramp("spoiled", 80)
-    land(data, stored_features=growing[:70] + spoiled + ramp("quiet", 75))
+    land(data, stored_features=growing[:70] + spoiled + ramp("quiet", 75), history_rows=[])
+    timeless = logged(2, spoiled[0], ts_text="")
     arrivals = [
-        [logged(1, growing[70]), logged(9, growing[72], aqi=400.0), logged(2, spoiled[0], ts_text="")],
+        [logged(1, growing[70]), logged(9, growing[72], aqi=400.0), timeless],
         [logged(3, growing[71]), logged(4, growing[72]), logged(5, spoiled[40], aqi=None)],
     ]
-    expected = [[("growing", 400), ("quiet", 74), ("spoiled", 79)], [("growing", 400), ("quiet", 74)]]
-    for rows, current in zip(arrivals, expected):
+    lasting = [("growing", 400), ("quiet", 74)]
+    for rows, current in zip(arrivals, [[*lasting, ("spoiled", 79)], lasting]):
         land(data, live_rows=rows)
         forecasts = streams.stream_forecast_refresh(spark, data, workspace)
         assert tuples(forecasts.where("horizon = 1"), "station_id", "current_aqi") == current

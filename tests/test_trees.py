@@ -5,14 +5,15 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from smogcast.models import mllib
-from smogcast.models.ensembles import fit_boosting, fit_forest
+from smogcast.models.boosting import fit_boosting
+from smogcast.models.forest import fit_forest
 from smogcast.models.growth import BINS, BoostingSettings, ForestSettings, Grower
 from smogcast.models.model import KINDS, Model, matrix
 from smogcast.models.per_station import StationContest
 from smogcast.plans import training
-from smogcast.schema import FEATURES, HORIZONS, KEY, TARGETS, target_name
+from smogcast.schema import FEATURES, HORIZONS, KEY, KEY_DDL, TARGETS, target_name
 from smogcast.session import BLOCK_ROWS
-from tests.support import at, land, rows_of, run_sql
+from tests.support import at, run_sql
 
 
 def planted(n_rows, seed=0):
@@ -25,7 +26,9 @@ def planted(n_rows, seed=0):
 
 def as_frame(spark, x, y):
     keys = {"station_id": ["a"] * len(x), "ts": [at(i) for i in range(len(x))]}
-    return spark.createDataFrame(pa.table(keys | dict(zip(FEATURES + TARGETS, [*x.T, *y]))))
+    values = dict(zip(FEATURES + TARGETS, [*x.T, *y]))
+    ddl = ", ".join([KEY_DDL, *[f"{name} double" for name in values]])
+    return spark.createDataFrame(pa.table(keys | values), ddl)
 
 
 def lowest_error_of_any_split(x, y):
@@ -135,7 +138,8 @@ def test_more_blocks_than_trees_go_to_mllib(spark, configure, fit, settings, est
     native = estimator().setParams(maxDepth=3, seed=42, labelCol="target_day2").fit(vectors)
     expected = [row.prediction for row in native.transform(vectors).select("prediction").collect()]
     np.testing.assert_allclose(model.predict(x), expected)
-    recounted = model.trees.with_leaves(model.trees.value, model.trees.cover)
+    is_leaf = model.trees.feature < 0
+    recounted = model.trees.with_leaves(model.trees.value[is_leaf], model.trees.cover[is_leaf])
     assert recounted.cover.tolist() == model.trees.cover.tolist()
 
 
@@ -159,20 +163,18 @@ def test_full_ensembles_beat_the_mean_on_held_out_rows(spark, small_data, job):
         assert np.linalg.norm(own.actual - own.predicted_aqi) < 0.8 * np.linalg.norm(baseline)
 
 
-def test_every_station_keeps_its_own_winner(spark, small_data, data, workspace, configure):
-    stored = rows_of(small_data, "stored_features")
+def test_every_station_keeps_its_own_winner(spark, small_data, workspace, configure):
     lengths = run_sql("training_frame", small_data).to_pandas().station_id.value_counts()
-    land(data, stored_features=stored)
     # The longest station exceeds a block, so it is fitted across tasks.
     configure(BLOCK_ROWS, lengths.iloc[0] - 1)
     contest = StationContest(forest=ForestSettings(trees=10), boosting=BoostingSettings(16, 3, 0.2))
-    outcomes = training.station_model_selection(spark, data, workspace, contest).collect()
+    outcomes = training.station_model_selection(spark, small_data, workspace, contest).collect()
 
-    ridge = training.station_ridge_models(spark, data).collect()
+    ridge = training.station_ridge_models(spark, small_data).collect()
     assert {r[:4]: r.ridge_rmse for r in outcomes} == pytest.approx({r[:4]: r.rmse for r in ridge})
     assert all(row.best_kind == KINDS[np.argmin(row[4:7])] for row in outcomes)
 
-    frame = run_sql("training_frame", data).to_pandas().sort_values(KEY)
+    frame = run_sql("training_frame", small_data).to_pandas().sort_values(KEY)
     saved = spark.read.parquet(f"{workspace}/station_models").toArrow()
     for row, record in zip(saved.drop("model").to_pylist(), saved["model"]):
         test = pa.table(frame[frame.station_id == row["station_id"]].tail(row["n_test"]))
