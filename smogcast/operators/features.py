@@ -4,7 +4,6 @@ Offsets count the rows of a station's clean series, not hours: after a gap, `aqi
 than a day old.
 """
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -57,28 +56,33 @@ def _with_offsets(
 ) -> DataFrame:
     """Add the features that look back along a sliced series, and the targets of any `horizons`.
 
-    Spark adds up a sliding frame afresh for every row. Summing short blocks first and then whole
-    blocks takes a tenth of the additions, and a missing value voids a sum by itself.
+    Spark adds up a sliding frame afresh for every row, so a window of whole days is put together
+    from the sums of its days. A missing AQI enters a sum as NaN and so voids it.
     """
 
     def back(column: str, rows: int) -> str:
         return f"lag({column}, {rows}) over ({IN_SLICE})" if rows else column
 
-    def total(column: str, span: int, step: int) -> str:
-        return " + ".join(back(column, rows) for rows in range(0, span, step))
+    def sliding_sum(rows: int) -> str:
+        total = f"sum(coalesce(aqi, double('nan'))) over ({IN_SLICE} rows {rows - 1} preceding)"
+        return f"if(row_number() over ({IN_SLICE}) >= {rows}, nanvl({total}, null), null)"
 
-    block = math.gcd(*windows)
-    lagged = series.selectExpr(
+    def mean(rows: int, span: int) -> str:
+        parts = [back(f"sum_{span}", offset) for offset in range(0, rows, span)]
+        return f"({' + '.join(parts)}) / {rows}"
+
+    spans = {rows: rows if rows % READINGS_PER_DAY else READINGS_PER_DAY for rows in windows}
+    sums = {f"sum_{span}": F.expr(sliding_sum(span)) for span in spans.values()}
+    featured = series.withColumns(sums).selectExpr(
         "*",
-        f"{total('aqi', block, 1)} as block_sum",
         *[f"{back('aqi', rows)} as aqi_lag_{rows}h" for rows in lags],
+        *[f"{mean(rows, span)} as aqi_roll_mean_{rows}h" for rows, span in spans.items()],
         f"aqi - {back('aqi', 1)} as aqi_change_rate_1h",
         f"{back('pressure', pressure_lag)} as pressure_lag_{pressure_lag}h",
         f"pressure - {back('pressure', pressure_lag)} as pressure_change_{pressure_lag}h",
         *[f"{back('aqi', -h * READINGS_PER_DAY)} as {target_name(h)}" for h in horizons],
     )
-    means = [f"({total('block_sum', n, block)}) / {n} as aqi_roll_mean_{n}h" for n in windows]
-    return lagged.selectExpr("* except (block_sum)", *means)
+    return featured.drop(*sums)
 
 
 def featurize(
