@@ -16,10 +16,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from smogcast.models.growth import Grower
+from smogcast.models.growth import MAX_TREE_ROWS, Grower
 from smogcast.models.model import matrix
 from smogcast.schema import FEATURES, KEY, TARGETS
 from smogcast.session import BLOCK_ROWS
@@ -36,9 +36,14 @@ class Block:
     y: np.ndarray
 
 
+def block_rows(spark: SparkSession) -> int:
+    """The rows that a task may hold, leaving room for a block to come out larger by chance."""
+    return min(BLOCK_ROWS.get(spark), MAX_TREE_ROWS // 2)
+
+
 def block_count(train: DataFrame, n_trees: int) -> int | None:
     """How many blocks the rows need; None if that is more than there are trees."""
-    needed = math.ceil(train.count() / BLOCK_ROWS.get(train.sparkSession))
+    needed = math.ceil(train.count() / block_rows(train.sparkSession))
     return None if needed > n_trees else max(needed, min(MIN_BLOCKS, n_trees))
 
 

@@ -6,11 +6,12 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from smogcast.models.model import RIDGE, Model, matrix
 from smogcast.schema import FEATURES, HORIZONS, KEY, TARGETS, target_name
+from smogcast.session import small_table
 
 PERFECT_RMSE = 1e-9
 
@@ -97,10 +98,15 @@ def metrics(scored: DataFrame, *by: str) -> DataFrame:
 
 
 def error_by_round(split: DataFrame, boosted: Sequence[Model]) -> DataFrame:
-    """The train and test RMSE of boosted models after each of their trees.
+    """The train and test RMSE of boosted models after each of their trees; null without rows.
 
     Tasks emit sums per round, so the staged predictions themselves are never shuffled.
     """
+    ddl = (
+        "model_id bigint, horizon int, n_train double, n_test double, "
+        "train array<double>, test array<double>"
+    )
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
 
     def squared_errors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -115,21 +121,10 @@ def error_by_round(split: DataFrame, boosted: Sequence[Model]) -> DataFrame:
                 values = [model.model_id, model.horizon, *membership.sum(axis=1), *sums]
                 yield pa.record_batch([[value] for value in values], schema)
 
-    doubles = pa.list_(pa.float64())
-    schema = pa.schema(
-        {
-            "model_id": pa.int64(),
-            "horizon": pa.int32(),
-            "n_train": pa.float64(),
-            "n_test": pa.float64(),
-            "train": doubles,
-            "test": doubles,
-        }
-    )
     rows = split.select(*FEATURES, *TARGETS, (F.col("split_name") == "train").alias("is_train"))
-    rounds = rows.mapInArrow(squared_errors, from_arrow_schema(schema)).select(
-        "*", F.posexplode(F.arrays_zip("train", "test")).alias("tree_no", "sums")
-    )
+    zeros = [(m.model_id, m.horizon, 0, 0, *np.zeros((2, len(m.trees)))) for m in boosted]
+    sums = rows.mapInArrow(squared_errors, ddl).union(small_table(split.sparkSession, zeros, ddl))
+    rounds = sums.select("*", F.posexplode(F.arrays_zip("train", "test")).alias("tree_no", "sums"))
     return rounds.groupBy("model_id", (F.col("tree_no") + 1).alias("n_trees"), "horizon").agg(
         F.sqrt(F.try_divide(F.sum("sums.train"), F.sum("n_train"))).alias("train_rmse"),
         F.sqrt(F.try_divide(F.sum("sums.test"), F.sum("n_test"))).alias("test_rmse"),

@@ -7,7 +7,9 @@ Given an interval such as `every="1 hour"`, it keeps running instead.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from smogcast.operators.backfill import FAILED
 from smogcast.plans.run import Run
 from smogcast.sources.inputs import stream_table
 from smogcast.streaming import batches, pairing
@@ -39,6 +41,7 @@ def stream_backfill_ingest(
     run = Run(spark, data_dir, workspace)
     ingest = pairing.backfill_ingest(run.workspace / "backfill_ingest")
     _catch_up(run, "hourly_payloads", ingest, "backfill_ingest", every)
+    run.save(ingest.statuses().where(F.col("status").isin(FAILED)), "failed_fetches")
     return ingest.observations()
 
 

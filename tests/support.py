@@ -88,7 +88,8 @@ def run_sql(name, data_dir):
 
 
 def _in_order(table):
-    by_type = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = [field for field in table.schema if not pa.types.is_list(field.type)]
+    by_type = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return table.sort_by([(field.name, "ascending") for field in by_type])
 
 

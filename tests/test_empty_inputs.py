@@ -1,6 +1,7 @@
 import pytest
 
 from smogcast.plans.catalog import JOBS
+from smogcast.plans.run import Run
 from smogcast.schema import INPUT_TABLES
 from tests.support import copy_tables, land
 
@@ -26,3 +27,10 @@ def no_rows(spark, small_data, tmp_path_factory):
 @pytest.mark.parametrize("name", EAGER_JOBS)
 def test_no_rows_in_gives_no_rows_out(spark, no_rows, name):
     assert JOBS[name](spark, no_rows).collect() == []
+
+
+def test_the_round_curve_lists_every_round_even_without_rows(spark, no_rows):
+    curve = JOBS["boosting_round_curve"](spark, no_rows).collect()
+    boosted = Run(spark, no_rows).saved_models(["boosting"])
+    assert len(curve) == sum(len(model.trees) for model in boosted)
+    assert {(row.train_rmse, row.test_rmse) for row in curve} == {(None, None)}
