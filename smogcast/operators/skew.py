@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smogcast.session import BROADCAST_STATIONS, SLICE_ROWS, small_table
+from smogcast.session import BROADCAST_ROWS, SLICE_ROWS, small_table
 
 # Slices grow rather than multiply beyond this number of cuts. That bounds whatever is collected or
 # broadcast about long series, at any size of data.
@@ -26,7 +26,7 @@ def join_stations(rows: DataFrame, stations: DataFrame, spread_by: str, how: str
     salted by their `spread_by` column, and only those stations' entries are repeated.
     """
     spark = rows.sparkSession
-    if stations.count() <= BROADCAST_STATIONS.get(spark):
+    if stations.count() <= BROADCAST_ROWS.get(spark):
         return rows.join(F.broadcast(stations), "station_id", how)
 
     lengths, slice_rows = long_series(rows)

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from smogcast.functions.aqi import health_category, raises_alert
 from smogcast.functions.numbers import round_to_tenth
-from smogcast.functions.times import clock_hour
 from smogcast.models.scoring import error, root_mean_square
+from smogcast.operators.skew import join_stations
+from smogcast.schema import KEY
 
 MATCH_MINUTES = 60
 
@@ -48,20 +49,26 @@ def match_observations(
 ) -> DataFrame:
     """Pair each forecast with the AQI reading nearest to its due time; the earlier of two wins.
 
-    The join is on station and clock hour, so a forecast meets only the readings around that time.
+    `forecasts` is read more than once, so it should be a written table.
     """
-    reach = F.make_dt_interval(mins=F.lit(within_minutes))
-    due_ts, distance = F.col("due_ts"), F.abs(F.col("ts") - F.col("due_ts"))
     due = forecasts.withColumn("due_ts", F.expr("based_on_timestamp + make_dt_interval(horizon)"))
-    hours = F.explode(F.sequence(clock_hour(due_ts - reach), clock_hour(due_ts + reach)))
-    readings = observations.dropna(subset="aqi").select(
-        "station_id", "ts", "aqi", clock_hour(F.col("ts")).alias("clock_hour")
-    )
-    nearest = F.min(F.when(distance <= reach, F.struct(distance, "ts", "aqi")))
-    return (
-        due.withColumn("clock_hour", hours)
-        .join(readings, ["station_id", "clock_hour"], "left")
-        .groupBy("station_id", "horizon", "due_ts", "predicted_aqi")
+    due_times = due.groupBy("station_id").agg(F.collect_set("due_ts").alias("due_times"))
+    readings = observations.select(*KEY, "aqi").dropna()
+    distance = F.abs(F.col("ts") - F.col("due_ts"))
+    nearest = F.min(F.struct(distance, "ts", "aqi"))
+    observed = (
+        join_stations(readings, due_times, "ts", "inner")
+        .withColumn("due_ts", F.explode("due_times"))
+        .where(distance <= F.make_dt_interval(mins=F.lit(within_minutes)))
+        .groupBy("station_id", "due_ts")
         .agg(nearest["ts"].alias("observed_ts"), nearest["aqi"].alias("observed_aqi"))
-        .withColumn("forecast_error", F.col("predicted_aqi") - F.col("observed_aqi"))
+    )
+    return due.join(observed, ["station_id", "due_ts"], "left").select(
+        "station_id",
+        "horizon",
+        "due_ts",
+        "predicted_aqi",
+        "observed_ts",
+        "observed_aqi",
+        (F.col("predicted_aqi") - F.col("observed_aqi")).alias("forecast_error"),
     )

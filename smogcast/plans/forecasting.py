@@ -9,6 +9,7 @@ from smogcast.plans.run import Run
 from smogcast.schema import KEY
 from smogcast.session import together
 from smogcast.sources.documents import write_documents
+from smogcast.sources.storage import materialize
 
 
 def current_forecasts(run: Run, observations: DataFrame) -> DataFrame:
@@ -115,4 +116,5 @@ def forecast_verification(
 ) -> DataFrame:
     """Check the forecasts from the feature table against the readings that were logged later."""
     run = Run(spark, data_dir, workspace)
-    return verification.match_observations(current_forecasts(run, run.stored()), run.merged_logs())
+    forecasts = materialize(current_forecasts(run, run.stored()))
+    return verification.match_observations(forecasts, run.merged_logs())

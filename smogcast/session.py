@@ -25,8 +25,8 @@ class Setting(NamedTuple):
 SLICE_ROWS = Setting("spark.smogcast.sliceRows", 50_000)
 # The number of training rows that one task may hold in memory while it grows trees.
 BLOCK_ROWS = Setting("spark.smogcast.blockRows", 100_000)
-# Tables with a row per station are broadcast up to this many stations, and shuffled beyond.
-BROADCAST_STATIONS = Setting("spark.smogcast.broadcastStations", 1_000_000)
+# Tables of stations or of keys are broadcast up to this many rows, and shuffled beyond.
+BROADCAST_ROWS = Setting("spark.smogcast.broadcastRows", 1_000_000)
 # New tables are partitioned by day rather than by month when their input has more rows than this.
 DAILY_PARTITIONS_ABOVE = Setting("spark.smogcast.dailyPartitionsAbove", 500_000_000)
 # How much landed data a stream takes into one micro-batch.

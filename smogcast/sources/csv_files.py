@@ -111,10 +111,10 @@ class CsvFolder:
     location: Location
     ddl: str = TRAINING_DDL
 
-    def replace(self, observations: DataFrame) -> None:
+    def replace(self, observations: DataFrame, in_time_order: bool = False) -> None:
         """Replace the folder's content, unless there are no rows to put in its place."""
         if not observations.isEmpty():
-            self._write(observations, "overwrite")
+            self._write(observations.orderBy(KEY) if in_time_order else observations, "overwrite")
 
     def append(self, observations: DataFrame) -> None:
         """Add rows, creating the folder if absent. Repeats are left for the merge."""

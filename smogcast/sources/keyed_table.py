@@ -1,13 +1,13 @@
 """Upserts into a partitioned Parquet table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smogcast.session import small_table
+from smogcast.session import BROADCAST_ROWS
 from smogcast.sources.storage import Location
 
 _CREATED = "_created"
@@ -52,16 +52,14 @@ class KeyedTable:
     def has_files(self) -> bool:
         return any(name.startswith("part=") for name in (self.location / "rows").names())
 
-    def partitions_of(self, keys: DataFrame) -> list[str]:
-        """The names of the partitions in which `keys` belong."""
-        return [row[0] for row in keys.select(self._partition()).distinct().collect()]
+    def partitions_of(self, keys: DataFrame) -> dict[str, int]:
+        """The partitions in which `keys` belong, with the number of keys in each."""
+        return dict(keys.groupBy(self._partition()).count().collect())
 
-    def read(self, partitions: Sequence[str] | None = None) -> DataFrame:
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
-        rows = self._scan(self.location / "rows")
-        if partitions is not None:
-            rows = rows.where(F.col("part").isin(list(partitions)))
-        return rows.where(~F.col("deleted")).drop("deleted", "part")
+        rows = (self.location / "rows").read(self._file_ddl, "part", partitions)
+        return rows.where("not deleted").drop("deleted", "part")
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Put `rows`, which have distinct keys, in the table and take the keys in `delete` out.
@@ -77,13 +75,20 @@ class KeyedTable:
         touched = self.partitions_of(changes)
         if not touched:
             return
-        kept = self.read(touched).join(changes.select(self.key), self.key, "left_anti")
         with (self.location / "staged").temporary("upsert") as stage:
-            self._clustered(_present(kept).unionByName(changes)).write.parquet(stage.path)
+            self._new_content(changes, touched).write.parquet(stage.path)
             with stage.temporary(_READY) as ready:
                 ready.write_text()
                 self._publish(stage)
 
+    def _new_content(self, changes: DataFrame, touched: dict[str, int]) -> DataFrame:
+        current, keys = _present(self.read(touched)), changes.select(self.key)
+        if sum(touched.values()) > BROADCAST_ROWS.get(changes.sparkSession):
+            return self._clustered(current.join(keys, self.key, "left_anti").unionByName(changes))
+        # The rows that stay are clustered already, so they are copied without a shuffle.
+        kept = current.join(F.broadcast(keys), self.key, "left_anti")
+        return kept.withColumn("part", self._partition()).unionByName(self._clustered(changes))
+
     def _finish_interrupted_upserts(self) -> None:
         for name in (self.location / "staged").names():
             stage = self.location / "staged" / name
@@ -93,16 +98,14 @@ class KeyedTable:
                 (stage / _PUBLISHED).write_text()
 
     def _publish(self, stage: Location) -> None:
-        self._write(self._scan(stage), "dynamic")
+        self._write(stage.read(self._file_ddl), "dynamic")
 
     def _partition(self) -> Column:
         return F.expr((self.location / _PARTITIONING).read_text())
 
-    def _scan(self, folder: Location) -> DataFrame:
-        schema = f"{self.ddl}, deleted boolean, part string"
-        if not folder.exists():
-            return small_table(folder.spark, [], schema)
-        return folder.spark.read.schema(schema).parquet(folder.path)
+    @property
+    def _file_ddl(self) -> str:
+        return f"{self.ddl}, deleted boolean, part string"
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; the hint splits a large partition up."""

@@ -2,12 +2,14 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from smogcast.session import small_table
+
 
 @dataclass(frozen=True)
 class Location:
@@ -49,6 +51,14 @@ class Location:
         writer.parquet(self.path, mode="overwrite", partitionBy=list(partition_by) or None)
         return self.spark.read.schema(rows.schema).parquet(self.path)
 
+    def read(self, ddl: str, column: str = "", values: Iterable | None = None) -> DataFrame:
+        """The Parquet rows here, if any. Given `values`, only those partitions are even listed."""
+        folders = [self] if values is None else [self / f"{column}={value}" for value in values]
+        paths = [folder.path for folder in folders if folder.exists()]
+        if not paths:
+            return small_table(self.spark, [], ddl)
+        return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*paths)
+
     @contextmanager
     def temporary(self, prefix: str) -> Iterator["Location"]:
         """A newly named entry in this folder, which is removed if the block ends normally."""

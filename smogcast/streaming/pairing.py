@@ -39,7 +39,7 @@ class PairedIngest:
         waiting = self._read("unpaired", batch.rows, days, batch.number)
         settled = self._read("statuses", batch.rows.select(self.key), days, batch.number)
         replies = (batch.scratch / "replies").save(
-            waiting.join(batch.rows, self.key, "left_semi")
+            waiting.join(batch.rows.select(self.key).distinct(), self.key, "left_semi")
             .unionByName(batch.rows)
             .dropDuplicates([*self.key, "feed"])
             .join(settled, self.key, "left_anti")
@@ -70,13 +70,8 @@ class PairedIngest:
         self, log: str, like: DataFrame, days: list[int] | None = None, before: int = sys.maxsize
     ) -> DataFrame:
         """A log in the columns of `like`, for all or some `days` and the batches `before` one."""
-        spark, root = self.folder.spark, self.folder / log
-        folders = [root] if days is None else [root / f"fetch_day={day}" for day in days]
-        paths = [folder.path for folder in folders if folder.exists()]
-        if not paths:
-            return small_table(spark, [], like.schema.toDDL())
-        reader = spark.read.schema(f"{like.schema.toDDL()}, fetch_day int, batch bigint")
-        rows = reader.option("basePath", root.path).parquet(*paths)
+        ddl = f"{like.schema.toDDL()}, fetch_day int, batch bigint"
+        rows = (self.folder / log).read(ddl, "fetch_day", days)
         return rows.where(F.col("batch") < before).select(like.columns)
 
     def _write(self, log: str, rows: DataFrame, batch: Batch) -> None:

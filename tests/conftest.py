@@ -1,7 +1,9 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from smogcast.plans.catalog import JOBS
 from smogcast.session import build_session
 
 
@@ -46,6 +48,26 @@ def configure(spark):
         spark.conf.unset(key)
 
 
+@pytest.fixture(scope="module")
+def start_jobs(spark, request):
+    """Start the jobs that a module's selected tests name, and give their future results by name.
+
+    On small tables a job mostly waits, so several are run at once, each in a session of its own.
+    """
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = [item.callspec.params["job"] for item in selected if "job" in item.fixturenames]
+
+    def run(name, data_dir, settings):
+        session = spark.newSession()
+        for setting, value in settings.items():
+            session.conf.set(setting.key, str(value))
+        return JOBS[name](session, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        yield lambda *arguments: {name: pool.submit(run, name, *arguments) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def data(tmp_path):
     """An empty folder for input tables."""

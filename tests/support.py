@@ -94,8 +94,9 @@ def _in_order(table):
 
 
 def assert_same(result, expected, tolerance=1e-9):
-    """A DataFrame has the columns, types and rows of an Arrow table, in any row order."""
-    actual, expected = _in_order(result.toArrow()), _in_order(expected)
+    """A result has the columns, types and rows of an Arrow table, in any row order."""
+    actual = result if isinstance(result, pa.Table) else result.toArrow()
+    actual, expected = _in_order(actual), _in_order(expected)
     assert actual.schema.names == expected.schema.names
     assert actual.schema.types == expected.schema.types
     assert [c.null_count for c in actual.columns] == [c.null_count for c in expected.columns]

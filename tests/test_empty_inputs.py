@@ -24,9 +24,14 @@ def no_rows(spark, small_data, tmp_path_factory):
     return folder
 
 
-@pytest.mark.parametrize("name", EAGER_JOBS)
-def test_no_rows_in_gives_no_rows_out(spark, no_rows, name):
-    assert JOBS[name](spark, no_rows).collect() == []
+@pytest.fixture(scope="module")
+def results(start_jobs, no_rows):
+    return start_jobs(no_rows, {})
+
+
+@pytest.mark.parametrize("job", EAGER_JOBS)
+def test_no_rows_in_gives_no_rows_out(results, job):
+    assert len(results[job].result()) == 0
 
 
 def test_the_round_curve_lists_every_round_even_without_rows(spark, no_rows):

@@ -6,7 +6,7 @@ import pytest
 from smogcast.plans.publish import feature_table_upsert
 from smogcast.plans.run import Run
 from smogcast.schema import KEY, OBSERVATION_DDL
-from smogcast.session import DAILY_PARTITIONS_ABOVE
+from smogcast.session import BROADCAST_ROWS, DAILY_PARTITIONS_ABOVE
 from smogcast.sources.feature_store import FeatureTable, read_view
 from smogcast.sources.keyed_table import KeyedTable, by_period
 from smogcast.sources.storage import Location
@@ -30,7 +30,9 @@ def table(spark, workspace):
     return keyed.open(by_period("ts"), lambda: rows(spark, {0: 1.0, 1: 2.0, APRIL: 3.0}))
 
 
-def test_an_upsert_rewrites_only_the_partitions_it_touches(spark, table, workspace):
+@pytest.mark.parametrize("broadcast_rows", [1, 2])
+def test_an_upsert_rewrites_only_its_partitions(spark, table, workspace, configure, broadcast_rows):
+    configure(BROADCAST_ROWS, broadcast_rows)
     april = set(Path(workspace, "rows/part=2025-04").iterdir())
     for _ in range(2):
         table.upsert(rows(spark, {1: None, 2: 9.0}))

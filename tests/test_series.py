@@ -12,7 +12,7 @@ from smogcast.operators import series, skew
 from smogcast.operators.features import featurize, training_frame
 from smogcast.operators.quality import frozen_runs, gaps
 from smogcast.schema import KEY
-from smogcast.session import BROADCAST_STATIONS, SLICE_ROWS, small_table
+from smogcast.session import BROADCAST_ROWS, SLICE_ROWS, small_table
 from smogcast.sources.inputs import read_table
 from tests.support import NAN, assert_same, at, frame, observation, ramp, tuples
 
@@ -93,7 +93,7 @@ def test_slices_grow_instead_of_multiplying(spark, configure, monkeypatch):
 @pytest.mark.parametrize(("limit", "is_salted"), [(2, True), (3, False)])
 def test_stations_are_broadcast_only_up_to_a_limit(spark, configure, limit, is_salted):
     configure(SLICE_ROWS, 5_000)
-    configure(BROADCAST_STATIONS, limit)
+    configure(BROADCAST_ROWS, limit)
     stations = small_table(spark, [("hot", 1), ("7", 2), ("absent", 3)], "station_id string, n int")
     joined = skew.join_stations(bursty_network(spark), stations, "ts", "left")
     assert_same(joined, bursty_network(spark).join(stations, "station_id", "left").toArrow())
