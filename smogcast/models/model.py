@@ -3,6 +3,7 @@
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, fields, replace
 from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -13,8 +14,14 @@ RIDGE, FOREST, BOOSTING = "ridge", "forest", "boosting"
 # In order of preference between models that are equally accurate.
 KINDS = [RIDGE, FOREST, BOOSTING]
 
-# Pairs of tree and row that are walked at once: few enough to stay in the processor's cache.
-_WALK_SIZE = 16_384
+# Rows, and pairs of tree and row, that are walked at once: few enough to stay in the cache.
+_WALK_ROWS = 2_048
+_WALK_PAIRS = 16_384
+
+
+def gather(values: np.ndarray, positions: np.ndarray, axis: int = 0) -> np.ndarray:
+    """Index by positions known to be valid. NumPy is much faster when it need not raise."""
+    return values.take(positions, axis, mode="wrap")
 
 
 def matrix(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.ndarray:
@@ -116,24 +123,28 @@ class Trees:
         return replace(self, value=value, cover=cover)
 
     @cached_property
-    def _walk(self) -> tuple[np.ndarray, np.ndarray, int]:
+    def _steps(self) -> tuple[np.ndarray, np.ndarray, int]:
         """Tables in which a leaf leads back to itself, so that all rows take equally many steps."""
         here = np.arange(len(self.feature))[:, None]
         children = np.stack([self.left, self.right], axis=1)
         successors = np.where(children < 0, here, children).ravel()
-        return np.maximum(self.feature, 0, dtype=np.intp), successors, len(self.levels()) - 1
+        return self.feature.clip(0).astype(np.intp), successors, max(len(self.levels()) - 1, 1)
+
+    def _walk(self, roots: np.ndarray, x: np.ndarray) -> np.ndarray:
+        feature, successors, n_steps = self._steps
+        cells, row_starts, node = x.ravel(), np.arange(len(x)) * x.shape[1], roots[:, None]
+        for _ in range(n_steps):
+            tested = gather(cells, row_starts + gather(feature, node))
+            node = gather(successors, 2 * node + (tested > gather(self.threshold, node)))
+        return node
 
     def leaves(self, x: np.ndarray) -> Iterator[np.ndarray]:
         """For one tree after another, the leaf that each row of `x` reaches."""
-        feature, successors, depth = self._walk
-        cells, row_starts = x.ravel(), np.arange(len(x)) * x.shape[1]
-        at_once = max(1, _WALK_SIZE // max(len(x), 1))
+        chunks = np.array_split(x, 1 + len(x) // _WALK_ROWS)
+        at_once = _WALK_PAIRS // max(len(chunks[0]), 1)
         for first in range(0, len(self), at_once):
-            node = np.repeat(self.roots[first : first + at_once, None], len(x), axis=1)
-            for _ in range(depth):
-                goes_right = cells.take(row_starts + feature.take(node)) > self.threshold.take(node)
-                node = successors.take(2 * node + goes_right)
-            yield from node
+            roots = self.roots[first : first + at_once]
+            yield from np.hstack([self._walk(roots, chunk) for chunk in chunks])
 
 
 @dataclass(frozen=True, eq=False)
@@ -156,7 +167,7 @@ class Model:
     def predict(self, x: np.ndarray) -> np.ndarray:
         if self.kind == RIDGE:
             return self.intercept + x @ self.weights
-        total = sum(self.trees.value.take(leaf) for leaf in self.trees.leaves(x))
+        total = sum(gather(self.trees.value, leaf) for leaf in self.trees.leaves(x))
         return self.intercept + total / self.tree_divisor
 
     def to_record(self) -> dict:
@@ -183,6 +194,16 @@ class Model:
         )
 
 
+class Result(NamedTuple):
+    """A model with its errors on the held-out rows."""
+
+    model: Model
+    n_test: int
+    rmse: float
+    mae: float
+    r2: float
+
+
 _INTEGERS, _DOUBLES = pa.list_(pa.int32()), pa.list_(pa.float64())
 MODEL_SCHEMA = pa.schema(
     {

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from smogcast.models.model import RIDGE, Model, matrix
+from smogcast.models.model import RIDGE, Model, gather, matrix
 from smogcast.schema import FEATURES, HORIZONS, KEY, TARGETS, target_name
 from smogcast.session import small_table
 
@@ -116,7 +116,7 @@ def error_by_round(split: DataFrame, boosted: Sequence[Model]) -> DataFrame:
                 errors = model.intercept - np.asarray(batch.column(target_name(model.horizon)))
                 sums = np.empty((2, len(model.trees)))
                 for tree_no, leaf in enumerate(model.trees.leaves(x)):
-                    errors += model.trees.value.take(leaf)
+                    errors += gather(model.trees.value, leaf)
                     sums[:, tree_no] = membership @ errors**2
                 values = [model.model_id, model.horizon, *membership.sum(axis=1), *sums]
                 yield pa.record_batch([[value] for value in values], schema)

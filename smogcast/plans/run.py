@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from smogcast.models.model import KINDS, RIDGE, Model
 from smogcast.operators.merge import combine_logs, keep_first, merge_logs
 from smogcast.operators.series import distinct_rows
+from smogcast.schema import HORIZONS
 from smogcast.session import DAILY_PARTITIONS_ABOVE
 from smogcast.sources import csv_files, model_store
 from smogcast.sources.csv_files import CsvFolder
@@ -111,7 +112,10 @@ class Run:
 
     def current_models(self, kinds: Sequence[str] = KINDS) -> list[Model]:
         """Each horizon's current model, if it is of one of the `kinds`."""
-        if (self.workspace / "models").exists():
-            trained = model_store.load_models(self.workspace / "models")
-            return [model for model in trained if model.kind in kinds]
-        return self.saved_models(kinds, current_only=True)
+        folder = self.workspace / "models"
+        if not folder.exists():
+            return self.saved_models(kinds, current_only=True)
+        trained = model_store.load_models(folder)
+        if missing := sorted(set(HORIZONS) - {model.horizon for model in trained}):
+            raise ValueError(f"{folder.path} has no model for horizons {missing}; train again")
+        return [model for model in trained if model.kind in kinds]

@@ -12,7 +12,7 @@ from smogcast.models import per_station, scoring, selection, validation
 from smogcast.models.boosting import fit_boosting
 from smogcast.models.forest import fit_forest
 from smogcast.models.growth import BoostingSettings, ForestSettings
-from smogcast.models.model import BOOSTING, Model
+from smogcast.models.model import BOOSTING, Model, Result
 from smogcast.models.ridge import fit_ridge
 from smogcast.operators.features import held_out_rows, is_clean, split_frame, train_rows
 from smogcast.plans.run import Run
@@ -65,7 +65,7 @@ def _report_training_rows(run: Run, loaded: Loaded, split: DataFrame) -> int:
     return sets.get("train", 0)
 
 
-def _register(run: Run, best: Sequence[selection.Result]) -> None:
+def _register(run: Run, best: Sequence[Result]) -> None:
     """Register the winners. Forecasts don't depend on the registry, so a failure isn't fatal."""
     try:
         run.registry.register(best)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from smogcast.models.model import KINDS, MODEL_SCHEMA, RIDGE, Model, Trees
+from smogcast.models.model import KINDS, MODEL_SCHEMA, RIDGE, Model, Result, Trees
 from smogcast.schema import target_name
 from smogcast.session import small_table, together
 from smogcast.sources.storage import Location
@@ -90,9 +91,7 @@ class Registry:
         self.table = folder / "entries"
 
     def entries(self) -> DataFrame:
-        if not self.table.exists():
-            return small_table(self.folder.spark, [], REGISTRY_DDL)
-        return self.folder.spark.read.schema(REGISTRY_DDL).parquet(self.table.path)
+        return self.table.read(REGISTRY_DDL)
 
     def adopt(self, models: Sequence[Model], location: str) -> None:
         """List the versions that are saved elsewhere, unless they are listed already."""
@@ -104,14 +103,14 @@ class Registry:
         ]
         self._append(entries)
 
-    def register(self, results: Sequence) -> DataFrame:
+    def register(self, results: Sequence[Result]) -> DataFrame:
         """Save each result's model as its horizon's next version, and return the new entries.
 
         An entry is written only after its model, so every listed version can be loaded.
         """
         newest = dict(self.entries().groupBy("horizon").max("model_version").collect())
 
-        def save(result) -> tuple:
+        def save(result: Result) -> tuple:
             horizon, kind = result.model.horizon, result.model.kind
             name, version = model_name(horizon), newest.get(horizon, 0) + 1
             folder = self.folder / name / f"v{version}"
@@ -120,7 +119,7 @@ class Registry:
             identity = horizon, name, version, result.model.model_id, kind, description
             return *identity, result.rmse, result.mae, result.r2, folder.path
 
-        saves = [lambda result=result: save(result) for result in results]
+        saves = [partial(save, result) for result in results]
         return self._append(together(self.folder.spark, *saves))
 
     def _append(self, entries: list[tuple]) -> DataFrame:

@@ -11,9 +11,9 @@ from smogcast.__main__ import main
 from smogcast.models.boosting import fit_boosting
 from smogcast.models.forest import fit_forest
 from smogcast.models.growth import BoostingSettings, ForestSettings
-from smogcast.models.model import MODEL_SCHEMA, Model, matrix
+from smogcast.models.model import MODEL_SCHEMA, Model, Result, matrix
 from smogcast.models.ridge import fit_ridge
-from smogcast.models.selection import Result, winners
+from smogcast.models.selection import winners
 from smogcast.plans import chains, forecasting, ingest, publish, training
 from smogcast.plans.run import Run
 from smogcast.schema import FEATURES
@@ -42,6 +42,12 @@ def test_saving_replaces_a_horizons_model_exactly(spark, small_data, saved_model
             assert loaded.predict(x).tolist() == model.predict(x).tolist()
 
 
+def test_forecasting_needs_a_model_for_every_horizon(spark, small_data, saved_models, workspace):
+    model_store.save_models(saved_models[:1], Location(spark, workspace) / "models")
+    with pytest.raises(ValueError, match=r"no model for horizons \[2, 3\]"):
+        forecasting.forecast_3day(spark, small_data, workspace)
+
+
 def test_a_model_for_other_features_is_refused(saved_models):
     record = saved_models[0].to_record() | {"features": FEATURES[::-1]}
     with pytest.raises(ValueError, match="other features"):

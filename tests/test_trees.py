@@ -78,7 +78,9 @@ def test_trees_grown_together_do_not_affect_each_other():
     assert together.threshold.tolist() == alone.threshold.tolist()
 
 
-def test_boosting_rounds_take_their_values_from_all_rows_in_turn(spark):
+@pytest.mark.parametrize("block_rows", [85, 100_000])
+def test_boosting_rounds_take_their_values_from_all_rows_in_turn(spark, configure, block_rows):
+    configure(BLOCK_ROWS, block_rows)
     x, y = planted(1_500)
     settings = BoostingSettings(trees=19, depth=3, learning_rate=0.2)
     for model, target in zip(fit_boosting(as_frame(spark, x, y), settings), y, strict=True):
