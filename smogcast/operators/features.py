@@ -23,6 +23,7 @@ from smogcast.schema import (
     target_name,
 )
 
+# The offsets and window lengths, in rows, of the standard features.
 AQI_LAGS = (1, 3, 24)
 MEAN_WINDOWS = (6, 24, 48, 72)
 PRESSURE_LAG = 24
@@ -32,6 +33,7 @@ PRESSURE_LAG = 24
 HISTORY_NEEDED = max(MEAN_WINDOWS)
 RECENT_ROWS = HISTORY_NEEDED + 10
 
+# The share of each series that is fitted on, and the sample on which models are explained.
 TRAIN_PERCENT = 80
 SAMPLE_ROWS = 1_000
 SAMPLE_SEED = 42

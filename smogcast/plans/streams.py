@@ -52,7 +52,7 @@ def stream_feature_upsert(
     run = Run(spark, data_dir, workspace)
     upsert = FeatureUpsert(run.feature_table(), run.workspace / "quarantine/feature_upsert")
     _catch_up(run, "live_rows", upsert, "feature_upsert", every)
-    return upsert.table.read()
+    return upsert.features.read()
 
 
 def stream_forecast_refresh(

@@ -15,6 +15,7 @@ from smogcast.schema import KEY, OBSERVATION_DDL, VALUES
 from smogcast.sources.keyed_table import KeyedTable, by_period
 from smogcast.sources.storage import Location
 
+# The names of the feature table and of its view, before their version is appended.
 TABLE_NAME = "aqi_features"
 VIEW_NAME = "aqi_feature_view"
 
@@ -60,7 +61,7 @@ class FeatureTable:
 
     def read(self) -> DataFrame:
         """All observations, through the table's view."""
-        if not self.table.has_files():
+        if not any(self.table.partitions()):
             # Spark would fix a view's partition columns as none, and fail once files appear.
             return self.table.read().drop("live_seq")
         return read_view(self.table.location, self.table.read, version=self.version)

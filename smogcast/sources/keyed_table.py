@@ -1,6 +1,6 @@
 """Upserts into a partitioned Parquet table."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -49,8 +49,10 @@ class KeyedTable:
         (self.location / _CREATED).write_text()
         return self
 
-    def has_files(self) -> bool:
-        return any(name.startswith("part=") for name in (self.location / "rows").names())
+    def partitions(self) -> Iterator[str]:
+        """The names of the partitions that the table has."""
+        names = (self.location / "rows").names()
+        return (name.removeprefix("part=") for name in names if name.startswith("part="))
 
     def partitions_of(self, keys: DataFrame) -> dict[str, int]:
         """The partitions in which `keys` belong, with the number of keys in each."""
@@ -58,8 +60,12 @@ class KeyedTable:
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
+        return self.read_with_partition(partitions).drop("part")
+
+    def read_with_partition(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The same, with the name of each row's partition as `part`."""
         rows = (self.location / "rows").read(self._file_ddl, "part", partitions)
-        return rows.where("not deleted").drop("deleted", "part")
+        return rows.where("not deleted").drop("deleted")
 
     def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
         """Put `rows`, which have distinct keys, in the table and take the keys in `delete` out.

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from smogcast.models.model import Model
-from smogcast.operators.features import latest_features
+from smogcast.operators.features import RECENT_ROWS, clean, latest_features
 from smogcast.operators.forecast import FORECAST_DDL, forecast
 from smogcast.operators.merge import keep_last, readable, timed, unreadable
 from smogcast.operators.skew import join_stations
@@ -17,12 +19,15 @@ from smogcast.sources.keyed_table import KeyedTable, by_station
 from smogcast.sources.storage import Location
 from smogcast.streaming.batches import Batch
 
+# How far before a batch a station's recent rows usually begin. This affects only what is read.
+USUAL_REACH = timedelta(days=7)
+
 
 @dataclass(frozen=True)
 class FeatureUpsert:
     """Folds batches of the live log into the feature table. The highest `seq` of a key wins."""
 
-    table: FeatureTable
+    features: FeatureTable
     quarantine: Location
 
     def __call__(self, batch: Batch) -> DataFrame:
@@ -34,7 +39,7 @@ class FeatureUpsert:
             lambda: (batch.scratch / "readings").save(newest),
             lambda: (self.quarantine / f"batch={batch.number}").save(unreadable(rows)),
         )
-        self.table.upsert_newer(readings)
+        self.features.upsert_newer(readings)
         return readings
 
 
@@ -48,14 +53,37 @@ class ForecastRefresh:
     def __init__(self, upsert: FeatureUpsert, models: Sequence[Model], folder: Location):
         self.upsert, self.models = upsert, models
         self.forecasts = KeyedTable(folder, FORECAST_DDL, ["station_id", "horizon"])
-        self.forecasts.open(by_station(), lambda: self._forecast(upsert.table.read()))
+        self.forecasts.open(by_station(), lambda: self._forecast(upsert.features.read()))
 
     def _forecast(self, observations: DataFrame) -> DataFrame:
         return forecast(latest_features(observations), self.models)
 
+    def _recent_history(
+        self, readings: DataFrame, touched: DataFrame, scratch: Location
+    ) -> DataFrame:
+        """Rows of the `touched` stations that include all that their forecasts need.
+
+        For most stations the partitions from shortly before the batch on are enough. Of the older
+        ones only the station ids are read, to find those that hold rows of the other stations.
+        """
+        table = self.upsert.features.table
+        reach = table.partitions_of(readings.withColumn("ts", F.col("ts") - USUAL_REACH))
+        names = set(table.partitions())
+        older = {name for name in names if not reach or name < min(reach)}
+        recent = join_stations(table.read(names - older), touched, "ts", "left_semi")
+
+        lengths = clean(recent).groupBy("station_id").count()
+        served = lengths.where(F.col("count") >= RECENT_ROWS)
+        short = (scratch / "short").save(touched.join(served, "station_id", "left_anti"))
+        holdings = table.read_with_partition(older).select("station_id", "part").distinct()
+        needed = holdings.join(short, "station_id", "left_semi").select("part").distinct().collect()
+        earlier = table.read(row.part for row in needed)
+        return recent.unionByName(join_stations(earlier, short, "ts", "left_semi"))
+
     def __call__(self, batch: Batch) -> None:
-        touched = self.upsert(batch).select("station_id").distinct()
-        observations = join_stations(self.upsert.table.read(), touched, "ts", "left_semi")
+        readings = self.upsert(batch)
+        touched = (batch.scratch / "touched").save(readings.select("station_id").distinct())
+        observations = self._recent_history(readings, touched, batch.scratch)
         fresh = (batch.scratch / "fresh").save(self._forecast(observations))
         earlier = self.forecasts.read().join(touched, "station_id", "left_semi")
         self.forecasts.upsert(fresh, delete=earlier.join(fresh, self.forecasts.key, "left_anti"))

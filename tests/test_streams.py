@@ -89,6 +89,16 @@ def test_a_correction_outranks_an_original_that_arrives_after_it(spark, data, wo
     assert days.collect() == [("a", at(0).date(), 25, 24, 0, 24, at(23))]
 
 
+def test_a_station_that_wakes_up_is_forecast_from_its_old_rows(spark, small_data, data):
+    copy_tables(small_data, data, "saved_models", "model_weights", "tree_nodes")
+    sparse = [observation("a", 24 * day, aqi=float(day)) for day in range(71)]
+    live = [logged(0, observation("a", 24 * 200, aqi=99.0))]
+    land(data, stored_features=sparse, live_rows=live, history_rows=[])
+    forecasts = streams.stream_forecast_refresh(spark, data)
+    assert tuples(forecasts, "current_aqi") == [(99,)] * 3
+    assert_same(forecasts, run_sql("stream_forecast_refresh", data))
+
+
 def test_forecasts_come_and_go_with_the_live_rows(spark, small_data, data, workspace):
     copy_tables(small_data, data, "saved_models", "model_weights", "tree_nodes")
     growing, spoiled = ramp("growing", 73), ramp("spoiled", 80)
