@@ -58,7 +58,8 @@ def forecast_bulletin(
 ) -> DataFrame:
     """Render each station's current AQI and forecast as lines of text."""
     run = Run(spark, data_dir, workspace)
-    return forecast.bulletin(current_forecasts(run, run.load().rows))
+    lines = forecast.bulletin(current_forecasts(run, run.load().rows))
+    return lines.orderBy("station_id", "line_no")
 
 
 def hazard_alerts(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:

@@ -75,12 +75,17 @@ def shared_folder(spark: SparkSession) -> Location:
     if not path:
         if context.master.split("[")[0] != "local":
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors can reach")
-        path = tempfile.mkdtemp(prefix="smogcast-")
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(path)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="smogcast-"))
+        path = context.getCheckpointDir()
     return Location(spark, path)
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let RDDs be checkpointed in the shared folder, even if it was named after start-up."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(shared_folder(spark).path)
+
+
 def new_folder(spark: SparkSession, prefix: str) -> Location:
     """An unused name in the shared folder."""
     return shared_folder(spark) / f"{prefix}-{uuid.uuid4().hex}"

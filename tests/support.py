@@ -55,7 +55,9 @@ def land(data_dir, **tables):
     for name, rows in tables.items():
         folder = Path(data_dir, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{uuid.uuid4().hex}.parquet")
+        # Spark skips names that start with an underscore, so a stream never sees half a file.
+        pq.write_table(arrow_table(name, rows), folder / "_landing")
+        (folder / "_landing").rename(folder / f"{uuid.uuid4().hex}.parquet")
 
 
 def rows_of(data_dir, name):

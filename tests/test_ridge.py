@@ -37,8 +37,9 @@ def predictions(rows, terms):
 def errors(rows, horizon, terms):
     actual = rows[target_name(horizon)].to_numpy()
     miss = predictions(rows, terms) - actual
-    r2 = 1 - np.mean(miss**2) / actual.var() if np.ptp(actual) else 0
-    return np.sqrt(np.mean(miss**2)), np.abs(miss).mean(), r2
+    rmse = np.sqrt(np.mean(miss**2))
+    r2 = 1 - rmse**2 / actual.var() if np.ptp(actual) else float(rmse < 1e-9)
+    return rmse, np.abs(miss).mean(), r2
 
 
 def outcome(train, test, horizon):

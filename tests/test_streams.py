@@ -7,8 +7,10 @@ from pyspark.errors import StreamingQueryException
 
 from smogcast.plans import streams
 from smogcast.session import BATCH_BYTES
+from smogcast.sources.inputs import stream_table
 from smogcast.sources.storage import Location
 from smogcast.streaming import batches, pairing
+from smogcast.streaming.monitors import FrozenFeedMonitor
 from tests.support import (
     NAN,
     assert_same,
@@ -78,6 +80,21 @@ def test_quality_monitor(run_unevenly):
     run_unevenly(streams.stream_quality_monitor, "live_rows")
 
 
+def test_a_stream_with_an_interval_keeps_taking_new_files(spark, data, workspace):
+    folder = Location(spark, workspace)
+    monitor = FrozenFeedMonitor(folder / "statuses", length=2)
+    land(data, live_rows=[])
+    stream = stream_table(spark, data, "live_rows")
+    query = batches.start(stream, monitor, folder / "checkpoint", every="200 milliseconds")
+    try:
+        for hours, is_frozen in enumerate([False, True]):
+            land(data, live_rows=[logged(hours, observation("a", hours))])
+            query.processAllAvailable()
+            assert tuples(monitor.report(), "is_frozen") == [(is_frozen,)]
+    finally:
+        query.stop()
+
+
 def test_a_correction_outranks_an_original_that_arrives_after_it(spark, data, workspace):
     originals = [logged(i, observation("a", i, aqi=NAN if i % 2 else None)) for i in range(24)]
     originals[5] |= {"aqi": 50.0, "co": None}

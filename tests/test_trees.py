@@ -1,10 +1,11 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from smogcast.models import mllib
+from smogcast.models import boosting, mllib
 from smogcast.models.boosting import fit_boosting
 from smogcast.models.forest import fit_forest
 from smogcast.models.growth import BINS, BoostingSettings, ForestSettings, Grower
@@ -108,6 +109,21 @@ def test_a_forest_counts_all_rows_in_every_tree_and_ignores_their_order(spark, c
         np.testing.assert_allclose(model.predict(new_x), twin.predict(new_x))
 
 
+def test_blocks_that_are_lost_are_rebuilt_to_the_same_models(spark, monkeypatch):
+    x, y = planted(400)
+    train = as_frame(spark, x, y)
+
+    def predictions():
+        models = fit_forest(train, ForestSettings(8)) + fit_boosting(train, BoostingSettings(24))
+        return [model.predict(x) for model in models]
+
+    expected = predictions()
+    # With nothing kept in memory, each pass starts from the lineage or the last checkpoint.
+    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
+    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
+    np.testing.assert_allclose(predictions(), expected)
+
+
 def test_fewer_rows_than_blocks(spark):
     x, y = planted(2)
     train = as_frame(spark, x, y)
