@@ -65,9 +65,14 @@ class Run:
         return merge_logs(self.logs())
 
     def period_for(self, name: str) -> str:
-        """The period by which to partition a table that is made from an input table."""
-        is_large = self.table(name).count() > DAILY_PARTITIONS_ABOVE.get(self.spark)
-        return "day" if is_large else "month"
+        """The period by which to partition a table that is made from an input table.
+
+        Shorter periods make upserts cheaper, but would scatter a small table over tiny files.
+        """
+        n_rows, daily_above = self.table(name).count(), DAILY_PARTITIONS_ABOVE.get(self.spark)
+        if n_rows > daily_above:
+            return "day"
+        return "month" if n_rows > daily_above / 30 else "year"
 
     def feature_table(self) -> FeatureTable:
         """The workspace's feature table, ready for writing. It starts as `stored_features`."""

@@ -27,7 +27,7 @@ SLICE_ROWS = Setting("spark.smogcast.sliceRows", 50_000)
 BLOCK_ROWS = Setting("spark.smogcast.blockRows", 100_000)
 # Tables of stations or of keys are broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = Setting("spark.smogcast.broadcastRows", 1_000_000)
-# New tables are partitioned by day rather than by month when their input has more rows than this.
+# New tables are partitioned by day above this many rows, by month above a thirtieth, else by year.
 DAILY_PARTITIONS_ABOVE = Setting("spark.smogcast.dailyPartitionsAbove", 500_000_000)
 # How much landed data a stream takes into one micro-batch.
 BATCH_BYTES = Setting("spark.smogcast.batchBytes", 64 * 2**30)

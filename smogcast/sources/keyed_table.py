@@ -129,8 +129,8 @@ def _present(rows: DataFrame) -> DataFrame:
 
 
 def by_period(time_column: str, period: str = "month") -> str:
-    """Partition by the `month` or `day` of a date or wall time."""
-    length = {"month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}[period]
+    """Partition by the `year`, `month` or `day` of a date or wall time."""
+    length = {"year": len("YYYY"), "month": len("YYYY-MM"), "day": len("YYYY-MM-DD")}[period]
     return f"left(string(date({time_column})), {length})"
 
 
