@@ -146,6 +146,10 @@ class Trees:
             roots = self.roots[first : first + at_once]
             yield from np.hstack([self._walk(roots, chunk) for chunk in chunks])
 
+    def total(self, x: np.ndarray) -> np.ndarray:
+        """For each row of `x`, the sum of the trees' values."""
+        return sum(gather(self.value, leaf) for leaf in self.leaves(x))
+
 
 @dataclass(frozen=True, eq=False)
 class Model:
@@ -167,8 +171,7 @@ class Model:
     def predict(self, x: np.ndarray) -> np.ndarray:
         if self.kind == RIDGE:
             return self.intercept + x @ self.weights
-        total = sum(gather(self.trees.value, leaf) for leaf in self.trees.leaves(x))
-        return self.intercept + total / self.tree_divisor
+        return self.intercept + self.trees.total(x) / self.tree_divisor
 
     def to_record(self) -> dict:
         """The model as a row of `MODEL_SCHEMA`."""
