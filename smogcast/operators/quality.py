@@ -11,6 +11,7 @@ from smogcast.functions.times import clock_hour, hour_start
 from smogcast.operators.features import is_clean, train_count, training_frame
 from smogcast.operators.merge import keep_last, readable, stack
 from smogcast.operators.series import IN_SLICE, carried_forward, sliced
+from smogcast.operators.skew import salted_join
 from smogcast.schema import FEATURES, KEY, MEASURES, READINGS_PER_DAY, VALUES
 
 PERCENTILES = (1, 5, 25, 50, 75, 95, 99)
@@ -91,9 +92,11 @@ def audit_duplicates(logs: DataFrame) -> DataFrame:
 
 def compare_sources(history: DataFrame, live: DataFrame) -> DataFrame:
     """Per station and measure, how live readings differ from the backfilled value of their hour."""
-    backfilled = keep_last(readable(history), "seq", MEASURES)
-    polled = keep_last(readable(live), "seq", MEASURES).withColumn("ts", hour_start(F.col("ts")))
-    pairs = polled.join(backfilled.select(*KEY, F.struct(MEASURES).alias("history")), KEY)
+    hour = hour_start(F.col("ts")).alias("hour_start")
+    backfilled = keep_last(history.where(F.col("ts") == hour), "seq", MEASURES)
+    by_hour = backfilled.select("station_id", hour, F.struct(MEASURES).alias("history"))
+    polled = keep_last(readable(live), "seq", MEASURES).select("*", hour)
+    pairs = salted_join(polled, by_hour, ["station_id", "hour_start"], spread_by="ts")
     differences = pairs.selectExpr("station_id", *[f"{m} - history.{m} as {m}" for m in MEASURES])
     return _per_station_and_column(
         differences, "measure", MEASURES, n_pairs="count({0})", bias="avg({0})", mae="avg(abs({0}))"

@@ -19,24 +19,46 @@ def long_series(rows: DataFrame) -> tuple[dict[str, int], int]:
     return {station_id: n for station_id, n in longest if n > slice_rows}, slice_rows
 
 
-def join_stations(rows: DataFrame, stations: DataFrame, spread_by: str, how: str) -> DataFrame:
-    """Join `rows` to a table with one row per station, which should be cheap to read.
+def _is_small(table: DataFrame) -> bool:
+    return table.count() <= BROADCAST_ROWS.get(table.sparkSession)
 
-    That table is broadcast if a count shows it to be small. Otherwise the rows of long series are
-    salted by their `spread_by` column, and only those stations' entries are repeated.
-    """
-    spark = rows.sparkSession
-    if stations.count() <= BROADCAST_ROWS.get(spark):
-        return rows.join(F.broadcast(stations), "station_id", how)
 
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join `rows` to a table with one row per value of `on`, which includes the station.
+
+    The rows of long series are salted by their `spread_by` column, and only those stations' entries
+    are repeated.
+    """
     lengths, slice_rows = long_series(rows)
     shares = [(station_id, n // slice_rows + 1) for station_id, n in lengths.items()]
-    salts = F.broadcast(small_table(spark, shares, "station_id string, n_salts bigint"))
+    salts = F.broadcast(small_table(rows.sparkSession, shares, "station_id string, n_salts bigint"))
 
     def salted(table: DataFrame, salt: str) -> DataFrame:
         counted = table.join(salts, "station_id", "left").fillna({"n_salts": 1})
         return counted.selectExpr("* except (n_salts)", f"{salt} as salt")
 
     left = salted(rows, f"pmod(xxhash64({spread_by}), n_salts)")
-    right = salted(stations, "explode(sequence(0, n_salts - 1))")
-    return left.join(right, ["station_id", "salt"], how).drop("salt")
+    right = salted(lookup, "explode(sequence(0, n_salts - 1))")
+    return left.join(right, [*on, "salt"], how).drop("salt")
+
+
+def join_stations(rows: DataFrame, stations: DataFrame, spread_by: str, how: str) -> DataFrame:
+    """Join `rows` to a table with one row per station, which should be cheap to count.
+
+    That table is broadcast if it is small; otherwise the join is salted.
+    """
+    if _is_small(stations):
+        return rows.join(F.broadcast(stations), "station_id", how)
+    return salted_join(rows, stations, ["station_id"], spread_by, how)
+
+
+def pick_payloads(payloads: DataFrame, chosen: DataFrame, key: list[str]) -> DataFrame:
+    """Join the distinct payloads to `chosen`, which should be cheap to count.
+
+    Copies of a payload are combined before any shuffle, however many there are.
+    """
+    if _is_small(chosen):
+        return payloads.join(F.broadcast(chosen), key).dropDuplicates([*key, "feed"])
+    return payloads.dropDuplicates([*key, "feed"]).join(chosen, key)

@@ -3,10 +3,13 @@
 import json
 from datetime import UTC, date, datetime, timedelta
 
+import pytest
+
 from smogcast.operators.backfill import plan_chunks
 from smogcast.plans import ingest
 from smogcast.plans.run import Run
 from smogcast.schema import AIR_FIELDS, WEATHER_FIELDS
+from smogcast.session import BROADCAST_ROWS
 from tests.support import frame, land, report, tuples
 
 DAY = date(2024, 8, 2)
@@ -142,7 +145,9 @@ def test_fields_are_counted_by_their_unescaped_names(spark, data):
     assert counted == [(field, 1, 1) for field in ("current", "hourly", "hourly.time", "x")]
 
 
-def test_polls_get_the_first_status_that_applies(spark, data, workspace):
+@pytest.mark.parametrize("broadcast_rows", [0, 10])
+def test_polls_get_the_first_status_that_applies(spark, data, workspace, configure, broadcast_rows):
+    configure(BROADCAST_ROWS, broadcast_rows)
     weather, air = (dict.fromkeys(fields.values(), 1) for fields in (WEATHER_FIELDS, AIR_FIELDS))
     polls = {
         "unknown_station": [weather],
