@@ -55,10 +55,11 @@ def small_table(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFra
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def task_count(spark: SparkSession) -> int:
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = 10_000) -> int:
     """A partition count for work that is heavy per row, which sizing by bytes would underrate."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    cores = spark.sparkContext.defaultParallelism
+    most = 16 * max(int(spark.conf.get("spark.sql.shuffle.partitions")), cores)
+    return min(max(n_rows // rows_per_task, cores), most)
 
 
 def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
