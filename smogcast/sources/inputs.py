@@ -17,7 +17,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table as a stream of the files that land in it."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    # By default Spark would skip a file that lands with a modification time over a week old.
+    reader = spark.readStream.schema(INPUT_TABLES[name]).option("maxFileAge", "36500d")
     # A plain path must be a folder; a pattern may match a single file as well.
     pattern = table_path(data_dir, "{" + name + "}")
     return reader.option("maxBytesPerTrigger", BATCH_BYTES.get(spark)).parquet(pattern)

@@ -5,6 +5,7 @@ import pytest
 
 from smogcast.plans.catalog import JOBS
 from smogcast.session import build_session
+from tests.support import copy_tables, land, odd_network
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +35,15 @@ def small_data(data_root):
     return f"{data_root}/sf0.001"
 
 
+@pytest.fixture(scope="session")
+def odd_data(spark, small_data, tmp_path_factory):
+    """The observations of `odd_network`, with the sample models."""
+    folder = str(tmp_path_factory.mktemp("odd"))
+    land(folder, stored_features=odd_network())
+    copy_tables(small_data, folder, "saved_models", "model_weights", "tree_nodes")
+    return folder
+
+
 @pytest.fixture
 def configure(spark):
     """Change library settings for the length of one test."""

@@ -1,7 +1,9 @@
 """Building small input tables and comparing results."""
 
 import json
+import math
 import os
+import random
 import uuid
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -36,6 +38,24 @@ def ramp(station_id, length):
     return [observation(station_id, i, aqi=float(i), pressure=1000 + i / 4) for i in range(length)]
 
 
+def odd_network():
+    """Stations whose AQI can be learned, beside tiny and constant ones, with every kind of dirt."""
+    draw, rows = random.Random(0), []
+    for station_id, length, level in [("a", 1_100, 60), ("b ", 520, 180), ("ü", 170, 110)]:
+        for hours in range(length):
+            values = {name: draw.uniform(0, 100) for name in MEASURES}
+            aqi = level + 30 * math.sin(hours * math.tau / 24) + draw.gauss(0, 4)
+            rows.append(observation(station_id, hours, **values | {"aqi": aqi, "so2": 0.1}))
+    dirt = [{"aqi": NAN}, {"aqi": 999.0}, {"pm10": None}, {"co": NAN}, {"hour": None}]
+    for position, values in zip(range(200, 1_000, 120), dirt):
+        rows[position] |= values
+    rows += [observation("constant", hours, so2=0.1) for hours in range(160)]
+    rows += [row | {"so2": 0.1} for n in (20, 144, 145) for row in ramp(f"{n} rows", n)]
+    rows += draw.sample(rows, 50)
+    draw.shuffle(rows)
+    return rows
+
+
 def logged(seq, row, **values):
     """An observation as a row of the backfill or live log."""
     return row | {"seq": seq, "ts_text": row["ts"].isoformat()} | values

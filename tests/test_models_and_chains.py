@@ -78,34 +78,34 @@ def test_the_registry_keeps_earlier_versions(spark, small_data, workspace):
     assert (model.model_id, model.version) == (newest.model_id, 5)
 
 
-def test_a_failed_registration_does_not_fail_training(spark, small_data, workspace):
+def test_a_failed_registration_does_not_fail_training(spark, odd_data, workspace):
     Path(workspace).mkdir()
     Path(workspace, "registry").write_text("a file in the place of the registry's folder")
     candidates = [fit_ridge, SMALL_FOREST, SHORT_BOOSTING]
-    board = training.train_and_register(spark, small_data, workspace, candidates).toPandas()
+    board = training.train_and_register(spark, odd_data, workspace, candidates).toPandas()
 
     assert len(board) == 9 and (board.mae <= board.rmse).all()
     assert (board.is_best == (board.rmse == board.groupby("horizon").rmse.transform("min"))).all()
-    saved = Run(spark, small_data, workspace).current_models()
+    saved = Run(spark, odd_data, workspace).current_models()
     assert [m.kind for m in saved] == board[board.is_best].sort_values("horizon").kind.tolist()
     assert report(workspace, "registration")["failure"]
     figures = report(workspace, "training")
-    assert figures["loaded"] == len(run_sql("observations", small_data))
+    assert figures["loaded"] == len(run_sql("observations", odd_data))
     assert figures["left"] == {"train": board.n_train[0], "test": board.n_test[0]}
 
 
 @pytest.mark.parametrize("candidate", [fit_ridge, SMALL_FOREST, SHORT_BOOSTING])
-def test_retrained_forecasts_are_explained_in_full(spark, small_data, workspace, candidate):
-    explained = chains.retrain_forecast_explain(spark, small_data, workspace, [candidate])
+def test_retrained_forecasts_are_explained_in_full(spark, odd_data, workspace, candidate):
+    explained = chains.retrain_forecast_explain(spark, odd_data, workspace, [candidate])
     by_forecast = ["station_id", "horizon", "prediction", "base_value"]
     totals = explained.toPandas().groupby(by_forecast).phi.sum().reset_index()
-    assert len(totals) == 3 * len(run_sql("latest_complete_row", small_data))
+    assert len(totals) == 3 * len(run_sql("latest_complete_row", odd_data))
     np.testing.assert_allclose(totals.base_value + totals.phi, totals.prediction, atol=1e-8)
 
     written = spark.read.parquet(f"{workspace}/forecasts").orderBy("station_id", "horizon")
     rounded = [round(prediction, 1) for prediction in totals.prediction.tolist()]
     assert [row.predicted_aqi for row in written.collect()] == rounded
-    assert training.model_metrics_log(spark, small_data, workspace).count() == 3
+    assert training.model_metrics_log(spark, odd_data, workspace).count() == 3
 
 
 def test_documents_are_found_by_station_and_replaced_on_a_rerun(spark, small_data, data, workspace):

@@ -13,9 +13,9 @@ from tests.support import run_sql, tuples
 
 
 @pytest.fixture(scope="module")
-def split(small_data):
-    frame = run_sql("training_frame", small_data).to_pandas()
-    return frame.merge(run_sql("chronological_split", small_data).to_pandas()).sort_values(KEY)
+def split(odd_data):
+    frame = run_sql("training_frame", odd_data).to_pandas()
+    return frame.merge(run_sql("chronological_split", odd_data).to_pandas()).sort_values(KEY)
 
 
 def sets(rows):
@@ -47,24 +47,24 @@ def outcome(train, test, horizon):
     return pytest.approx((len(train), len(test), *measured), rel=1e-6)
 
 
-def test_pooled_weights(spark, small_data, split):
-    fitted = {row[:2]: row.weight for row in training.ridge_regression(spark, small_data).collect()}
+def test_pooled_weights(spark, odd_data, split):
+    fitted = {row[:2]: row.weight for row in training.ridge_regression(spark, odd_data).collect()}
     for horizon in HORIZONS:
         terms = [fitted[horizon, term] for term in ["intercept", *FEATURES]]
         assert terms == pytest.approx(solve(sets(split)[0], horizon), abs=1e-6)
 
 
-def test_penalty_search(spark, small_data, split):
-    results = training.ridge_penalty_search(spark, small_data).collect()
+def test_penalty_search(spark, odd_data, split):
+    results = training.ridge_penalty_search(spark, odd_data).collect()
     assert len(results) == 12
     for horizon, penalty, *measured in results:
         terms = solve(sets(split)[0], horizon, penalty)
         assert measured == pytest.approx([errors(rows, horizon, terms)[0] for rows in sets(split)])
 
 
-def test_station_models(spark, small_data, split, configure, workspace):
+def test_station_models(spark, odd_data, split, configure, workspace):
     configure(SLICE_ROWS, 100)
-    results = training.station_ridge_models(spark, small_data, workspace).collect()
+    results = training.station_ridge_models(spark, odd_data, workspace).collect()
     assert {row[:2]: row[2:] for row in results} == {
         (station_id, horizon): outcome(*sets(rows), horizon)
         for station_id, rows in split.groupby("station_id")
@@ -74,11 +74,11 @@ def test_station_models(spark, small_data, split, configure, workspace):
     assert spark.read.parquet(f"{workspace}/station_ridge_weights").count() == len(results)
 
 
-def test_walk_forward_folds(spark, small_data, split):
+def test_walk_forward_folds(spark, odd_data, split):
     def cut(fold):
         return fold * split.groupby("station_id").ts.transform("size") // 5
 
-    results = training.walk_forward_validation(spark, small_data).collect()
+    results = training.walk_forward_validation(spark, odd_data).collect()
     assert {row[:2]: row[2:] for row in results} == {
         (horizon, fold): outcome(
             split[split.row_no < cut(fold) - 24 * horizon],
@@ -91,16 +91,16 @@ def test_walk_forward_folds(spark, small_data, split):
     }
 
 
-def test_reloaded_models_predict_the_held_out_rows(spark, small_data, split):
+def test_reloaded_models_predict_the_held_out_rows(spark, odd_data, split):
     train, test = sets(split)
-    scored = training.model_roundtrip(spark, small_data).orderBy("horizon", *KEY).collect()
+    scored = training.model_roundtrip(spark, odd_data).orderBy("horizon", *KEY).collect()
     expected = np.concatenate([predictions(test, solve(train, horizon)) for horizon in HORIZONS])
     assert [row.prediction for row in scored] == pytest.approx(expected, abs=1e-6)
 
 
-def test_forecast_with_fresh_ridge_models(spark, small_data, split):
-    latest = run_sql("latest_complete_row", small_data).to_pandas().sort_values(KEY)
-    forecasts = ridge_forecast(spark, small_data).orderBy("horizon", "station_id").collect()
+def test_forecast_with_fresh_ridge_models(spark, odd_data, split):
+    latest = run_sql("latest_complete_row", odd_data).to_pandas().sort_values(KEY)
+    forecasts = ridge_forecast(spark, odd_data).orderBy("horizon", "station_id").collect()
     expected = np.concatenate([predictions(latest, solve(sets(split)[0], h)) for h in HORIZONS])
     assert [row.prediction for row in forecasts] == pytest.approx(expected, abs=1e-6)
     assert all(row.predicted_aqi == round(row.prediction, 1) for row in forecasts)

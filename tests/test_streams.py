@@ -1,6 +1,8 @@
 """Streams end where the batch jobs do, however rows are batched, ordered, stopped or replayed."""
 
+import os
 import random
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -95,11 +97,14 @@ def test_a_stream_with_an_interval_keeps_taking_new_files(spark, data, workspace
         query.stop()
 
 
-def test_a_correction_outranks_an_original_that_arrives_after_it(spark, data, workspace):
+def test_a_correction_outranks_an_old_file_that_lands_after_it(spark, data, workspace):
     originals = [logged(i, observation("a", i, aqi=NAN if i % 2 else None)) for i in range(24)]
     originals[5] |= {"aqi": 50.0, "co": None}
     for rows in [logged(99, observation("a", 5, aqi=None))], originals:
         land(data, live_rows=rows)
+        if rows is originals:
+            for file in Path(data).rglob("*.parquet"):
+                os.utime(file, (1, 1))
         statuses = streams.stream_frozen_feed(spark, data, workspace)
         days = streams.stream_quality_monitor(spark, data, workspace)
     assert statuses.collect() == [("a", at(23), 24, 1, True)]

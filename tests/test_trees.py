@@ -170,10 +170,10 @@ def test_mllib_boosts_at_the_requested_learning_rate(spark):
 
 
 @pytest.mark.parametrize("job", [training.random_forest, training.boosted_trees])
-def test_full_ensembles_beat_the_mean_on_held_out_rows(spark, small_data, job):
-    frame = run_sql("training_frame", small_data).to_pandas()
-    split = frame.merge(run_sql("chronological_split", small_data).to_pandas()).sort_values(KEY)
-    scored = job(spark, small_data).toPandas().sort_values(KEY)
+def test_full_ensembles_beat_the_mean_on_held_out_rows(spark, odd_data, job):
+    frame = run_sql("training_frame", odd_data).to_pandas()
+    split = frame.merge(run_sql("chronological_split", odd_data).to_pandas()).sort_values(KEY)
+    scored = job(spark, odd_data).toPandas().sort_values(KEY)
     for horizon in HORIZONS:
         own, target = scored[scored.horizon == horizon], split[target_name(horizon)]
         assert own.actual.tolist() == target[split.split_name == "test"].tolist()
@@ -181,18 +181,18 @@ def test_full_ensembles_beat_the_mean_on_held_out_rows(spark, small_data, job):
         assert np.linalg.norm(own.actual - own.predicted_aqi) < 0.8 * np.linalg.norm(baseline)
 
 
-def test_every_station_keeps_its_own_winner(spark, small_data, workspace, configure):
-    lengths = run_sql("training_frame", small_data).to_pandas().station_id.value_counts()
+def test_every_station_keeps_its_own_winner(spark, odd_data, workspace, configure):
+    lengths = run_sql("training_frame", odd_data).to_pandas().station_id.value_counts()
     # The longest station exceeds a block, so it is fitted across tasks.
     configure(BLOCK_ROWS, lengths.iloc[0] - 1)
     contest = StationContest(forest=ForestSettings(trees=10), boosting=BoostingSettings(16, 3, 0.2))
-    outcomes = training.station_model_selection(spark, small_data, workspace, contest).collect()
+    outcomes = training.station_model_selection(spark, odd_data, workspace, contest).collect()
 
-    ridge = training.station_ridge_models(spark, small_data).collect()
+    ridge = training.station_ridge_models(spark, odd_data).collect()
     assert {r[:4]: r.ridge_rmse for r in outcomes} == pytest.approx({r[:4]: r.rmse for r in ridge})
     assert all(row.best_kind == KINDS[np.argmin(row[4:7])] for row in outcomes)
 
-    frame = run_sql("training_frame", small_data).to_pandas().sort_values(KEY)
+    frame = run_sql("training_frame", odd_data).to_pandas().sort_values(KEY)
     saved = spark.read.parquet(f"{workspace}/station_models").toArrow()
     for row, record in zip(saved.drop("model").to_pylist(), saved["model"]):
         test = pa.table(frame[frame.station_id == row["station_id"]].tail(row["n_test"]))
