@@ -7,13 +7,14 @@ repetition and on order. Documents that meet are verified by banded alignment.
 
 No bucket is expanded into all its pairs. Its members are first compared with a pivot, which joins
 up large groups of copies in linear work. Only members that are then still in different classes are
-screened against each other, in tiles of bounded size, so the classes are exactly those that
-verifying every pair of every bucket would give.
+screened against each other, by bitmaps in tiles of bounded size. Each class has its most promising
+pair verified first, and the other pairs only if they still join two classes. So the classes are
+exactly those that verifying every pair of every bucket would give.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +25,11 @@ from smogcast.llm.alignment import aligns
 from smogcast.llm.components import component_roots
 from smogcast.llm.hashing import ODD, bounds_of, expand, mix, occurrences
 from smogcast.llm.kernels import even_cuts, flat_bytes, map_chunks, map_groups, matrix_rows
-from smogcast.llm.tables import keep, scratch, unused_name
+from smogcast.llm.tables import Save, keep, scratch, unused_name
 from smogcast.llm.tokens import Texts, Windows
 
 _PLACE_BITS = np.uint64(2**32 - 1)
+_PAIR = "slack bigint, doc_id bigint, other_id bigint, node bigint, other_node bigint"
 _SKETCH = "doc_id bigint, digest binary, size bigint, bands array<bigint>, parity binary"
 
 
@@ -113,35 +115,30 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: OrderMinHash) -> Dat
     return map_chunks(both, partial(_verify, settings=settings), "node bigint, other_node bigint")
 
 
-def _copy_links(sketches: DataFrame) -> DataFrame:
-    """A link from each document to the first that has the very same words."""
-    groups = sketches.groupBy("digest").agg(F.min("doc_id").alias("first"), F.expr("count(*) as n"))
-    copies = sketches.join(groups.where("n > 1"), "digest").where("doc_id != first")
-    return copies.select("doc_id", "digest", "first")
+def _with_first(rows: DataFrame, key: str, save: Save) -> DataFrame:
+    """The rows whose `key` several documents have, with the least of those as `first`.
 
-
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """The members of the buckets that have several, with the least of them as `pivot`."""
-    entries = sketches.select("doc_id", F.explode("bands").alias("bucket"))
-    ends = entries.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("z"))
-    return entries.join(ends.where("pivot < z").drop("z"), "bucket")
+    The groups are written first because Spark can split a hot key only in a join of plain tables.
+    """
+    groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    return rows.join(save(groups.where("first < last").drop("last")), key)
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
-    """Each document with its earliest pivot, and with the pivot that it meets most often."""
-    pivots = F.array_distinct(F.array(F.min("pivot"), F.mode("pivot", deterministic=True)))
-    chosen = members.where("doc_id != pivot").groupBy("doc_id").agg(pivots.alias("pivots"))
+    """Each document with the first of its buckets' firsts, and with the one that it meets most."""
+    pivots = F.array_distinct(F.array(F.min("first"), F.mode("first", deterministic=True)))
+    chosen = members.where("doc_id != first").groupBy("doc_id").agg(pivots.alias("pivots"))
     pairs = chosen.select("doc_id", F.explode("pivots").alias("other_id"))
     return pairs.selectExpr("*", "doc_id as node", "other_id as other_node")
 
 
-def _relabelled(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """`rows` with each `node` replaced by the root of its component."""
-    joined = rows.join(roots, "node", "left")
-    return joined.withColumn("node", F.coalesce("root", "node")).drop("root")
+def _relabelled(rows: DataFrame, roots: DataFrame, column: str = "node") -> DataFrame:
+    """`rows` with each node in `column` replaced by the root of its component."""
+    joined = rows.join(roots.toDF(column, "root"), column, "left")
+    return joined.withColumn(column, F.coalesce("root", column)).drop("root")
 
 
-def _tiles(members: DataFrame, sketches: DataFrame, tile_rows: int) -> DataFrame:
+def _tiles(members: DataFrame, sketches: DataFrame, tile_rows: int, save: Save) -> DataFrame:
     """Lay the buckets that span several classes out in tiles, each a pair of blocks of members.
 
     A bucket's largest class has blocks of its own, which are not paired with one another.
@@ -156,7 +153,7 @@ def _tiles(members: DataFrame, sketches: DataFrame, tile_rows: int) -> DataFrame
         f"ceil((total - largest.n) / {tile_rows}) as outer_blocks",
         f"ceil(largest.n / {tile_rows}) as main_blocks",
     )
-    placed = members.join(mixed, "bucket").selectExpr(
+    placed = members.join(save(mixed), "bucket").selectExpr(
         "doc_id",
         "node",
         "bucket",
@@ -218,15 +215,21 @@ def _screen(chunk: pa.RecordBatch, settings: OrderMinHash) -> dict:
         allowed = total - 2 * settings.matches_needed(total)
         possible = (node[left] != node[right]) & (abs(size[left] - size[right]) <= allowed)
         left, right = left[possible], right[possible]
-        close = _parity_distances(chunk["parity"], left, right) <= allowed[possible]
-        left, right = left[close], right[close]
+        slack = allowed[possible] - _parity_distances(chunk["parity"], left, right)
+        left, right, _ = close = np.stack([left, right, slack])[:, slack >= 0]
         first = bands[left, np.argmax(bands[left] == bands[right], axis=1)] == bucket[left]
-        found.append((left[first], right[first]))
-    left, right = np.concatenate(found, axis=1)
-    ends = {"doc_id": doc_id[left], "other_id": doc_id[right]}
+        found.append(close[:, first])
+    left, right, slack = np.concatenate(found, axis=1)
+    ends = {"doc_id": doc_id[left], "other_id": doc_id[right], "slack": slack}
     return ends | {"node": node[left], "other_node": node[right]}
 
 
+def _most_promising(pairs: DataFrame) -> DataFrame:
+    """For each class, its closest pair with an earlier class."""
+    best = F.max(F.struct(*pairs.columns)).alias("pair")
+    return pairs.groupBy(F.greatest("node", "other_node")).agg(best).select("pair.*")
+
+
 def near_duplicate_classes(docs: DataFrame, settings: OrderMinHash = OrderMinHash()) -> DataFrame:
     """One row per row of `docs`: `doc_id`, `class_id` and `kept`.
 
@@ -240,22 +243,27 @@ def near_duplicate_classes(docs: DataFrame, settings: OrderMinHash = OrderMinHas
     with scratch(docs.sparkSession) as save:
         sketches = save(map_chunks(texts, partial(_sketch, settings=settings), _SKETCH))
         named = sketches.where("doc_id is not null")
-        copies = save(_copy_links(named))
-        members = save(_bucket_members(named.join(copies, ["doc_id", "digest"], "left_anti")))
+        copies = _with_first(named.select("doc_id", "digest"), "digest", save)
+        copies = save(copies.where("doc_id != first"))
+        originals = named.join(copies, ["doc_id", "digest"], "left_anti")
+        entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
+        members = save(_with_first(entries, "bucket", save))
         texts = save(texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct())
 
         links = _verified(_pivot_pairs(members), texts, settings).union(copies.drop("digest"))
-        roots = component_roots(links, save)
+        merges = [component_roots(links, save)]
 
-        classed = _relabelled(members.selectExpr("bucket", "doc_id", "doc_id as node"), roots)
+        classed = _relabelled(members.selectExpr("bucket", "doc_id", "doc_id as node"), merges[0])
         involved = named.join(texts.select("doc_id"), "doc_id", "left_semi").distinct()
-        tiles = _tiles(save(classed.distinct()), involved, settings.tile_rows)
-        ddl = "doc_id bigint, other_id bigint, node bigint, other_node bigint"
-        pairs = map_groups(tiles, "tile", ["side"], partial(_screen, settings=settings), ddl)
-        merged = component_roots(_verified(pairs, texts, settings), save)
+        tiles = _tiles(save(classed.distinct()), involved, settings.tile_rows, save)
+        pairs = save(map_groups(tiles, "tile", ["side"], partial(_screen, settings=settings), _PAIR))
+        merges.append(component_roots(_verified(_most_promising(pairs), texts, settings), save))
+
+        pairs = _relabelled(_relabelled(pairs, merges[1]), merges[1], "other_node")
+        links = _verified(pairs.where("node != other_node"), texts, settings)
+        merges.append(component_roots(links, save))
 
-        nodes = sketches.selectExpr("doc_id", "doc_id as node")
-        classes = _relabelled(_relabelled(nodes, roots), merged)
+        classes = reduce(_relabelled, merges, sketches.selectExpr("doc_id", "doc_id as node"))
         return keep(classes.selectExpr("doc_id", "node as class_id", "doc_id <=> node as kept"))
 
 
