@@ -18,7 +18,7 @@ def component_roots(links: DataFrame, save: Save) -> DataFrame:
     links = save(links.selectExpr("greatest(a, b) as node", "least(a, b) as root"))
     unsettled = links.count()
     while unsettled:
-        parents = links.groupBy("node").agg(F.min("root").alias("parent"))
+        parents = save(links.groupBy("node").agg(F.min("root").alias("parent")))
         around = links.join(parents, "node").join(parents.toDF("root", "above"), "root", "left")
         ends = [F.col("parent"), F.coalesce("above", "root")]
         relinked = around.select(

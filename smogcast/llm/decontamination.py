@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogcast.llm.bloom import BloomFilter
 from smogcast.llm.hashing import HashTable, bounds_of, expand, mix
 from smogcast.llm.kernels import list_array, map_chunks
 from smogcast.llm.tables import keep, scratch, with_lookup
@@ -48,8 +49,6 @@ OPENING_WORDS = """
     find calculate compute determine solve explain suppose given let assume consider
 """.split()
 
-_MAX_FILTER_BITS = 2**28
-
 
 @dataclass(frozen=True)
 class TemplateMatch:
@@ -81,27 +80,6 @@ class _Template(NamedTuple):
         return list_array(bounds_of(widths), column[starts[window] + place])
 
 
-class _BloomFilter(NamedTuple):
-    """Sets two bits of one word for each hash."""
-
-    words: np.ndarray
-
-    @classmethod
-    def of(cls, hashes: DataFrame, n_hashes: int) -> "_BloomFilter":
-        n_words = min(2 ** (4 * n_hashes).bit_length(), _MAX_FILTER_BITS // 64)
-        bits = "shiftleft(1L, int(hash & 63)) | shiftleft(1L, int(shiftright(hash, 6) & 63))"
-        slots = hashes.groupBy(F.expr(f"shiftright(hash, 12) & {n_words - 1}").alias("slot"))
-        used = slots.agg(F.bit_or(F.expr(bits)).alias("bits")).toArrow()
-        words = np.zeros(n_words, np.int64)
-        words[used["slot"].to_numpy()] = used["bits"].to_numpy()
-        return cls(words)
-
-    def passing(self, hashes: np.ndarray) -> np.ndarray:
-        """The indexes of the hashes that may be in the filter."""
-        words = self.words[hashes >> 12 & len(self.words) - 1]
-        return np.flatnonzero(words >> (hashes & 63) & words >> (hashes >> 6 & 63) & 1)
-
-
 def _word_kinds() -> HashTable:
     kinds = dict.fromkeys(OPENING_WORDS, LITERAL) | dict.fromkeys(NUMBER_WORDS, NUMBER)
     kinds |= {unit + ending: UNIT for unit in UNIT_WORDS for ending in ("", "s")}
@@ -164,7 +142,7 @@ def _benchmark_windows(items: DataFrame, word_kinds: HashTable, match: TemplateM
 
 
 def _probe(
-    chunk: pa.RecordBatch, word_kinds: HashTable, bloom: _BloomFilter, widths: list[int]
+    chunk: pa.RecordBatch, word_kinds: HashTable, bloom: BloomFilter, widths: list[int]
 ) -> dict:
     """The windows of documents that pass the filter."""
     template = _canonicalise(chunk["text"], word_kinds)
@@ -172,7 +150,7 @@ def _probe(
     for width in widths:
         found = windows(symbols, template.bounds, width)
         hashes = found.hashes.view(np.int64)
-        at = bloom.passing(hashes)
+        at = np.flatnonzero(bloom.test(hashes))
         passed.append([hashes[at], found.row[at], found.place[at], np.full(len(at), width)])
     hashes, row, place, width = np.concatenate(passed, axis=1)
     values = template.slices(template.values.view(np.int64), template.bounds[row] + place, width)
@@ -220,11 +198,11 @@ def leaked_items(
     spark, word_kinds = docs.sparkSession, _word_kinds()
     with scratch(spark) as save:
         index = save(_benchmark_windows(benchmark, word_kinds, match))
-        n_windows, widths = index.agg(F.count("*"), F.collect_set(F.size("kinds"))).first()
-        bloom = spark.sparkContext.broadcast(_BloomFilter.of(index, n_windows).words)
+        (widths,) = index.agg(F.collect_set(F.size("kinds"))).first()
+        bloom = BloomFilter(index, F.col("hash"))
         probes = map_chunks(
             docs.select(F.xxhash64("text").alias("digest"), F.col("text").cast("string")),
-            lambda chunk: _probe(chunk, word_kinds, _BloomFilter(bloom.value), widths),
+            partial(_probe, word_kinds=word_kinds, bloom=bloom, widths=widths),
             "hash bigint, digest bigint, text_at int, found array<bigint>",
         )
         by_item = _alignments(probes.join(index, "hash")).groupBy("digest", "item", "n_tokens")

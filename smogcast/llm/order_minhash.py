@@ -18,10 +18,11 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smogcast.llm.alignment import aligns
+from smogcast.llm.bloom import BloomFilter
 from smogcast.llm.components import component_roots
 from smogcast.llm.hashing import ODD, bounds_of, expand, mix, occurrences
 from smogcast.llm.kernels import even_cuts, flat_bytes, map_chunks, map_groups, matrix_rows
@@ -115,13 +116,26 @@ def _verified(pairs: DataFrame, texts: DataFrame, settings: OrderMinHash) -> Dat
     return map_chunks(both, partial(_verify, settings=settings), "node bigint, other_node bigint")
 
 
-def _with_first(rows: DataFrame, key: str, save: Save) -> DataFrame:
-    """The rows whose `key` several documents have, with the least of those as `first`.
+def _id_hash() -> Column:
+    return F.xxhash64(F.col("doc_id").cast("bigint"))
 
-    The groups are written first because Spark can split a hot key only in a join of plain tables.
+
+def _shared(rows: DataFrame, key: str) -> DataFrame:
+    """The values of `key` that several documents have, with the least of those as `first`.
+
+    Write the result before joining it: Spark can split a hot key only in a join of plain tables.
     """
     groups = rows.groupBy(key).agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    return rows.join(save(groups.where("first < last").drop("last")), key)
+    return groups.where("first < last").drop("last")
+
+
+def _bucket_members(sketches: DataFrame, copies: DataFrame, save: Save) -> DataFrame:
+    """The members of the buckets that have several, with each bucket's `first`. No copy is one."""
+    text, bucket = ["doc_id", "digest"], F.explode("bands").alias("bucket")
+    buckets = save(_shared(sketches.join(copies, text, "left_anti").select("doc_id", bucket), "bucket"))
+    is_shared = BloomFilter(buckets, F.col("bucket")).passes(F.col("bucket"))
+    entries = sketches.select(*text, bucket).where(is_shared).join(copies, text, "left_anti")
+    return entries.drop("digest").join(buckets, "bucket")
 
 
 def _pivot_pairs(members: DataFrame) -> DataFrame:
@@ -243,18 +257,17 @@ def near_duplicate_classes(docs: DataFrame, settings: OrderMinHash = OrderMinHas
     with scratch(docs.sparkSession) as save:
         sketches = save(map_chunks(texts, partial(_sketch, settings=settings), _SKETCH))
         named = sketches.where("doc_id is not null")
-        copies = _with_first(named.select("doc_id", "digest"), "digest", save)
+        copies = named.select("doc_id", "digest").join(save(_shared(named, "digest")), "digest")
         copies = save(copies.where("doc_id != first"))
-        originals = named.join(copies, ["doc_id", "digest"], "left_anti")
-        entries = originals.select("doc_id", F.explode("bands").alias("bucket"))
-        members = save(_with_first(entries, "bucket", save))
-        texts = save(texts.join(members.select("doc_id"), "doc_id", "left_semi").distinct())
+        members = save(_bucket_members(named, copies, save))
+        is_member = BloomFilter(members, _id_hash()).passes(_id_hash())
+        texts = save(texts.where(is_member).join(members, "doc_id", "left_semi").distinct())
 
         links = _verified(_pivot_pairs(members), texts, settings).union(copies.drop("digest"))
         merges = [component_roots(links, save)]
 
         classed = _relabelled(members.selectExpr("bucket", "doc_id", "doc_id as node"), merges[0])
-        involved = named.join(texts.select("doc_id"), "doc_id", "left_semi").distinct()
+        involved = named.where(is_member).join(texts, "doc_id", "left_semi").distinct()
         tiles = _tiles(save(classed.distinct()), involved, settings.tile_rows, save)
         pairs = save(map_groups(tiles, "tile", ["side"], partial(_screen, settings=settings), _PAIR))
         merges.append(component_roots(_verified(_most_promising(pairs), texts, settings), save))
@@ -275,7 +288,9 @@ def drop_near_duplicates(docs: DataFrame, settings: OrderMinHash = OrderMinHash(
     classes = near_duplicate_classes(docs, settings).where("doc_id is not null")
     ids = classes.groupBy("doc_id", "kept").agg(F.expr("count(*) as n"))
     ids = keep(ids.where("not kept or n > 1"))
-    single = docs.join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    is_listed = BloomFilter(ids, _id_hash()).passes(_id_hash())
+    cleared = docs.where(is_listed).join(ids, docs["doc_id"] == ids["doc_id"], "left_anti")
+    single = docs.where(~is_listed).union(cleared)
     if ids.where("kept").isEmpty():
         return single
     repeated = docs.join(ids.where("kept"), docs["doc_id"] == ids["doc_id"], "left_semi")
