@@ -4,10 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
 from smogcast.plans.catalog import JOBS
+from smogcast.plans.publish import CSV_LINES, MERGED_CSV
 from smogcast.session import build_session
 
+# A job has those of these options for which its function has a parameter.
+OPTIONS = {
+    "strict": {"action": "store_true", "help": "fail instead of reporting"},
+    "every": {"help": "keep running at an interval such as '1 hour'"},
+    "stations": {"nargs": "+", "metavar": "ID", "help": "read only these stations"},
+    "start_date": {"type": date.fromisoformat, "help": "the first day, as YYYY-MM-DD"},
+    "end_date": {"type": date.fromisoformat, "help": "the last day, as YYYY-MM-DD"},
+    "hours_needed": {"type": int, "help": "forecast from so many recent rows and ten more"},
+    "extended_hours": {"type": int, "help": "also answer from so many recent rows and ten more"},
+    "source": {"choices": [CSV_LINES, MERGED_CSV], "help": "what to upload"},
+    "skip_logs": {"action": "store_true", "help": "compact without appending the logs first"},
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="smogcast", description=__doc__)
@@ -20,11 +35,9 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--workspace", help="the folder for outputs, shared between jobs")
         command.add_argument("--master", help="the Spark master, if not set by spark-submit")
         command.add_argument("--output", help="write the result to this new folder as Parquet")
-        options = inspect.signature(job).parameters
-        if "strict" in options:
-            command.add_argument("--strict", action="store_true", help="fail instead of reporting")
-        if "every" in options:
-            command.add_argument("--every", help="keep running at an interval such as '1 hour'")
+        for option in filter(OPTIONS.get, inspect.signature(job).parameters):
+            flag = f"--{option.replace('_', '-')}"
+            command.add_argument(flag, default=argparse.SUPPRESS, **OPTIONS[option])
     return parser
 
 

@@ -17,11 +17,17 @@ def json_object(body: Column, fields: str) -> Column:
     """The declared `fields` of a body that is one whole JSON object, or null for any other body.
 
     `from_json` alone accepts lists and ignores text after the first value. So the body is read as
-    the first item of a list, and counts only if the parser goes on to a closing item.
+    the first item of a list, and counts only if the parser goes on to a closing item. That holds
+    the body's digest, which the body can't hold itself.
     """
-    listed = F.concat(F.lit("["), body, F.lit(',{"_closed":true}]'))
-    items = F.from_json(listed, f"array<struct<{fields}, _closed: boolean>>", _STRICT_JSON)
-    return let(items, lambda it: F.when((F.size(it) == 2) & F.get(it, 1)["_closed"], F.get(it, 0)))
+    listed = F.concat(F.lit("["), body, F.lit(',{"_seal":"'), F.md5(body), F.lit('"}]'))
+
+    def if_sealed(items: Column) -> Column:
+        is_sealed = (F.size(items) == 2) & (F.get(items, 1)["_seal"] == F.md5(body))
+        return F.when(is_sealed, F.get(items, 0))
+
+    schema = f"array<struct<{fields}, _seal: string>>"
+    return let(F.from_json(listed, schema, _STRICT_JSON), if_sealed)
 
 
 def list_length(items: Column) -> Column:

@@ -12,8 +12,11 @@ def nan_as_null(value: Column) -> Column:
 
 
 def without_nan(rows: DataFrame) -> DataFrame:
-    """Turn NaN into null in every measure, so that a missing value has one form."""
-    return rows.withColumns({name: F.expr(f"nanvl({name}, null)") for name in MEASURES})
+    """Turn NaN into null in every measure, so that a missing value has one form.
+
+    Unlike `nanvl`, a product lets Spark push a later test for null down to the files.
+    """
+    return rows.withColumns({x: F.expr(f"{x} * if(isnan({x}), null, 1d)") for x in MEASURES})
 
 
 def round_to_tenth(value: Column) -> Column:

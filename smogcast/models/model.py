@@ -113,15 +113,6 @@ class Trees:
     def __iter__(self) -> Iterator["Trees"]:
         return (self[number : number + 1] for number in range(len(self)))
 
-    def with_leaves(self, leaf_values: np.ndarray, leaf_covers: np.ndarray) -> "Trees":
-        """The same splits with other leaves, given in node order; inner covers are added up."""
-        value, cover = np.zeros((2, len(self.feature)))
-        value[self.feature < 0], cover[self.feature < 0] = leaf_values, leaf_covers
-        for level in reversed(self.levels()):
-            inner = level[self.feature[level] >= 0]
-            cover[inner] = cover[self.left[inner]] + cover[self.right[inner]]
-        return replace(self, value=value, cover=cover)
-
     @cached_property
     def _steps(self) -> tuple[np.ndarray, np.ndarray, int]:
         """Tables in which a leaf leads back to itself, so that all rows take equally many steps."""

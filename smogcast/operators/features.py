@@ -31,7 +31,8 @@ PRESSURE_LAG = 24
 # A forecast needs as many rows as the longest mean, and may start from up to ten rows before the
 # newest when the newest lack values.
 HISTORY_NEEDED = max(MEAN_WINDOWS)
-RECENT_ROWS = HISTORY_NEEDED + 10
+SPARE_ROWS = 10
+RECENT_ROWS = HISTORY_NEEDED + SPARE_ROWS
 
 # The share of each series that is fitted on, and the sample on which models are explained.
 TRAIN_PERCENT = 80
@@ -153,9 +154,13 @@ def serving_frame(observations: DataFrame, length: int = RECENT_ROWS) -> DataFra
     return complete.selectExpr(*KEY, *FEATURES, f"lead(ts) over ({IN_SLICE}) is null as is_latest")
 
 
-def latest_features(observations: DataFrame) -> DataFrame:
-    """The row that each station's forecast starts from, for the stations that have one."""
-    return serving_frame(observations).where("is_latest").drop("is_latest")
+def latest_features(observations: DataFrame, hours_needed: int = HISTORY_NEEDED) -> DataFrame:
+    """The row that each station's forecast starts from, for the stations that have one.
+
+    More `hours_needed` let a forecast start further back when the newest rows lack values.
+    """
+    recent = serving_frame(observations, hours_needed + SPARE_ROWS)
+    return recent.where("is_latest").drop("is_latest")
 
 
 def seeded_sample(frame: DataFrame, size: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED) -> DataFrame:

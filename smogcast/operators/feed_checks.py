@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from smogcast.functions.nested import json_object, let, list_length
 from smogcast.schema import AIR_FIELDS, FETCH_KEY, READINGS_PER_DAY
-from smogcast.sources.payloads import AIR_HOURLY, hourly_replies, scan_hourly
+from smogcast.sources.payloads import AIR_HOURLY, hourly_replies, measures_at
 from smogcast.sources.storage import materialize
 
 PREVIEW_READINGS = 10
@@ -13,8 +13,11 @@ PREVIEW_READINGS = 10
 
 def preview_air_replies(payloads: DataFrame, readings: int = PREVIEW_READINGS) -> DataFrame:
     """The first `readings` entries of every hourly air reply, in the reply's own order."""
-    entries = scan_hourly(payloads, AIR_HOURLY).where(F.col("pos") < readings)
-    return entries.select(*FETCH_KEY, "pos", "time_text", "aqi", "pm25")
+    times = F.posexplode(F.slice("reply.hourly.time", 1, readings)).alias("pos", "time_text")
+    entries = hourly_replies(payloads, AIR_HOURLY).select(*FETCH_KEY, "reply", times)
+    shown = {name: AIR_FIELDS[name] for name in ("aqi", "pm25")}
+    measures = measures_at(F.col("reply.hourly"), F.col("pos"), shown)
+    return entries.select(*FETCH_KEY, "pos", "time_text", *measures)
 
 
 def check_air_replies(payloads: DataFrame, readings: int = READINGS_PER_DAY) -> DataFrame:

@@ -11,10 +11,9 @@ from datetime import datetime
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from smogcast.functions.times import clock_second
 from smogcast.operators.skew import long_series
 from smogcast.schema import KEY
 from smogcast.session import small_table
@@ -23,8 +22,8 @@ from smogcast.session import small_table
 MARKS_PER_SLICE = 1_024
 # A mark that is drawn more often than this shows that copies make up much of its slice.
 MAX_DRAWS_PER_MARK = 4
-# The most time bins, over all long series, in the broadcast table that leads a row to its slices.
-MAX_BINS = 500_000
+# The marks are sorted in ranges of about this many, each by one task.
+MARKS_PER_RANGE = 2**17
 
 # The window for lags, leads and row frames over the result of `sliced`.
 IN_SLICE = "partition by station_id, slice_no order by ts"
@@ -32,21 +31,21 @@ _EARLIER = "rows between unbounded preceding and 1 preceding"
 _EARLIER_SLICES = f"partition by station_id order by slice_no {_EARLIER}"
 
 
-class _Slice(NamedTuple):
-    """The inclusive range of times that a slice owns, and the wider one that it reads."""
+class _Cuts(NamedTuple):
+    """The cuts of a series, in order.
 
-    slice_station: str
-    slice_no: int
-    own_from: datetime
-    own_to: datetime
-    read_from: datetime
-    read_to: datetime
+    At a cut, the later slice owns the rows from `own_from` on and reads those from `lent_from` on,
+    and the earlier one reads those before `lent_until`.
+    """
+
+    station_id: str
+    own_from: list[datetime]
+    lent_from: list[datetime]
+    lent_until: list[datetime]
 
 
-_SLICE_DDL = (
-    "slice_station string, slice_no bigint, own_from timestamp_ntz, own_to timestamp_ntz, "
-    "read_from timestamp_ntz, read_to timestamp_ntz"
-)
+_CUT_TIMES = _Cuts._fields[1:]
+_CUTS_DDL = ", ".join(["station_id string", *(f"{x} array<timestamp_ntz>" for x in _CUT_TIMES)])
 
 
 def sliced(rows: DataFrame, before: int = 0, after: int = 0) -> DataFrame:
@@ -72,14 +71,14 @@ def _with_slices(rows: DataFrame, before: int, after: int) -> DataFrame:
     if any(mark.is_crowded for mark in marks):
         # Copies of one key can't be cut apart, so they are combined before they are shuffled.
         rows = rows.dropDuplicates(KEY)
-    slices = _slices([mark for mark in marks if mark.is_cut])
-    if not slices:
+    cuts = _cuts([mark for mark in marks if mark.is_cut])
+    if not cuts:
         return rows.selectExpr("*", "bigint(null) as slice_no", "true as is_own")
-    return _assign(rows, slices)
+    return _assign(rows, cuts)
 
 
 def _choose_marks(rows: DataFrame, before: int, after: int) -> list[Row]:
-    """The first mark of every long series and the marks at which to cut it.
+    """The marks at which to cut the long series, and the first one of each in every range.
 
     Every mark is a row of its series, so going back `before` marks passes at least that many rows.
     Chance therefore decides only how even the slices are, never what is computed.
@@ -92,54 +91,42 @@ def _choose_marks(rows: DataFrame, before: int, after: int) -> list[Row]:
     station_ids = small_table(rows.sparkSession, zip(lengths), "station_id string")
     drawn = rows.select(KEY).sample(stride / slice_rows, seed=0)
     marks = drawn.join(F.broadcast(station_ids), "station_id").groupBy(KEY).count()
-    by_station = Window.partitionBy("station_id")
-    in_order = by_station.orderBy("ts")
-    described = marks.select(
+    n_ranges = sum(lengths.values()) * stride // slice_rows // MARKS_PER_RANGE + 1
+    ranged = marks.repartitionByRange(n_ranges, *KEY).withColumn("range", F.spark_partition_id())
+    in_range = Window.partitionBy("range", "station_id")
+    in_order = in_range.orderBy("ts")
+    described = ranged.select(
         *KEY,
         F.lag("ts", before).over(in_order).alias("lent_from"),
         F.lead("ts", after).over(in_order).alias("lent_until"),
         F.row_number().over(in_order).alias("mark_no"),
-        (F.max("count").over(by_station) > MAX_DRAWS_PER_MARK).alias("is_crowded"),
-    ).withColumn("is_cut", F.col("mark_no") % stride == 0)
-    return described.where("is_cut or mark_no = 1").collect()
-
-
-def _slices(cut_marks: list[Row]) -> list[_Slice]:
-    """The slices between the cuts of each series. The outer ones are open-ended."""
-    tick, slices = datetime.resolution, []
-    for station_id, marks in groupby(sorted(cut_marks), key=lambda mark: mark.station_id):
-        cuts = list(marks)
-        own_from = read_from = datetime.min
-        for slice_no, cut in enumerate(cuts, -len(cuts)):
-            read_to = cut.lent_until - tick if cut.lent_until else datetime.max
-            slices.append(_Slice(station_id, slice_no, own_from, cut.ts - tick, read_from, read_to))
-            own_from, read_from = cut.ts, cut.lent_from or datetime.min
-        slices.append(_Slice(station_id, 0, own_from, datetime.max, read_from, datetime.max))
-    return slices
-
-
-def _assign(rows: DataFrame, slices: list[_Slice]) -> DataFrame:
-    """Join rows to the slices that read them. Time bins keep the candidates per row few."""
-    cut_times = [piece.own_to for piece in slices if piece.slice_no < 0]
-    n_series = len(slices) - len(cut_times)
-    n_bins = min(4 * len(cut_times), MAX_BINS // n_series)
-    origin = (min(cut_times) - datetime(1970, 1, 1)).total_seconds()
-    width = max((max(cut_times) - min(cut_times)).total_seconds() / n_bins, 1.0)
-
-    def bin_of(time_column: str) -> Column:
-        position = F.floor((clock_second(F.col(time_column)) - origin) / width)
-        return F.least(F.greatest(position, F.lit(0)), F.lit(n_bins))
-
-    bins = F.explode(F.sequence(bin_of("read_from"), bin_of("read_to")))
-    lookup = small_table(rows.sparkSession, slices, _SLICE_DDL).withColumn("bin", bins)
-    reads = [
-        F.col("station_id") == F.col("slice_station"),
-        bin_of("ts") == F.col("bin"),
-        F.col("ts").between(F.col("read_from"), F.col("read_to")),
+        (F.max("count").over(in_range) > MAX_DRAWS_PER_MARK).alias("is_crowded"),
+    )
+    is_cut = F.expr(f"mark_no % {stride} = 0 and lent_from is not null and lent_until is not null")
+    return described.withColumn("is_cut", is_cut).where("is_cut or mark_no = 1").collect()
+
+
+def _cuts(cut_marks: list[Row]) -> list[_Cuts]:
+    return [
+        _Cuts(station_id, *zip(*[(mark.ts, mark.lent_from, mark.lent_until) for mark in marks]))
+        for station_id, marks in groupby(sorted(cut_marks), key=lambda mark: mark.station_id)
     ]
-    is_own = F.expr("slice_no is null or ts between own_from and own_to")
-    joined = rows.join(F.broadcast(lookup), reads, "left")
-    return joined.select(*rows.columns, "slice_no", is_own.alias("is_own"))
+
+
+def _assign(rows: DataFrame, cuts: list[_Cuts]) -> DataFrame:
+    """Repeat each row for just the slices that read it, found by bisecting its station's cuts."""
+    lookup = F.broadcast(small_table(rows.sparkSession, cuts, _CUTS_DDL))
+    found = rows.join(lookup, "station_id", "left")
+    found = found.withColumns({f"past_{times}": F.lit(0) for times in _CUT_TIMES})
+    for bit in reversed(range(max(len(series.own_from) for series in cuts).bit_length())):
+        steps = {x: f"if(get({x}, past_{x} + {2**bit - 1}) <= ts, {2**bit}, 0)" for x in _CUT_TIMES}
+        found = found.withColumns({f"past_{x}": F.expr(f"past_{x} + {steps[x]}") for x in steps})
+    passed = [f"past_{times}" for times in _CUT_TIMES]
+    placed = found.select(*rows.columns, *passed, F.array_size("own_from").alias("n_cuts"))
+    readers = F.explode(F.sequence("past_lent_until", "past_lent_from"))
+    return placed.withColumn("reader", readers).selectExpr(
+        *rows.columns, "bigint(reader - n_cuts) as slice_no", "reader = past_own_from as is_own"
+    )
 
 
 def _summaries(rows: DataFrame, aggregate: str) -> DataFrame:
@@ -195,9 +182,9 @@ def with_row_numbers(rows: DataFrame) -> DataFrame:
 def tail(rows: DataFrame, length: int) -> DataFrame:
     """The newest `length` distinct rows of every series, laid out for `IN_SLICE`.
 
-    Little is shuffled: of a long series only the newest slice, and from each task only the newest
-    rows that it has of a station, because Spark applies the rank limit on both sides.
+    This needs no slices, since Spark applies the rank limit before the shuffle as well: each task
+    sends only the newest rows that it has of a station, with their copies.
     """
-    newest = _with_slices(rows, length, 0).where("slice_no is null or slice_no = 0")
+    newest = rows.selectExpr("*", "bigint(null) as slice_no")
     aged = newest.selectExpr("*", f"dense_rank() over ({IN_SLICE} desc) as age")
-    return _without_copies(aged.where(f"age <= {length}").drop("age", "is_own"))
+    return _without_copies(aged.where(f"age <= {length}").drop("age"))

@@ -8,6 +8,8 @@ from smogcast.session import BROADCAST_ROWS, SLICE_ROWS, small_table
 # Slices grow rather than multiply beyond this number of cuts. That bounds whatever is collected or
 # broadcast about long series, at any size of data.
 MAX_CUTS = 32_768
+# Up to so many stations are picked by a list in the plan, and more by a join.
+MAX_LISTED_STATIONS = 100
 
 
 def long_series(rows: DataFrame) -> tuple[dict[str, int], int]:
@@ -54,6 +56,14 @@ def join_stations(rows: DataFrame, stations: DataFrame, spread_by: str, how: str
     return salted_join(rows, stations, ["station_id"], spread_by, how)
 
 
+def of_stations(observations: DataFrame, stations: DataFrame) -> DataFrame:
+    """The observations of some distinct stations. A few become a filter that reaches the files."""
+    ids = stations.select("station_id")
+    if len(few := ids.take(MAX_LISTED_STATIONS + 1)) <= MAX_LISTED_STATIONS:
+        return observations.where(F.col("station_id").isin([name for (name,) in few]))
+    return join_stations(observations, ids, "ts", "left_semi")
+
+
 def pick_payloads(payloads: DataFrame, chosen: DataFrame, key: list[str]) -> DataFrame:
     """Join the distinct payloads to `chosen`, which should be cheap to count.
 

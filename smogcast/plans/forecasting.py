@@ -1,31 +1,48 @@
 """Jobs that make, publish and verify forecasts."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from smogcast.models.ridge import fit_ridge
 from smogcast.models.scoring import predict
-from smogcast.operators import features, forecast, verification
+from smogcast.operators import alert_replay, features, forecast, intervals, requests, verification
+from smogcast.operators.features import HISTORY_NEEDED
+from smogcast.operators.merge import overlay, readable, timed
+from smogcast.operators.skew import of_stations
 from smogcast.plans.run import Run
+from smogcast.plans.training import register_best_saved
 from smogcast.schema import KEY
-from smogcast.session import together
+from smogcast.session import small_table, together
 from smogcast.sources.documents import write_documents
 from smogcast.sources.storage import materialize
 
 
-def current_forecasts(run: Run, observations: DataFrame) -> DataFrame:
+def current_forecasts(
+    run: Run, observations: DataFrame, hours_needed: int = HISTORY_NEEDED
+) -> DataFrame:
     """Every ready station's forecast by the current models."""
-    latest, models = together(
-        run.spark, lambda: features.latest_features(observations), run.current_models
-    )
-    return forecast.forecast(latest, models)
+    latest = features.latest_features(observations, hours_needed)
+    return forecast.forecast(latest, run.current_models())
 
 
-def publish_forecasts(run: Run, observations: DataFrame) -> tuple[DataFrame, DataFrame]:
+def publish_forecasts(
+    run: Run, observations: DataFrame, hours_needed: int = HISTORY_NEEDED
+) -> tuple[DataFrame, DataFrame]:
     """Write and return the forecasts, and the stations that have observations but no forecast."""
-    forecasts = run.save(current_forecasts(run, observations), "forecasts")
+    forecasts = run.save(current_forecasts(run, observations, hours_needed), "forecasts")
     return forecasts, run.save(forecast.error_entries(observations, forecasts), "unready_stations")
 
 
+def publish_documents(run: Run, forecasts: DataFrame, unready: DataFrame) -> DataFrame:
+    """Write the stations' JSON documents and error entries, and return the documents."""
+    documents = forecast.documents(forecasts)
+    write_documents(documents, unready, run.workspace / "documents")
+    return documents
+
+
 def _held_out_scores(run: Run, keep: list[str]) -> DataFrame:
     split, models = together(
         run.spark, lambda: features.split_frame(run.stored()), run.current_models
@@ -33,13 +50,81 @@ def _held_out_scores(run: Run, keep: list[str]) -> DataFrame:
     return predict(features.held_out_rows(split), models, keep)
 
 
-def forecast_3day(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+def forecast_3day(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    stations: Sequence[str] | None = None,
+    hours_needed: int = HISTORY_NEEDED,
+) -> DataFrame:
     """Forecast every station's AQI for the next three days, with health category and alert.
 
     Stations with too little history are written to `unready_stations` and don't stop the others.
+    Given some `stations`, only their rows are read, and the written forecasts are left as they are.
     """
     run = Run(spark, data_dir, workspace)
-    return publish_forecasts(run, run.load().rows)[0]
+    observations = run.load().rows
+    if stations is None:
+        return publish_forecasts(run, observations, hours_needed)[0]
+    chosen = observations.where(F.col("station_id").isin(list(stations)))
+    return current_forecasts(run, chosen, hours_needed)
+
+
+def forecast_on_request(
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    stations: Sequence[str] | None = None,
+    end_date: date | None = None,
+    hours_needed: int = HISTORY_NEEDED,
+    extended_hours: int = 168,
+) -> DataFrame:
+    """Answer requests for a station's forecast as of a date, or say why there is none.
+
+    The requests are those of `backfill_requests`, or one for each of some `stations` as of
+    `end_date`; without a date the whole series is seen. Each is answered from its last
+    `hours_needed` rows and, unless that is the same number, from its last `extended_hours`.
+    """
+    run = Run(spark, data_dir, workspace)
+    if stations is None:
+        asked = run.table("backfill_requests").drop("start_date")
+    else:
+        rows = [(number, station_id, end_date) for number, station_id in enumerate(stations)]
+        asked = small_table(spark, rows, "request_id bigint, station_id string, end_date date")
+    wanted = materialize(asked.select("station_id").distinct())
+    observations = overlay(of_stations(run.stored(), wanted), of_stations(run.logs(), wanted))
+    spans = sorted({hours_needed, extended_hours})
+    return requests.answer(asked, materialize(observations), run.current_models(), spans)
+
+
+def forecast_intervals(
+    spark: SparkSession, data_dir: str, workspace: str | None = None
+) -> DataFrame:
+    """Give each forecast an 80% range and its chance of an alert, from errors on held-out rows."""
+    run = Run(spark, data_dir, workspace)
+    stored, models = run.stored(), run.current_models()
+    forecasts = forecast.forecast(features.latest_features(stored), models, unrounded=True)
+    held_out = features.held_out_rows(features.split_frame(stored))
+    return intervals.with_intervals(forecasts, predict(held_out, models, keep=[]))
+
+
+def model_release(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Put each horizon's best saved model into service, and show how every forecast changes."""
+    run = Run(spark, data_dir, workspace)
+    latest, old_models = together(
+        spark, lambda: materialize(features.latest_features(run.stored())), run.current_models
+    )
+    register_best_saved(run)
+    new_models = run.current_models()
+    new = run.save(forecast.forecast(latest, new_models), "forecasts")
+    return forecast.changes(forecast.forecast(latest, old_models), old_models, new, new_models)
+
+
+def alert_history(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
+    """Replay the live log, and list each row that switched an alert or a forecast on or off."""
+    run = Run(spark, data_dir, workspace)
+    arrivals = readable(timed(run.table("live_rows")))
+    return alert_replay.state_changes(run.stored(), arrivals, run.current_models())
 
 
 def forecast_document(
@@ -47,10 +132,7 @@ def forecast_document(
 ) -> DataFrame:
     """Publish each station's forecast as JSON for dashboards, or an error entry if it has none."""
     run = Run(spark, data_dir, workspace)
-    forecasts, unready = publish_forecasts(run, run.load().rows)
-    documents = forecast.documents(forecasts)
-    write_documents(documents, unready, run.workspace / "documents")
-    return documents
+    return publish_documents(run, *publish_forecasts(run, run.load().rows))
 
 
 def forecast_bulletin(

@@ -1,5 +1,8 @@
 """Jobs that turn the feeds' landed replies into observations, and check those replies."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -95,19 +98,29 @@ def poll_quarantine(spark: SparkSession, data_dir: str, workspace: str | None =
 
 
 def weather_hourly_scan(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, **restrictions
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    stations: Sequence[str] | None = None,
+    start_date: date | None = None,
+    end_date: date | None = None,
 ) -> DataFrame:
-    """Read hourly weather replies as typed rows; `scan_hourly` lists the `restrictions`."""
+    """Read hourly weather replies as typed rows, of all or some stations and dates."""
     landed = Run(spark, data_dir, workspace).table("hourly_payloads")
-    return payloads.scan_hourly(landed, payloads.WEATHER_HOURLY, **restrictions)
+    return payloads.scan_hourly(landed, payloads.WEATHER_HOURLY, stations, start_date, end_date)
 
 
 def air_hourly_scan(
-    spark: SparkSession, data_dir: str, workspace: str | None = None, **restrictions
+    spark: SparkSession,
+    data_dir: str,
+    workspace: str | None = None,
+    stations: Sequence[str] | None = None,
+    start_date: date | None = None,
+    end_date: date | None = None,
 ) -> DataFrame:
-    """Read hourly air replies as typed rows; `scan_hourly` lists the `restrictions`."""
+    """Read hourly air replies as typed rows, of all or some stations and dates."""
     landed = Run(spark, data_dir, workspace).table("hourly_payloads")
-    return payloads.scan_hourly(landed, payloads.AIR_HOURLY, **restrictions)
+    return payloads.scan_hourly(landed, payloads.AIR_HOURLY, stations, start_date, end_date)
 
 
 def weather_current_scan(

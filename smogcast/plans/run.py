@@ -3,18 +3,29 @@
 import json
 import logging
 from collections.abc import Sequence
+from functools import partial
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
-from smogcast.models.model import KINDS, RIDGE, Model
+from smogcast.functions.numbers import without_nan
+from smogcast.models.model import KINDS, Model, Result
 from smogcast.operators.merge import combine_logs, keep_first, merge_logs
 from smogcast.operators.series import distinct_rows
-from smogcast.schema import HORIZONS
-from smogcast.session import DAILY_PARTITIONS_ABOVE
+from smogcast.schema import HORIZONS, INPUT_TABLES, KEY
+from smogcast.session import DAILY_PARTITIONS_ABOVE, together
 from smogcast.sources import csv_files, model_store
 from smogcast.sources.csv_files import CsvFolder
-from smogcast.sources.feature_store import FeatureTable, Loaded, load_with_fallback, read_view
+from smogcast.sources.feature_store import (
+    TABLE,
+    VIEW,
+    FeatureStore,
+    FeatureTable,
+    Loaded,
+    load_with_fallback,
+)
 from smogcast.sources.inputs import read_table, table_path
+from smogcast.sources.model_store import Version
 from smogcast.sources.storage import Location, new_folder
 
 log = logging.getLogger(__name__)
@@ -25,18 +36,47 @@ class Run:
 
     `data_dir` holds the input tables and is only read. Outputs go to the `workspace`, by default a
     new folder under `spark.checkpoint.dir`. Jobs that share a workspace build on one another: the
-    rows ingested there extend the logs, and its feature table, training CSV and models take the
-    place of those in `data_dir` once they exist.
+    rows ingested there extend the logs, its feature table takes the place of `stored_features`, and
+    its models are later versions of the saved ones.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, workspace: str | None = None):
         self.spark, self.data_dir = spark, data_dir
-        self.workspace = Location(spark, workspace) if workspace else new_folder(spark, "smogcast")
-        self.history_csv = CsvFolder(self.workspace / "history_csv", csv_files.HISTORY_DDL)
-        self.live_csv = CsvFolder(self.workspace / "live_csv", csv_files.LIVE_DDL)
-        self.training_csv = CsvFolder(self.workspace / "training_csv")
-        self.registry = model_store.Registry(self.workspace / "registry")
-        log.info("Outputs go to %s", self.workspace.path)
+        self._workspace = Location(spark, workspace) if workspace else None
+        self._lock = Lock()
+
+    @property
+    def workspace(self) -> Location:
+        """The folder for outputs. A job that writes nothing never needs the default one."""
+        with self._lock:
+            if self._workspace is None:
+                self._workspace = new_folder(self.spark, "smogcast")
+                log.info("Outputs go to %s", self._workspace.path)
+            return self._workspace
+
+    def has(self, name: str) -> bool:
+        """Whether the workspace holds an output of this name."""
+        return self._workspace is not None and (self._workspace / name).exists()
+
+    @property
+    def history_csv(self) -> CsvFolder:
+        return CsvFolder(self.workspace / "history_csv", csv_files.HISTORY_DDL)
+
+    @property
+    def live_csv(self) -> CsvFolder:
+        return CsvFolder(self.workspace / "live_csv", csv_files.LIVE_DDL)
+
+    @property
+    def training_csv(self) -> CsvFolder:
+        return CsvFolder(self.workspace / "training_csv")
+
+    @property
+    def store(self) -> FeatureStore:
+        return FeatureStore(self.workspace / "store")
+
+    @property
+    def registry(self) -> model_store.Registry:
+        return model_store.Registry(self.workspace / "registry")
 
     def table(self, name: str) -> DataFrame:
         """An input table."""
@@ -52,13 +92,15 @@ class Run:
         log.info("%s: %s", name, text)
         (self.workspace / "reports" / f"{name}.json").write_text(text)
 
-    def logs(self, strict: bool = False) -> DataFrame:
-        """All rows of the backfill log and the live log, with those ingested in the workspace."""
-        ingested = [
-            folder.read() if folder.location.exists() else None
-            for folder in (self.history_csv, self.live_csv)
-        ]
-        return combine_logs(self.table("history_rows"), self.table("live_rows"), *ingested, strict)
+    def input_logs(self, strict: bool = False) -> DataFrame:
+        """All rows of `history_rows` and `live_rows`, each with a `seq` of its own in its source."""
+        return combine_logs(self.table("history_rows"), self.table("live_rows"), strict=strict)
+
+    def logs(self) -> DataFrame:
+        """Those rows, and the ones that were ingested in the workspace."""
+        fetched = self.history_csv.read() if self.has("history_csv") else None
+        polled = self.live_csv.read() if self.has("live_csv") else None
+        return combine_logs(self.table("history_rows"), self.table("live_rows"), fetched, polled)
 
     def merged_logs(self) -> DataFrame:
         """The winning row of every key in the two logs."""
@@ -67,7 +109,7 @@ class Run:
     def period_for(self, name: str) -> str:
         """The period by which to partition a table that is made from an input table.
 
-        Shorter periods make upserts cheaper, but would scatter a small table over tiny files.
+        Shorter periods make compactions cheaper, but would scatter a small table over tiny files.
         """
         n_rows, daily_above = self.table(name).count(), DAILY_PARTITIONS_ABOVE.get(self.spark)
         if n_rows > daily_above:
@@ -75,18 +117,19 @@ class Run:
         return "month" if n_rows > daily_above / 30 else "year"
 
     def feature_table(self) -> FeatureTable:
-        """The workspace's feature table, ready for writing. It starts as `stored_features`."""
-        return FeatureTable(self.workspace / "store").open(
-            lambda: distinct_rows(self.table("stored_features")), self.period_for("stored_features")
+        """The workspace's feature table, with its view. It starts as `stored_features`."""
+        period = self.period_for("stored_features")
+        table = self.store.open_table(
+            TABLE, lambda: distinct_rows(self.table("stored_features")), period
         )
+        self.store.define(VIEW)
+        return table
 
     def stored(self) -> DataFrame:
-        """The stored observations, read through the feature view. Rows may be repeated."""
-        table = FeatureTable(self.workspace / "store")
-        if table.exists():
-            return table.read()
-        location = Location(self.spark, table_path(self.data_dir, "stored_features"))
-        return read_view(location, lambda: self.table("stored_features"))
+        """The feature view, or until there is one `stored_features`, where rows may be repeated."""
+        if self.has("store") and self.store.find(VIEW.name, VIEW.version):
+            return self.store.read(VIEW.name, VIEW.version)
+        return without_nan(self.table("stored_features"))
 
     def checked_csv_lines(self) -> DataFrame:
         """The checked lines of the files in `station_csv`, or else of `training_csv_lines`."""
@@ -96,31 +139,56 @@ class Run:
         return csv_files.check_lines(self.table("training_csv_lines"))
 
     def csv_observations(self) -> DataFrame:
-        """The observations of the training CSV, with the first line of each key."""
-        if self.training_csv.location.exists():
-            return self.training_csv.read()
+        """The observations of those lines, with the first good line of each key."""
         return keep_first(csv_files.good_lines(self.checked_csv_lines()), "seq")
 
+    def _all_csv_observations(self) -> DataFrame:
+        """The same, overlaid with the workspace's merged `training_csv` if there is one."""
+        if not self.has("training_csv"):
+            return self.csv_observations()
+        merged = self.training_csv.read()
+        return merged.unionByName(self.csv_observations().join(merged, KEY, "left_anti"))
+
     def load(self) -> Loaded:
-        """The stored observations, or the training CSV if they can't be read."""
-        return load_with_fallback(self.stored, self.csv_observations)
+        """The stored observations, or those of the CSV files if they can't be read."""
+        return load_with_fallback(self.stored, self._all_csv_observations)
+
+    def saved_entries(self) -> DataFrame:
+        """The `saved_models` table. It may be absent, since training needs no earlier models."""
+        path = table_path(self.data_dir, "saved_models")
+        return Location(self.spark, path).read(INPUT_TABLES["saved_models"])
+
+    def _saved_versions(self) -> list[Version]:
+        saved = self.saved_entries().select("horizon", "model_version", "model_id", "kind")
+        return [Version(*row) for row in sorted(saved.collect())]
 
-    def saved_models(self, kinds: Sequence[str] = KINDS, current_only: bool = False) -> list[Model]:
+    def versions(self) -> list[Version]:
+        """Every model version in the input tables, the `models` folder and the registry."""
+        trained = model_store.versions_in(self.workspace / "models") if self.has("models") else []
+        registered = self.registry.versions() if self.has("registry") else []
+        return [*self._saved_versions(), *trained, *registered]
+
+    def saved_models(self, kinds: Sequence[str] = KINDS) -> list[Model]:
         """The models of the input tables."""
-        return model_store.load_from_tables(
-            self.table("saved_models"),
-            self.table("model_weights") if RIDGE in kinds else None,
-            self.table("tree_nodes") if set(kinds) - {RIDGE} else None,
-            current_only,
-            kinds,
-        )
+        chosen = [version for version in self._saved_versions() if version.kind in kinds]
+        return model_store.load_from_tables(self.spark, chosen, self.table)
 
     def current_models(self, kinds: Sequence[str] = KINDS) -> list[Model]:
-        """Each horizon's current model, if it is of one of the `kinds`."""
-        folder = self.workspace / "models"
-        if not folder.exists():
-            return self.saved_models(kinds, current_only=True)
-        trained = model_store.load_models(folder)
-        if missing := sorted(set(HORIZONS) - {model.horizon for model in trained}):
-            raise ValueError(f"{folder.path} has no model for horizons {missing}; train again")
-        return [model for model in trained if model.kind in kinds]
+        """Each horizon's highest version, if it is of one of the `kinds`."""
+        current = model_store.current_versions(self.versions())
+        if missing := sorted(set(HORIZONS) - {version.horizon for version in current}):
+            raise ValueError(f"There is no model for horizons {missing}; train one first")
+        chosen = [version for version in current if version.kind in kinds]
+        from_tables = [version for version in chosen if not version.folder]
+        loads = [partial(model_store.load_from_tables, self.spark, from_tables, self.table)] + [
+            partial(model_store.load_models, Location(self.spark, version.folder), [version.horizon])
+            for version in chosen
+            if version.folder
+        ]
+        models = [model for loaded in together(self.spark, *loads) for model in loaded]
+        return sorted(models, key=lambda model: model.horizon)
+
+    def register(self, numbered: Sequence[Result]) -> DataFrame:
+        """Register new versions, after any saved ones that the registry lacks, and return them."""
+        self.registry.adopt(self.saved_entries(), self.data_dir)
+        return self.registry.register(numbered)

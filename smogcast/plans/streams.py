@@ -40,8 +40,12 @@ def stream_backfill_ingest(
     """Turn hourly replies into history rows and statuses while a backfill is still landing."""
     run = Run(spark, data_dir, workspace)
     ingest = pairing.backfill_ingest(run.workspace / "backfill_ingest")
-    _catch_up(run, "hourly_payloads", ingest, "backfill_ingest", every)
-    run.save(ingest.statuses().where(F.col("status").isin(FAILED)), "failed_fetches")
+
+    def ingest_and_report(batch: batches.Batch) -> None:
+        ingest(batch)
+        run.save(ingest.statuses().where(F.col("status").isin(FAILED)), "failed_fetches")
+
+    _catch_up(run, "hourly_payloads", ingest_and_report, "backfill_ingest", every)
     return ingest.observations()
 
 

@@ -9,17 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.models import per_station, scoring, selection, validation
-from smogcast.models.boosting import fit_boosting
-from smogcast.models.forest import fit_forest
-from smogcast.models.growth import BoostingSettings, ForestSettings
+from smogcast.models.mllib import fit_boosting, fit_forest
 from smogcast.models.model import BOOSTING, Model, Result
 from smogcast.models.ridge import fit_ridge
+from smogcast.models.settings import BoostingSettings, ForestSettings
 from smogcast.operators.features import held_out_rows, is_clean, split_frame, train_rows
 from smogcast.plans.run import Run
 from smogcast.schema import FEATURES, KEY
 from smogcast.session import small_table, together
 from smogcast.sources.feature_store import Loaded
-from smogcast.sources.model_store import load_models, save_models
+from smogcast.sources.model_store import as_next_versions, describe_saved, load_models, save_models
 from smogcast.sources.storage import materialize
 
 log = logging.getLogger(__name__)
@@ -38,10 +37,11 @@ def train(
     )
     best = selection.winners(results)
     if best:
+        numbered = as_next_versions(best, run.versions())
         together(
             run.spark,
-            lambda: save_models([result.model for result in best], run.workspace / "models"),
-            lambda: _register(run, best),
+            lambda: save_models([result.model for result in numbered], run.workspace / "models"),
+            lambda: _register(run, numbered),
         )
     rows = [(r.model.horizon, r.model.kind, n_train, *r[1:], r in best) for r in results]
     ddl = f"horizon int, kind string, n_train bigint, {_METRICS_DDL}, is_best boolean"
@@ -66,9 +66,9 @@ def _report_training_rows(run: Run, loaded: Loaded, split: DataFrame) -> int:
 
 
 def _register(run: Run, best: Sequence[Result]) -> None:
-    """Register the winners. Forecasts don't depend on the registry, so a failure isn't fatal."""
+    """Register the winners. They also serve from the `models` folder, so a failure isn't fatal."""
     try:
-        run.registry.register(best)
+        run.register(best)
     except (PySparkException, Py4JJavaError) as error:
         log.warning("The winners could not be registered: %s", error)
         run.report("registration", registered=0, failure=str(error))
@@ -149,32 +149,37 @@ def holdout_metrics(spark: SparkSession, data_dir: str, workspace: str | None =
     return scoring.metrics(scored, "model_id", "horizon", "kind")
 
 
-def _register_best_saved(run: Run) -> DataFrame:
+def register_best_saved(run: Run) -> DataFrame:
+    """Make each horizon's best saved model its current one, and return the new entries."""
     split, models = together(run.spark, lambda: split_frame(run.stored()), run.saved_models)
-    results, _ = together(
-        run.spark,
-        lambda: selection.evaluate(held_out_rows(split), models),
-        lambda: run.registry.adopt(models, run.data_dir),
-    )
-    return run.registry.register(selection.winners(results))
+    best = selection.winners(selection.evaluate(held_out_rows(split), models))
+    return run.register(as_next_versions(best, run.versions()))
 
 
 def best_model_registry(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
     """Register each horizon's best saved model on the held-out rows as its next version."""
-    entries = _register_best_saved(Run(spark, data_dir, workspace))
+    entries = register_best_saved(Run(spark, data_dir, workspace))
     return entries.withColumnRenamed("model_version", "new_version").drop("location")
 
 
 def model_metrics_log(
     spark: SparkSession, data_dir: str, workspace: str | None = None
 ) -> DataFrame:
-    """List every registered version with its metrics, starting the registry if there is none."""
+    """List every model version with its metrics, and change nothing.
+
+    Registered versions have the metrics that they were registered with. The saved ones came without
+    any, so theirs are measured on the held-out rows.
+    """
     run = Run(spark, data_dir, workspace)
-    if run.registry.entries().isEmpty():
-        _register_best_saved(run)
-    return run.registry.entries().drop("location")
+    measured = holdout_metrics(spark, data_dir, workspace).select("model_id", "rmse", "mae", "r2")
+    saved = describe_saved(run.saved_entries())
+    columns = [*saved.columns, F.lit(None).cast("string").alias("description"), "rmse", "mae", "r2"]
+    listed = saved.join(measured, "model_id", "left").select(columns)
+    if not run.has("registry"):
+        return listed
+    return listed.unionByName(run.registry.registered().drop("location"))
 
 
 def boosting_round_curve(
@@ -203,7 +208,7 @@ def station_model_selection(
 ) -> DataFrame:
     """Hold the model contest for every station alone, and save each station's own winners."""
     run = Run(spark, data_dir, workspace)
-    return contest.run(_written_split(run), (run.workspace / "station_models").path).drop("model")
+    return run.save(contest.run(_written_split(run)), "station_models").drop("model")
 
 
 def walk_forward_validation(

@@ -1,8 +1,9 @@
-"""The versioned feature table, its view, and the fallback for when it can't be read."""
+"""The feature store: versioned tables and views, and the fallback for when it can't be read."""
 
-import hashlib
+import json
 import logging
 from collections.abc import Callable
+from functools import reduce
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -15,28 +16,25 @@ from smogcast.schema import KEY, OBSERVATION_DDL, VALUES
 from smogcast.sources.keyed_table import KeyedTable, by_period
 from smogcast.sources.storage import Location
 
-# The names of the feature table and of its view, before their version is appended.
-TABLE_NAME = "aqi_features"
-VIEW_NAME = "aqi_feature_view"
-
 log = logging.getLogger(__name__)
 
 
-def read_view(
-    location: Location, table: Callable[[], DataFrame], name: str = VIEW_NAME, version: int = 1
-) -> DataFrame:
-    """Read the feature table at `location` through its select-all view.
+class Definition(NamedTuple):
+    """A table, or a view that selects `columns` from a version of the table called `source`."""
+
+    name: str
+    version: int = 1
+    description: str = ""
+    source: str | None = None
+    source_version: int = 1
+    columns: tuple[str, ...] = (*KEY, *VALUES)
+    key: tuple[str, ...] = tuple(KEY)
+    event_time: str = "ts"
 
-    The view is defined over `table` only if the session doesn't have it yet. Its name ends in a
-    digest of the location, so that one session can work with several stores.
-    """
-    spark = location.spark
-    view = f"{name}_v{version}_{hashlib.sha256(location.path.encode()).hexdigest()[:12]}"
-    if spark.catalog.tableExists(view) and location.exists():
-        spark.catalog.refreshTable(view)
-    else:
-        without_nan(table().select(*KEY, *VALUES)).createOrReplaceTempView(view)
-    return spark.table(view)
+
+# The standard feature table and its view.
+TABLE = Definition("aqi_features", 1, "AQI features - weather, pollutants, time-based features")
+VIEW = Definition("aqi_feature_view", 1, "AQI feature view - all raw features", TABLE.name)
 
 
 class FeatureTable:
@@ -46,10 +44,9 @@ class FeatureTable:
     later doesn't undo a correction.
     """
 
-    def __init__(self, store: Location, name: str = TABLE_NAME, version: int = 1):
-        self.version = version
+    def __init__(self, store: Location, name: str = TABLE.name, version: int = TABLE.version):
         ddl = f"{OBSERVATION_DDL}, live_seq bigint"
-        self.table = KeyedTable(store / f"{name}_v{version}", ddl, KEY)
+        self.table = KeyedTable(store / f"{name}_v{version}", ddl, KEY, sequence="live_seq")
 
     def exists(self) -> bool:
         return self.table.exists()
@@ -60,27 +57,91 @@ class FeatureTable:
         return self
 
     def read(self) -> DataFrame:
-        """All observations, through the table's view."""
-        if not any(self.table.partitions()):
-            # Spark would fix a view's partition columns as none, and fail once files appear.
-            return self.table.read().drop("live_seq")
-        return read_view(self.table.location, self.table.read, version=self.version)
+        """All observations, as they are now."""
+        return self.table.read().drop("live_seq")
+
+    def upsert(self, observations: DataFrame, order: str | None = None) -> None:
+        """Let each observation replace the stored row with its key whole, or add it.
 
-    def upsert(self, observations: DataFrame) -> None:
-        """Let each observation replace the stored row with its key whole, or add it."""
-        self.table.upsert(_unsequenced(observations))
+        Of observations with the same key, the one that is highest in the `order` column counts.
+        """
+        self.table.upsert(_unsequenced(observations), order=order)
 
-    def upsert_newer(self, readings: DataFrame) -> None:
-        """Upsert live readings, except where the table holds one of the same or a later `seq`."""
-        stored = self.table.read(self.table.partitions_of(readings))
-        streamed = stored.where(F.col("live_seq").isNotNull()).select(*KEY, "live_seq")
-        newer = readings.join(streamed, KEY, "left").where("live_seq is null or live_seq < seq")
-        with self.table.location.temporary("newer") as scratch:
-            self.table.upsert(scratch.save(newer.withColumn("live_seq", F.col("seq"))))
+    def upsert_live(self, readings: DataFrame) -> None:
+        """Upsert live readings, except where the table holds one of a later `seq`."""
+        self.table.upsert(readings.withColumn("live_seq", F.col("seq")))
 
 
 def _unsequenced(observations: DataFrame) -> DataFrame:
-    return observations.select(*KEY, *VALUES, F.lit(None).cast("bigint").alias("live_seq"))
+    return observations.withColumn("live_seq", F.lit(None).cast("bigint"))
+
+
+class FeatureStore:
+    """A folder of feature tables. Definitions are files in it, so any session can read them."""
+
+    def __init__(self, folder: Location):
+        self.folder = folder
+        self._catalog = folder / "definitions"
+
+    def _load(self, file_name: str) -> Definition | None:
+        """A stored definition. One whose writing was cut short counts as absent."""
+        file = self._catalog / file_name
+        text = file.read_text() if file.exists() else ""
+        return Definition(**json.loads(text)) if text.endswith("\n") else None
+
+    def find(self, name: str, version: int = 1) -> Definition | None:
+        return self._load(f"{name}_v{version}.json")
+
+    def definitions(self) -> list[Definition]:
+        return list(filter(None, map(self._load, sorted(self._catalog.names()))))
+
+    def define(self, definition: Definition) -> None:
+        """Record a table or view, unless its name and version are taken."""
+        if not self.find(definition.name, definition.version):
+            file = self._catalog / f"{definition.name}_v{definition.version}.json"
+            file.write_text(json.dumps(definition._asdict()) + "\n")
+
+    def open_table(
+        self, definition: Definition, first_rows: Callable[[], DataFrame], period: str = "month"
+    ) -> FeatureTable:
+        """A table that is ready for writing, created from `first_rows` only if it is absent."""
+        table = FeatureTable(self.folder, definition.name, definition.version)
+        table.open(first_rows, period)
+        self.define(definition)
+        return table
+
+    def read(self, name: str = VIEW.name, version: int = VIEW.version) -> DataFrame:
+        """The rows of a table or view, as they are now."""
+        definition = self.find(name, version)
+        if not definition:
+            raise LookupError(f"{self.folder.path} has no version {version} of {name}")
+        if definition.source:
+            return self.read(definition.source, definition.source_version).select(definition.columns)
+        return FeatureTable(self.folder, name, version).read()
+
+    def describe(self) -> DataFrame:
+        """A row for each column of each table and view, with its counts of rows and values."""
+        return reduce(DataFrame.union, map(self._describe, self.definitions()))
+
+    def _describe(self, definition: Definition) -> DataFrame:
+        columns = [
+            F.struct(
+                F.lit(definition.name).alias("object_name"),
+                F.lit(definition.version).alias("version"),
+                F.lit(name).alias("column_name"),
+                F.lit("view" if definition.source else "table").alias("object_kind"),
+                F.lit(definition.description).alias("description"),
+                F.lit(definition.source).cast("string").alias("source_name"),
+                F.lit(number).alias("column_no"),
+                F.lit(name in definition.key).alias("is_key"),
+                F.lit(name == definition.event_time).alias("is_event_time"),
+                F.count("*").alias("n_rows"),
+                F.count(name).alias("n_present"),
+            )
+            for number, name in enumerate(definition.columns)
+        ]
+        counted = self.read(definition.name, definition.version).agg(F.array(columns).alias("all"))
+        return counted.select(F.inline("all"))
 
 
 class Loaded(NamedTuple):

@@ -1,33 +1,40 @@
-"""Upserts into a partitioned Parquet table."""
+"""A partitioned Parquet table with one row per key, changed by appending and compacted later."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from smogcast.session import BROADCAST_ROWS
 from smogcast.sources.storage import Location
 
 _CREATED = "_created"
 _PARTITIONING = "_partitioning"
 _READY = "_ready"
 _PUBLISHED = "_published"
+# A partition's rows are written as at least so many groups of stations.
+_FILE_GROUPS = 8
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one row per key and one writer at a time.
+    """Compacted `rows` and numbered uploads under `appended`, with one writer at a time.
 
-    An upsert rewrites only the partitions it touches. It stages their new content and then copies
-    it in by dynamic partition overwrite. That copy is not atomic, but if it is interrupted the
-    next writer repeats it from the staged rows, so nothing is lost or doubled.
+    An upsert only appends, so it costs in proportion to its own rows. Readers see the latest upload
+    of each key. If that has a value in the `sequence` column, they see the key's row with the highest
+    such value instead, so a log may be uploaded in any order and more than once.
+
+    Compaction, by `compact` or after every `compact_every` uploads, stages the new content of the
+    partitions that have uploads and copies it in by dynamic partition overwrite. That copy is not
+    atomic, but if it is interrupted the next writer repeats it, so nothing is lost or doubled.
     """
 
     location: Location
     ddl: str
     key: list[str]
+    sequence: str | None = None
+    compact_every: int | None = None
 
     def exists(self) -> bool:
         return (self.location / _CREATED).exists()
@@ -41,61 +48,83 @@ class KeyedTable:
         the one that it was created with.
         """
         if self.exists():
-            self._finish_interrupted_upserts()
+            self._finish_interrupted_compaction()
             return self
         (self.location / _PARTITIONING).write_text(partitioning)
         if first_rows:
-            self._write(self._clustered(_present(first_rows())), "static")
+            self._write(self._clustered(_present(first_rows())), "rows", "static")
         (self.location / _CREATED).write_text()
         return self
 
-    def partitions(self) -> Iterator[str]:
-        """The names of the partitions that the table has."""
-        names = (self.location / "rows").names()
-        return (name.removeprefix("part=") for name in names if name.startswith("part="))
-
-    def partitions_of(self, keys: DataFrame) -> dict[str, int]:
-        """The partitions in which `keys` belong, with the number of keys in each."""
-        return dict(keys.groupBy(self._partition()).count().collect())
+    def last_upload(self) -> int:
+        """The number of the last upload that was begun; 0 before the first."""
+        return max(map(int, (self.location / "_uploads").names()), default=0)
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows, or those of some partitions."""
-        return self.read_with_partition(partitions).drop("part")
+    def partitions_of(self, keys: DataFrame) -> list[str]:
+        """The partitions in which `keys` belong."""
+        return [name for (name,) in keys.select(self._partition()).distinct().collect()]
 
-    def read_with_partition(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The same, with the name of each row's partition as `part`."""
-        rows = (self.location / "rows").read(self._file_ddl, "part", partitions)
-        return rows.where("not deleted").drop("deleted")
+    def compacted(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The rows that the table had after its last compaction."""
+        return self._files("rows", partitions).where("not deleted").select(self._columns)
 
-    def upsert(self, rows: DataFrame, delete: DataFrame | None = None) -> None:
-        """Put `rows`, which have distinct keys, in the table and take the keys in `delete` out.
+    def appended(self) -> DataFrame:
+        """All rows that were uploaded since then, superseded or not."""
+        return self._files("appended").where("not deleted").select(self._columns)
 
-        Both are read several times, so they should come from written tables.
+    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
+        """The table's rows, or those of some partitions. Only partitions with uploads are merged."""
+        changed = self._partitions("appended")
+        wanted = self._partitions("rows") | changed if partitions is None else set(partitions)
+        if not changed & wanted:
+            return self.compacted(partitions)
+        merged = self._merged(changed & wanted).where("not deleted").select(self._columns)
+        return self.compacted(wanted - changed).union(merged)
+
+    def upsert(
+        self, rows: DataFrame, delete: DataFrame | None = None, order: str | None = None
+    ) -> None:
+        """Put `rows` in the table and take the keys in `delete` out.
+
+        Keys must be distinct, unless `order` names an integer column whose highest value wins.
         """
-        self._finish_interrupted_upserts()
-        changes = _present(rows.select(StructType.fromDDL(self.ddl).names))
+        self._finish_interrupted_compaction()
+        place = (F.col(order) if order else F.lit(0)).cast("bigint").alias("place")
+        changes = _present(rows.select(*self._columns, place))
         if delete is not None:
-            # An overwrite skips partitions without rows, so a deleted key leaves a marker row.
             markers = delete.select(self.key).withColumn("deleted", F.lit(True))
             changes = changes.unionByName(markers, allowMissingColumns=True)
-        touched = self.partitions_of(changes)
-        if not touched:
-            return
-        with (self.location / "staged").temporary("upsert") as stage:
-            self._new_content(changes, touched).write.parquet(stage.path)
-            with stage.temporary(_READY) as ready:
-                ready.write_text()
-                self._publish(stage)
-
-    def _new_content(self, changes: DataFrame, touched: dict[str, int]) -> DataFrame:
-        current, keys = _present(self.read(touched)), changes.select(self.key)
-        if sum(touched.values()) > BROADCAST_ROWS.get(changes.sparkSession):
-            return self._clustered(current.join(keys, self.key, "left_anti").unionByName(changes))
-        # The rows that stay are clustered already, so they are copied without a shuffle.
-        kept = current.join(F.broadcast(keys), self.key, "left_anti")
-        return kept.withColumn("part", self._partition()).unionByName(self._clustered(changes))
-
-    def _finish_interrupted_upserts(self) -> None:
+        number = self.last_upload() + 1
+        (self.location / "_uploads" / str(number)).write_text()
+        self._write(self._clustered(changes.withColumn("upload", F.lit(number))), "appended")
+        if self.compact_every and number % self.compact_every == 0:
+            self.compact()
+
+    def compact(self) -> None:
+        """Store only the rows that readers see. Partitions without uploads are left as they are."""
+        self._finish_interrupted_compaction()
+        if changed := self._partitions("appended"):
+            with (self.location / "staged").temporary("compaction") as stage:
+                self._clustered(self._merged(changed)).write.parquet(stage.path)
+                with stage.temporary(_READY) as ready:
+                    ready.write_text()
+                    self._publish(stage)
+
+    def _merged(self, partitions: set[str]) -> DataFrame:
+        """The winner of each key. An overwrite skips empty partitions, so deletions stay as rows."""
+        stored, appended = self._files("rows", partitions), self._files("appended", partitions)
+        others = [name for name in self._columns if name not in self.key]
+        row, rivals = F.struct(*others, "deleted"), appended
+        winner = F.max_by(row, F.struct("upload", "place"))
+        if self.sequence:
+            sequenced = stored.where(F.col(self.sequence).isNotNull())
+            rivals = appended.unionByName(sequenced.join(appended, self.key, "left_semi"))
+            highest = F.max_by(row, F.struct(self.sequence, "upload"))
+            winner = F.when(winner[self.sequence].isNull(), winner).otherwise(highest)
+        winners = rivals.groupBy(self.key).agg(winner.alias("winner")).select(*self.key, "winner.*")
+        return stored.join(appended, self.key, "left_anti").select(winners.columns).union(winners)
+
+    def _finish_interrupted_compaction(self) -> None:
         for name in (self.location / "staged").names():
             stage = self.location / "staged" / name
             files = [file for file in stage.names() if file.startswith("_")]
@@ -104,24 +133,35 @@ class KeyedTable:
                 (stage / _PUBLISHED).write_text()
 
     def _publish(self, stage: Location) -> None:
-        self._write(stage.read(self._file_ddl), "dynamic")
+        staged = stage.read(f"{self.ddl}, deleted boolean, part string")
+        self._write(staged, "rows", "dynamic")
+        self._write(staged.limit(0), "appended", "static")
+
+    @property
+    def _columns(self) -> list[str]:
+        return StructType.fromDDL(self.ddl).names
 
     def _partition(self) -> Column:
         return F.expr((self.location / _PARTITIONING).read_text())
 
-    @property
-    def _file_ddl(self) -> str:
-        return f"{self.ddl}, deleted boolean, part string"
+    def _partitions(self, folder: str) -> set[str]:
+        names = (self.location / folder).names()
+        return {name.removeprefix("part=") for name in names if name.startswith("part=")}
+
+    def _files(self, folder: str, partitions: Iterable[str] | None = None) -> DataFrame:
+        ddl = f"{self.ddl}, deleted boolean, upload int, place bigint, part string"
+        return (self.location / folder).read(ddl, "part", partitions)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Gather each partition's rows into few files; the hint splits a large partition up."""
-        placed = rows.withColumns({"part": self._partition(), "file_group": F.expr(by_station())})
+        file_group = F.pmod(F.xxhash64("station_id"), F.lit(_FILE_GROUPS))
+        placed = rows.withColumns({"part": self._partition(), "file_group": file_group})
         return placed.hint("rebalance", "part", "file_group").drop("file_group")
 
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _write(self, rows: DataFrame, folder: str, overwrite_mode: str | None = None) -> None:
         writer = rows.sortWithinPartitions("part", *self.key).write.partitionBy("part")
-        writer = writer.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet((self.location / "rows").path, mode="overwrite")
+        writer = writer.option("partitionOverwriteMode", overwrite_mode or "static")
+        writer.parquet((self.location / folder).path, "overwrite" if overwrite_mode else "append")
 
 
 def _present(rows: DataFrame) -> DataFrame:
@@ -134,6 +174,6 @@ def by_period(time_column: str, period: str = "month") -> str:
     return f"left(string(date({time_column})), {length})"
 
 
-def by_station(buckets: int = 8) -> str:
-    """Partition by a hash of the station, for tables with a few rows per station."""
-    return f"string(pmod(xxhash64(station_id), {buckets}))"
+def by_station(spark: SparkSession) -> str:
+    """Partition by a hash of the station, into as many buckets as the session's shuffles have."""
+    return f"string(pmod(xxhash64(station_id), {spark.conf.get('spark.sql.shuffle.partitions')}))"

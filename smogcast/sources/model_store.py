@@ -1,17 +1,19 @@
 """Loading, saving and registering models."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import replace
 from functools import partial
+from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from smogcast.models.model import KINDS, MODEL_SCHEMA, RIDGE, Model, Result, Trees
-from smogcast.schema import target_name
+from smogcast.models.model import MODEL_SCHEMA, RIDGE, Model, Result, Trees
+from smogcast.schema import HORIZONS, target_name
 from smogcast.session import small_table, together
 from smogcast.sources.storage import Location
 
@@ -24,39 +26,41 @@ REGISTRY_DDL = (
 )
 
 
+class Version(NamedTuple):
+    """A version of a horizon's model, and its folder. Those in the input tables have none."""
+
+    horizon: int
+    version: int
+    model_id: int
+    kind: str
+    folder: str | None = None
+
+
 def load_from_tables(
-    saved: DataFrame,
-    weights: DataFrame | None,
-    nodes: DataFrame | None,
-    current_only: bool = True,
-    kinds: Sequence[str] = KINDS,
+    spark: SparkSession, entries: Sequence[Version], table: Callable[[str], DataFrame]
 ) -> list[Model]:
-    """Load models of some `kinds` from the `saved_models`, `model_weights` and `tree_nodes` tables.
+    """Load versions from the `model_weights` and `tree_nodes` that `table` gives by name."""
 
-    A horizon's current model is the one with the highest version.
-    """
-    entries = sorted(saved.collect(), key=lambda e: (e.horizon, e.model_version, e.model_id))
-    if current_only:
-        entries = {entry.horizon: entry for entry in entries}.values()
-    entries = [entry for entry in entries if entry.kind in kinds]
-
-    def fetch(table: DataFrame | None, linear: bool) -> pa.Table | None:
+    def fetch(name: str, linear: bool) -> pa.Table | None:
         ids = [entry.model_id for entry in entries if (entry.kind == RIDGE) == linear]
         if not ids:
             return None
-        rows = table.where(F.col("model_id").isin(ids)).limit(MAX_LOADED_NODES + 1).toArrow()
+        rows = table(name).where(F.col("model_id").isin(ids)).limit(MAX_LOADED_NODES + 1).toArrow()
         if len(rows) > MAX_LOADED_NODES:
             raise ValueError(f"Models {ids} have more than {MAX_LOADED_NODES:,} nodes together")
         return rows
 
-    weight_rows, node_rows = together(
-        saved.sparkSession, lambda: fetch(weights, True), lambda: fetch(nodes, False)
+    weight_rows, node_rows, intercepts = together(
+        spark,
+        lambda: fetch("model_weights", True),
+        lambda: fetch("tree_nodes", False),
+        lambda: entries and dict(table("saved_models").select("model_id", "intercept").collect()),
     )
 
-    def build(entry: Row) -> Model:
+    def build(entry: Version) -> Model:
         is_own = pc.field("model_id") == entry.model_id
-        model = Model(entry.horizon, entry.kind, entry.intercept)
-        model = replace(model, model_id=entry.model_id, version=entry.model_version)
+        model = Model(entry.horizon, entry.kind, intercepts[entry.model_id])
+        model = replace(model, model_id=entry.model_id, version=entry.version)
         if entry.kind != RIDGE:
             return replace(model, trees=Trees.from_nodes(node_rows.filter(is_own)))
         own_weights = weight_rows.filter(is_own).sort_by("feature_index")["weight"]
@@ -72,17 +76,50 @@ def save_models(models: Sequence[Model], folder: Location) -> None:
     writer.option("partitionOverwriteMode", "dynamic").parquet(folder.path, mode="overwrite")
 
 
-def load_models(folder: Location) -> list[Model]:
+def _records(folder: Location) -> DataFrame:
+    return folder.spark.read.schema(from_arrow_schema(MODEL_SCHEMA)).parquet(folder.path)
+
+
+def load_models(folder: Location, horizons: Sequence[int] = tuple(HORIZONS)) -> list[Model]:
     """The models that `save_models` left in a folder, by horizon."""
-    records = folder.spark.read.schema(from_arrow_schema(MODEL_SCHEMA)).parquet(folder.path)
-    rows = [row for batch in records.toArrow().to_batches() for row in batch.to_struct_array()]
+    records = _records(folder).where(F.col("horizon").isin(*horizons)).toArrow()
+    rows = [row for batch in records.to_batches() for row in batch.to_struct_array()]
     return sorted(map(Model.from_record, rows), key=lambda model: model.horizon)
 
 
+def versions_in(folder: Location) -> list[Version]:
+    """What `save_models` left in a folder, without loading it."""
+    saved = _records(folder).where("version is not null").select(*Version._fields[:-1])
+    return [Version(*row, folder.path) for row in saved.collect()]
+
+
+def current_versions(versions: Iterable[Version]) -> list[Version]:
+    """Each horizon's current model, which is its highest version. The last of equal ones counts."""
+    return list({known.horizon: known for known in sorted(versions, key=lambda v: v[:3])}.values())
+
+
+def as_next_versions(results: Sequence[Result], known: Sequence[Version]) -> list[Result]:
+    """Number each model as its horizon's next version, and give it an unused id if it has none."""
+    newest = {current.horizon: current.version for current in current_versions(known)}
+    unused_ids = count(max((version.model_id for version in known), default=0) + 1)
+
+    def numbered(model: Model) -> Model:
+        model_id = next(unused_ids) if model.model_id is None else model.model_id
+        return replace(model, model_id=model_id, version=newest.get(model.horizon, 0) + 1)
+
+    return [result._replace(model=numbered(result.model)) for result in results]
+
+
 def model_name(horizon: int) -> str:
     return f"aqi_{target_name(horizon)}_model"
 
 
+def describe_saved(saved: DataFrame) -> DataFrame:
+    """The rows of a `saved_models` table in the leading columns of the registry."""
+    name = F.coalesce(*[F.when(F.col("horizon") == h, model_name(h)) for h in HORIZONS])
+    return saved.select("horizon", name.alias("model_name"), "model_version", "model_id", "kind")
+
+
 class Registry:
     """An append-only table of model versions with their metrics, and a saved copy of each."""
 
@@ -93,36 +130,42 @@ class Registry:
     def entries(self) -> DataFrame:
         return self.table.read(REGISTRY_DDL)
 
-    def adopt(self, models: Sequence[Model], location: str) -> None:
-        """List the versions that are saved elsewhere, unless they are listed already."""
-        listed = set(self.entries().select("horizon", "model_version").collect())
-        entries = [
-            (m.horizon, model_name(m.horizon), m.version, m.model_id, m.kind, *[None] * 4, location)
-            for m in models
-            if (m.horizon, m.version) not in listed
-        ]
-        self._append(entries)
+    def registered(self) -> DataFrame:
+        """The entries that were registered here, as opposed to adopted."""
+        return self.entries().where("description is not null")
+
+    def versions(self) -> list[Version]:
+        """The versions whose copies are kept here."""
+        rows = self.registered().select("horizon", "model_version", "model_id", "kind").collect()
+        return [Version(*row, self._folder_of(*row[:2]).path) for row in rows]
+
+    def adopt(self, saved: DataFrame, location: str) -> None:
+        """List the versions of a `saved_models` table, unless they are listed already."""
+        entries = describe_saved(saved).withColumn("location", F.lit(location))
+        unlisted = entries.join(self.entries(), ["horizon", "model_version"], "left_anti")
+        self._append(self.entries().limit(0).unionByName(unlisted, allowMissingColumns=True))
 
     def register(self, results: Sequence[Result]) -> DataFrame:
-        """Save each result's model as its horizon's next version, and return the new entries.
+        """Save and list models that have their ids and versions, and return the new entries.
 
         An entry is written only after its model, so every listed version can be loaded.
         """
-        newest = dict(self.entries().groupBy("horizon").max("model_version").collect())
 
         def save(result: Result) -> tuple:
-            horizon, kind = result.model.horizon, result.model.kind
-            name, version = model_name(horizon), newest.get(horizon, 0) + 1
-            folder = self.folder / name / f"v{version}"
-            save_models([replace(result.model, version=version)], folder)
-            description = f"Best model ({kind}) for {target_name(horizon)} AQI forecast"
-            identity = horizon, name, version, result.model.model_id, kind, description
-            return *identity, result.rmse, result.mae, result.r2, folder.path
-
-        saves = [partial(save, result) for result in results]
-        return self._append(together(self.folder.spark, *saves))
-
-    def _append(self, entries: list[tuple]) -> DataFrame:
-        rows = small_table(self.folder.spark, entries, REGISTRY_DDL)
-        rows.coalesce(1).write.parquet(self.table.path, mode="append")
-        return rows
+            model, horizon = result.model, result.model.horizon
+            folder = self._folder_of(horizon, model.version)
+            save_models([model], folder)
+            description = f"Best model ({model.kind}) for {target_name(horizon)} AQI forecast"
+            identity = horizon, model_name(horizon), model.version, model.model_id, model.kind
+            return *identity, description, result.rmse, result.mae, result.r2, folder.path
+
+        spark = self.folder.spark
+        entries = together(spark, *[partial(save, result) for result in results])
+        return self._append(small_table(spark, entries, REGISTRY_DDL))
+
+    def _folder_of(self, horizon: int, version: int) -> Location:
+        return self.folder / model_name(horizon) / f"v{version}"
+
+    def _append(self, entries: DataFrame) -> DataFrame:
+        entries.coalesce(1).write.parquet(self.table.path, mode="append")
+        return entries

@@ -57,7 +57,8 @@ class Location:
         paths = [folder.path for folder in folders if folder.exists()]
         if not paths:
             return small_table(self.spark, [], ddl)
-        return self.spark.read.schema(ddl).option("basePath", self.path).parquet(*paths)
+        options = {} if values is None else {"basePath": self.path}
+        return self.spark.read.schema(ddl).options(**options).parquet(*paths)
 
     @contextmanager
     def temporary(self, prefix: str) -> Iterator["Location"]:

@@ -6,8 +6,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from smogcast.sources.keyed_table import KeyedTable
 from smogcast.sources.storage import Location, shared_folder
 
+# A stream compacts its own tables after so many batches.
+BATCHES_PER_COMPACTION = 24
+
 
 class Batch(NamedTuple):
     """A micro-batch, with a folder for intermediate results that goes when the batch is done."""
@@ -17,6 +21,11 @@ class Batch(NamedTuple):
     scratch: Location
 
 
+def state_table(folder: Location, ddl: str, key: list[str]) -> KeyedTable:
+    """A table that only its stream writes to, so no other job can compact it."""
+    return KeyedTable(folder, ddl, key, compact_every=BATCHES_PER_COMPACTION)
+
+
 def start(
     stream: DataFrame,
     handle: Callable[[Batch], object],

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from smogcast.operators.features import is_clean
 from smogcast.operators.merge import keep_last, readable, timed
 from smogcast.schema import KEY, KEY_DDL, READINGS_PER_DAY
-from smogcast.sources.keyed_table import KeyedTable, by_period, by_station
+from smogcast.sources.keyed_table import by_period, by_station
 from smogcast.sources.storage import Location
-from smogcast.streaming.batches import Batch
+from smogcast.streaming.batches import Batch, state_table
 
 
 class FrozenFeedMonitor:
@@ -28,7 +28,7 @@ class FrozenFeedMonitor:
 
     def __init__(self, folder: Location, length: int = READINGS_PER_DAY):
         self.length = length
-        self.table = KeyedTable(folder, self._DDL, ["station_id"]).open(by_station())
+        self.table = state_table(folder, self._DDL, ["station_id"]).open(by_station(folder.spark))
 
     def __call__(self, batch: Batch) -> None:
         arrived = readable(timed(batch.rows)).select(*KEY, "seq", (F.col("aqi") + 0.0).alias("aqi"))
@@ -49,7 +49,7 @@ class FrozenFeedMonitor:
             .withColumn("distinct_aqi", F.size(F.array_distinct("newest.aqi")))
             .withColumn("is_frozen", F.expr(f"n_readings = {self.length} and distinct_aqi = 1"))
         )
-        self.table.upsert((batch.scratch / "statuses").save(statuses))
+        self.table.upsert(statuses)
 
     def report(self) -> DataFrame:
         return self.table.read().drop("newest")
@@ -74,8 +74,8 @@ class QualityMonitor:
 
     def __init__(self, folder: Location, period: str = "month"):
         by_ts, by_date = by_period("ts", period), by_period("obs_date", period)
-        self.readings = KeyedTable(folder / "readings", self._READINGS_DDL, KEY).open(by_ts)
-        self.days = KeyedTable(folder / "days", self._REPORT_DDL, self._DAY).open(by_date)
+        self.readings = state_table(folder / "readings", self._READINGS_DDL, KEY).open(by_ts)
+        self.days = state_table(folder / "days", self._REPORT_DDL, self._DAY).open(by_date)
 
     def __call__(self, batch: Batch) -> None:
         received = readable(timed(batch.rows)).select(
@@ -89,19 +89,19 @@ class QualityMonitor:
         partitions = self.readings.partitions_of(arrived)
         known = self.readings.read(partitions).join(arrived, KEY, "left_semi")
         uncounted = arrived.join(known.where(F.col("batch") == batch.number), KEY, "left_anti")
-        updated = _combine(known.unionByName(uncounted), batch.number)
-        self.readings.upsert((batch.scratch / "readings").save(updated))
+        self.readings.upsert(_combine(known.unionByName(uncounted), batch.number))
 
         obs_date = F.col("ts").cast("date").alias("obs_date")
-        days = self.readings.read(partitions).groupBy("station_id", obs_date).agg(
+        dated = self.readings.read(partitions).select("*", obs_date)
+        touched = dated.join(arrived.select("station_id", obs_date), self._DAY, "left_semi")
+        days = touched.groupBy(self._DAY).agg(
             F.sum("n_received").alias("n_received"),
             F.count("*").alias("n_readings"),
             F.count_if("is_incomplete").alias("n_incomplete"),
             F.count_if("lacks_aqi").alias("n_missing_aqi"),
             F.max("ts").alias("last_ts"),
         )
-        touched = days.join(arrived.select("station_id", obs_date).distinct(), self._DAY)
-        self.days.upsert((batch.scratch / "days").save(touched))
+        self.days.upsert(days)
 
     def report(self) -> DataFrame:
         return self.days.read()

@@ -2,25 +2,21 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smogcast.models.model import Model
-from smogcast.operators.features import RECENT_ROWS, clean, latest_features
+from smogcast.operators.features import RECENT_ROWS, latest_features, recent_rows
 from smogcast.operators.forecast import FORECAST_DDL, forecast
 from smogcast.operators.merge import keep_last, readable, timed, unreadable
-from smogcast.operators.skew import join_stations
-from smogcast.schema import VALUES
+from smogcast.operators.skew import of_stations
+from smogcast.schema import KEY, VALUES, VALUES_DDL
 from smogcast.session import together
 from smogcast.sources.feature_store import FeatureTable
-from smogcast.sources.keyed_table import KeyedTable, by_station
+from smogcast.sources.keyed_table import by_station
 from smogcast.sources.storage import Location
-from smogcast.streaming.batches import Batch
-
-# How far before a batch a station's recent rows usually begin. This affects only what is read.
-USUAL_REACH = timedelta(days=7)
+from smogcast.streaming.batches import Batch, state_table
 
 
 @dataclass(frozen=True)
@@ -39,51 +35,77 @@ class FeatureUpsert:
             lambda: (batch.scratch / "readings").save(newest),
             lambda: (self.quarantine / f"batch={batch.number}").save(unreadable(rows)),
         )
-        self.features.upsert_newer(readings)
+        self.features.upsert_live(readings)
         return readings
 
 
+def _tails(rows: DataFrame) -> DataFrame:
+    """For each station, its `recent` clean rows, oldest first, and its highest `live_seq`."""
+    recent = F.sort_array(F.collect_list(F.struct("ts", *VALUES))).alias("recent")
+    highest = rows.groupBy("station_id").agg(F.max("live_seq").alias("live_seq"))
+    return highest.join(recent_rows(rows).groupBy("station_id").agg(recent), "station_id", "left")
+
+
+def _rows_of(tails: DataFrame) -> DataFrame:
+    """The rows of tails. An empty tail gives a row of nulls, which carries its `live_seq`."""
+    return tails.select("station_id", "live_seq", F.inline_outer("recent"))
+
+
 class ForecastRefresh:
     """After each upsert, forecasts again for the stations that the batch touched.
 
-    One late row shifts every later lag, so a station's features are computed afresh from the
-    table rather than kept as running state.
+    A forecast needs only a station's recent clean rows, so those are kept in a table of tails and
+    merged with each batch. The feature table is read just for the stations where that isn't enough,
+    and for all of them once if something else has written to it.
     """
 
     def __init__(self, upsert: FeatureUpsert, models: Sequence[Model], folder: Location):
-        self.upsert, self.models = upsert, models
-        self.forecasts = KeyedTable(folder, FORECAST_DDL, ["station_id", "horizon"])
-        self.forecasts.open(by_station(), lambda: self._forecast(upsert.features.read()))
+        self.upsert, self.models, self.source = upsert, models, upsert.features.table
+        self._last_seen = folder / "_last_upload_seen"
+        recent = f"array<struct<ts timestamp_ntz, {VALUES_DDL}>>"
+        ddl = f"station_id string, live_seq bigint, recent {recent}"
+        self.tails = state_table(folder / "tails", ddl, ["station_id"])
+        self.forecasts = state_table(folder, FORECAST_DDL, ["station_id", "horizon"])
+        if not self.tails.exists():
+            self._last_seen.write_text(str(self.source.last_upload()))
+        self.tails.open(by_station(folder.spark), lambda: _tails(self.source.read()))
+        self.forecasts.open(by_station(folder.spark), lambda: self._forecast(self.tails.read()))
+
+    def __call__(self, batch: Batch) -> None:
+        is_in_step = self._last_seen.read_text() == str(self.source.last_upload())
+        readings = self.upsert(batch)
+        tails = self._advance(readings, batch.scratch) if is_in_step else _tails(self.source.read())
+        tails = (batch.scratch / "tails").save(tails)
+        fresh = (batch.scratch / "fresh").save(self._forecast(tails))
+        earlier = self.forecasts.read().join(tails, "station_id", "left_semi")
+        lost = earlier.join(fresh, self.forecasts.key, "left_anti")
+        together(
+            batch.scratch.spark,
+            lambda: self.tails.upsert(tails),
+            lambda: self.forecasts.upsert(fresh, delete=lost),
+        )
+        self._last_seen.write_text(str(self.source.last_upload()))
 
-    def _forecast(self, observations: DataFrame) -> DataFrame:
-        return forecast(latest_features(observations), self.models)
+    def _forecast(self, tails: DataFrame) -> DataFrame:
+        return forecast(latest_features(_rows_of(tails)), self.models)
 
-    def _recent_history(
-        self, readings: DataFrame, touched: DataFrame, scratch: Location
-    ) -> DataFrame:
-        """Rows of the `touched` stations that include all that their forecasts need.
+    def _advance(self, readings: DataFrame, scratch: Location) -> DataFrame:
+        """The tails of the stations that have `readings`.
 
-        For most stations the partitions from shortly before the batch on are enough. Of the older
-        ones only the station ids are read, to find those that hold rows of the other stations.
+        A tail can't tell what lies before it when it has lost a row, nor whether a reading that came
+        out of the log's order was corrected by a row that isn't clean.
         """
-        table = self.upsert.features.table
-        reach = table.partitions_of(readings.withColumn("ts", F.col("ts") - USUAL_REACH))
-        names = set(table.partitions())
-        older = {name for name in names if not reach or name < min(reach)}
-        recent = join_stations(table.read(names - older), touched, "ts", "left_semi")
-
-        lengths = clean(recent).groupBy("station_id").count()
-        served = lengths.where(F.col("count") >= RECENT_ROWS)
-        short = (scratch / "short").save(touched.join(served, "station_id", "left_anti"))
-        holdings = table.read_with_partition(older).select("station_id", "part").distinct()
-        needed = holdings.join(short, "station_id", "left_semi").select("part").distinct().collect()
-        earlier = table.read(row.part for row in needed)
-        return recent.unionByName(join_stations(earlier, short, "ts", "left_semi"))
-
-    def __call__(self, batch: Batch) -> None:
-        readings = self.upsert(batch)
-        touched = (batch.scratch / "touched").save(readings.select("station_id").distinct())
-        observations = self._recent_history(readings, touched, batch.scratch)
-        fresh = (batch.scratch / "fresh").save(self._forecast(observations))
-        earlier = self.forecasts.read().join(touched, "station_id", "left_semi")
-        self.forecasts.upsert(fresh, delete=earlier.join(fresh, self.forecasts.key, "left_anti"))
+        known = self.tails.read(self.tails.partitions_of(readings))
+        known = known.join(readings, "station_id", "left_semi")
+        arrived = readings.withColumnRenamed("seq", "live_seq")
+        merged = _tails(_rows_of(known).join(arrived, KEY, "left_anti").unionByName(arrived))
+        before = known.selectExpr("station_id", "live_seq as seen", "array_size(recent) as length")
+        firsts = readings.groupBy("station_id").agg(F.min("seq").alias("first_seq"))
+        has_shrunk = f"length = {RECENT_ROWS} and coalesce(array_size(recent), 0) < length"
+        judged = merged.join(firsts, "station_id").join(before, "station_id", "left")
+        is_unsure = f"coalesce(first_seq <= seen or {has_shrunk}, false) as is_unsure"
+        judged = (scratch / "judged").save(judged.selectExpr(*merged.columns, is_unsure))
+        sure, unsure = judged.where("not is_unsure").drop("is_unsure"), judged.where("is_unsure")
+        if unsure.isEmpty():
+            return sure
+        return sure.unionByName(_tails(of_stations(self.source.read(), unsure)))

@@ -12,7 +12,8 @@ EAGER_JOBS = """
     station_ridge_models station_model_selection walk_forward_validation ridge_penalty_search
     forecast_document ridge_forecast explain_horizons shap_summary approx_shap_importance
     raw_to_forecast retrain_forecast_explain stream_live_ingest stream_forecast_refresh
-    stream_frozen_feed stream_quality_monitor
+    stream_frozen_feed stream_quality_monitor full_cycle model_release forecast_on_request
+    forecast_intervals alert_history feature_table_compaction
 """.split()
 
 

@@ -3,11 +3,15 @@ from pathlib import Path
 
 import pytest
 
-from smogcast.plans.publish import feature_table_upsert
+from smogcast.plans.publish import (
+    feature_store_catalog,
+    feature_table_compaction,
+    feature_table_upsert,
+)
 from smogcast.plans.run import Run
 from smogcast.schema import KEY, OBSERVATION_DDL
-from smogcast.session import BROADCAST_ROWS, DAILY_PARTITIONS_ABOVE
-from smogcast.sources.feature_store import FeatureTable, read_view
+from smogcast.session import DAILY_PARTITIONS_ABOVE
+from smogcast.sources.feature_store import TABLE, VIEW, FeatureStore, FeatureTable
 from smogcast.sources.keyed_table import KeyedTable, by_period
 from smogcast.sources.storage import Location
 from tests.support import NAN, at, frame, land, logged, observation, tuples
@@ -30,15 +34,38 @@ def table(spark, workspace):
     return keyed.open(by_period("ts"), lambda: rows(spark, {0: 1.0, 1: 2.0, APRIL: 3.0}))
 
 
-@pytest.mark.parametrize("broadcast_rows", [1, 2])
-def test_an_upsert_rewrites_only_its_partitions(spark, table, workspace, configure, broadcast_rows):
-    configure(BROADCAST_ROWS, broadcast_rows)
-    april = set(Path(workspace, "rows/part=2025-04").iterdir())
+def files(workspace, folder):
+    return set(Path(workspace, folder).rglob("*.parquet"))
+
+
+def test_an_upsert_writes_only_its_own_rows(spark, table, workspace):
+    stored = files(workspace, "rows")
     for _ in range(2):
         table.upsert(rows(spark, {1: None, 2: 9.0}))
         assert content(table) == [1, None, 9, 3]
-    assert set(Path(workspace, "rows/part=2025-04").iterdir()) == april
-    assert not list(Path(workspace, "staged").iterdir())
+    assert files(workspace, "rows") == stored
+    assert table.appended().count() == 4
+
+
+def test_compaction_rewrites_only_the_partitions_with_uploads(spark, table, workspace):
+    april = files(workspace, "rows/part=2025-04")
+    table.upsert(rows(spark, {1: 5.0, 2: 9.0}))
+    table.upsert(rows(spark, {1: None}))
+    table.compact()
+    assert content(table) == [1, None, 9, 3]
+    assert spark.read.parquet(f"{workspace}/rows").count() == 4
+    assert files(workspace, "rows/part=2025-04") == april
+    assert not files(workspace, "appended") | files(workspace, "staged")
+
+
+def test_the_highest_live_row_wins_across_compactions(spark, workspace):
+    features = FeatureTable(Location(spark, workspace)).open(lambda: rows(spark, {0: 1.0}))
+    features.upsert_live(rows(spark, {0: 9.0}).selectExpr("*", "9L as seq"))
+    features.table.compact()
+    features.upsert_live(rows(spark, {0: 3.0}).selectExpr("*", "3L as seq"))
+    assert content(features) == [9]
+    features.upsert(rows(spark, {0: 7.0}))
+    assert content(features) == [7]
 
 
 def test_a_table_keeps_the_partitioning_it_was_created_with(spark, table):
@@ -58,6 +85,8 @@ def test_a_large_feature_table_is_partitioned_by_day(spark, data, workspace, con
 def test_deleting_the_last_key_of_a_partition_empties_it(spark, table):
     table.upsert(rows(spark, {}), delete=rows(spark, {APRIL: None}))
     assert content(table) == [1, 2]
+    table.compact()
+    assert content(table) == [1, 2]
     table.upsert(rows(spark, {APRIL: 4.0}))
     assert content(table) == [1, 2, 4]
 
@@ -70,6 +99,7 @@ def test_a_stop_while_a_partition_is_replaced_loses_nothing(spark, table, worksp
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(KeyedTable, "_publish", stop_halfway)
         table.upsert(rows(spark, {1: 7.0}))
+        table.compact()
 
     assert content(table.open(by_period("ts"))) == [1, 7, 3]
     table.upsert(rows(spark, {1: 8.0}))
@@ -88,15 +118,40 @@ def test_outcomes_say_what_happened_to_each_key(spark, data, workspace):
     assert [row[3:] for row in first] == [row[3:] for row in second]
 
 
-def test_the_view_is_defined_once_and_follows_the_table(spark, workspace):
-    features = FeatureTable(Location(spark, workspace)).open(lambda: rows(spark, {}))
-    assert content(features) == []
+def test_the_view_is_defined_once_and_follows_the_table_in_any_session(spark, workspace):
+    store = FeatureStore(Location(spark, workspace))
+    features = store.open_table(TABLE, lambda: rows(spark, {}))
+    store.define(VIEW)
+    store.define(VIEW._replace(description="Another", columns=("ts",)))
+    assert content(store) == []
     features.upsert(rows(spark, {0: 4.0}))
-    assert content(features) == [4]
     features.upsert(rows(spark, {0: 5.0}))
-    view = read_view(features.table.location, lambda: pytest.fail("The view exists"))
-    assert tuples(view, "ts", "aqi") == [(at(0), 5)]
-    assert not FeatureTable(Location(spark, workspace), version=2).exists()
+
+    later = FeatureStore(Location(spark.newSession(), workspace))
+    assert tuples(later.read("aqi_feature_view", 1), "ts", "aqi") == [(at(0), 5)]
+    assert {x.description for x in later.definitions()} == {TABLE.description, VIEW.description}
+    with pytest.raises(LookupError):
+        later.read("aqi_features", 2)
+
+
+def test_the_catalog_counts_values_through_the_table_and_the_view(spark, data):
+    csv_line = {"seq": 0, "station_id": "csv", "line_text": "2025-03-01 00:00" + ",1" * 15}
+    land(data, training_csv_lines=[csv_line], stored_features=[observation("a", 0, aqi=NAN)] * 2)
+    catalog = {row[:3]: row[3:] for row in feature_store_catalog(spark, data).collect()}
+    assert len(catalog) == 34
+    assert catalog["aqi_features", 1, "ts"] == ("table", TABLE.description, None, 1, True, True, 2, 2)
+    view = "view", VIEW.description, "aqi_features"
+    assert catalog["aqi_feature_view", 1, "aqi"] == (*view, 10, False, False, 2, 1)
+
+
+def test_compacting_again_removes_nothing(spark, data, workspace):
+    live = [logged(seq, observation("a", 0, aqi=10.0 * seq, co=NAN)) for seq in (2, 1)]
+    history = [logged(7, observation("a", hours)) for hours in (0, 1)]
+    land(data, stored_features=[observation("a", 0)] * 2, history_rows=history, live_rows=live)
+    day = at(0).date()
+    assert feature_table_compaction(spark, data, workspace).collect() == [(day, 1, 4, 2, 3, 1, 21)]
+    again = feature_table_compaction(spark, data, workspace, skip_logs=True)
+    assert again.collect() == [(day, 2, 0, 2, 0, 1, 21)]
 
 
 def test_only_an_unreadable_store_falls_back_to_the_csv(spark, data):

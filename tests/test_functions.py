@@ -97,7 +97,9 @@ def test_only_a_whole_object_counts_as_json(spark):
     # Bodies made up and corrupted for this test.
     cut = ['{"a": 1', '{"a": 1, "b": [2', '{"a": 1,}', '{"a": 1}x', '{"a": 1}{}', '{"a": 1},{}']
     others = [None, "", "null", "7", '"a"', "[]", '[{"a": 1}]', "<html>", "{'a': 1}", '{"a": 1}]']
-    cases = dict.fromkeys(objects, True) | dict.fromkeys(cut + others, False)
+    # Bodies made up for this test, which try to close the list that they are read in.
+    forged = ['{"a":1},{"_closed":true}] junk', '{"a":1},{"_seal":"' + "0" * 32 + '"}] junk']
+    cases = dict.fromkeys(objects, True) | dict.fromkeys(cut + others + forged, False)
     check(spark, lambda body: json_object(body, "a: double").isNotNull(), cases, "string")
 
 

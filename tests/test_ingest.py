@@ -112,7 +112,7 @@ def test_a_restricted_scan_filters_at_the_source(spark, data):
     earlier = {"chunk_start": date(2024, 7, 1), "chunk_end": date(2024, 7, 31)}
     payloads = fetch("a", WEATHER) + fetch("b", WEATHER) + fetch("a", WEATHER, **earlier)
     land(data, hourly_payloads=payloads)
-    scan = ingest.weather_hourly_scan(spark, data, station_ids=["a"], start=DAY, end=DAY)
+    scan = ingest.weather_hourly_scan(spark, data, stations=["a"], start_date=DAY, end_date=DAY)
     assert tuples(scan, "station_id", "chunk_start") == [("a", DAY)] * 3
     file_scan = scan._jdf.queryExecution().sparkPlan().collectLeaves().head()
     pushed = file_scan.metadata().apply("PushedFilters")

@@ -8,15 +8,14 @@ import pyarrow as pa
 import pytest
 
 from smogcast.__main__ import main
-from smogcast.models.boosting import fit_boosting
-from smogcast.models.forest import fit_forest
-from smogcast.models.growth import BoostingSettings, ForestSettings
+from smogcast.models.mllib import fit_boosting, fit_forest
 from smogcast.models.model import MODEL_SCHEMA, Model, Result, matrix
 from smogcast.models.ridge import fit_ridge
 from smogcast.models.selection import winners
+from smogcast.models.settings import BoostingSettings, ForestSettings
 from smogcast.plans import chains, forecasting, ingest, publish, training
 from smogcast.plans.run import Run
-from smogcast.schema import FEATURES
+from smogcast.schema import FEATURES, KEY
 from smogcast.sources import model_store
 from smogcast.sources.documents import find_document
 from smogcast.sources.storage import Location
@@ -42,10 +41,11 @@ def test_saving_replaces_a_horizons_model_exactly(spark, small_data, saved_model
             assert loaded.predict(x).tolist() == model.predict(x).tolist()
 
 
-def test_forecasting_needs_a_model_for_every_horizon(spark, small_data, saved_models, workspace):
+def test_forecasting_needs_a_model_for_every_horizon(spark, data, saved_models, workspace):
+    land(data, stored_features=[])
     model_store.save_models(saved_models[:1], Location(spark, workspace) / "models")
     with pytest.raises(ValueError, match=r"no model for horizons \[2, 3\]"):
-        forecasting.forecast_3day(spark, small_data, workspace)
+        forecasting.forecast_3day(spark, data, workspace)
 
 
 def test_a_model_for_other_features_is_refused(saved_models):
@@ -105,7 +105,7 @@ def test_retrained_forecasts_are_explained_in_full(spark, odd_data, workspace, c
     written = spark.read.parquet(f"{workspace}/forecasts").orderBy("station_id", "horizon")
     rounded = [round(prediction, 1) for prediction in totals.prediction.tolist()]
     assert [row.predicted_aqi for row in written.collect()] == rounded
-    assert training.model_metrics_log(spark, odd_data, workspace).count() == 3
+    assert training.model_metrics_log(spark, odd_data, workspace).count() == 9 + 3
 
 
 def test_documents_are_found_by_station_and_replaced_on_a_rerun(spark, small_data, data, workspace):
@@ -134,11 +134,54 @@ def test_the_whole_chain_can_be_stopped_and_run_again(spark, small_data, workspa
     assert_same(forecasts, run_sql("raw_to_forecast", small_data))
 
 
-def test_separate_jobs_in_one_workspace_equal_the_chain(spark, small_data, workspace, tmp_path):
-    ingest.backfill_history(spark, small_data, workspace)
-    ingest.live_poll_append(spark, small_data, workspace)
-    publish.merged_history(spark, small_data, workspace)
-    publish.publish_feature_table(spark, small_data, workspace)
-    output = str(tmp_path / "output")
+def test_training_adds_a_version_that_serves_and_hides_none(spark, odd_data, workspace):
+    saved = tuples(training.model_metrics_log(spark, odd_data, workspace), "horizon", "model_version")
+    assert not Path(workspace).exists()
+    training.train_and_register(spark, odd_data, workspace, [fit_ridge])
+
+    log = training.model_metrics_log(spark, odd_data, workspace).collect()
+    assert sorted((x.horizon, x.model_version) for x in log) == sorted([*saved, (1, 4), (2, 4), (3, 4)])
+    assert len({row.model_id for row in log} - {None}) == 12 and all(row.rmse for row in log)
+    assert Run(spark, odd_data, workspace).registry.entries().count() == 12
+    scored = forecasting.batch_scoring(spark, odd_data, workspace).select("horizon", "model_id")
+    newest = sorted((row.horizon, row.model_id) for row in log if row.model_version == 4)
+    assert sorted(scored.distinct().collect()) == newest
+
+
+def test_a_release_serves_the_registered_winners(spark, small_data, workspace):
+    released = forecasting.model_release(spark, small_data, workspace).toPandas()
+    best = run_sql("best_model_registry", small_data).to_pandas()
+    before = run_sql("forecast_3day", small_data).to_pandas()
+    after = forecasting.forecast_3day(spark, small_data, workspace).toPandas()
+    for forecasts, side in [(before, "old"), (after, "new")]:
+        both = released.merge(forecasts).merge(best)
+        assert len(both) == len(released) == len(forecasts)
+        assert both[f"{side}_aqi"].equals(both.predicted_aqi) and both.new_kind.equals(both.kind)
+    assert set(zip(released.old_version, released.new_version)) == {(3, 4)}
+    assert (released.old_aqi != released.new_aqi).any()
+    changes = np.array(["none", "raised", "cleared", "kept"])
+    assert (released.alert_change == changes[2 * (released.old_aqi > 150) + (released.new_aqi > 150)]).all()
+
+
+def test_separate_jobs_in_one_workspace_equal_the_full_cycle(spark, small_data, workspace, tmp_path):
+    def assert_key(result, *key):
+        assert result.groupBy(*key).count().where("count > 1").isEmpty()
+
+    arguments = spark, small_data, workspace
+    assert_key(ingest.backfill_history(*arguments), "station_id", "fetched_at", "chunk_start", "pos")
+    assert_key(ingest.live_poll_append(*arguments), "station_id", "fetched_at")
+    assert_key(publish.parse_mixed_timestamps(*arguments), "source", "seq")
+    assert_key(publish.merged_history(*arguments), *KEY)
+    assert_same(publish.publish_feature_table(*arguments), run_sql("publish_feature_table", small_data))
+    assert_key(publish.publish_feature_table(*arguments, source="training_csv"), *KEY)
+    assert report(workspace, "publication")["source"] == "training_csv"
+    assert_key(training.train_and_register(*arguments, [fit_ridge]), "horizon", "kind")
+    output, other = str(tmp_path / "output"), str(tmp_path / "other")
     main(["forecast_3day", small_data, "--workspace", workspace, "--output", output])
-    assert_same(spark.read.parquet(output), run_sql("raw_to_forecast", small_data).drop("n_rows"))
+
+    cycle = chains.full_cycle(spark, small_data, other, [fit_ridge]).toArrow()
+    forecasts = spark.read.parquet(output).drop("current_category")
+    assert_same(forecasts, cycle.select(forecasts.columns))
+    assert set(cycle["model_version"].to_pylist()) == {4}
+    assert cycle["rmse"] == cycle["ridge_rmse"] != cycle["previous_rmse"]
+    assert spark.read.parquet(f"{other}/explanations/importance").count() == 75

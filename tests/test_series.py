@@ -9,8 +9,9 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from smogcast.operators import series, skew
-from smogcast.operators.features import featurize, training_frame
+from smogcast.operators.features import featurize, latest_features, training_frame
 from smogcast.operators.quality import frozen_runs, gaps
+from smogcast.plans.run import Run
 from smogcast.schema import KEY
 from smogcast.session import BROADCAST_ROWS, SLICE_ROWS, small_table
 from smogcast.sources.inputs import read_table
@@ -81,6 +82,24 @@ def test_a_dominant_bursty_station_is_cut_evenly_and_exactly(spark, configure):
     assert dict(verdicts.groupBy("is_right").count().collect()) == {True: 120_000}
 
 
+def test_marks_are_sorted_in_ranges_and_rows_meet_few_slices(spark, configure, monkeypatch):
+    configure(SLICE_ROWS, 2_000)
+    monkeypatch.setattr(series, "MARKS_PER_RANGE", 8_000)
+    laid_out = series.sliced(bursty_network(spark), before=71, after=72).toArrow().to_pandas()
+    assert laid_out.groupby(["station_id", "slice_no"]).size().max() < 2.5 * 2_000
+    assert laid_out.groupby(KEY).size().max() == 2
+    assert laid_out.groupby(KEY).is_own.sum().tolist() == [1] * 120_000
+
+
+def test_the_latest_features_take_one_filtered_scan_and_no_job_to_plan(spark, small_data):
+    stored = Run(spark, small_data).stored()
+    spark.sparkContext.setJobGroup("planning", "builds a plan")
+    plan = latest_features(stored)._jdf.queryExecution().executedPlan().toString()
+    assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    assert "PushedFilters: [IsNotNull(" in plan and "Partial" in plan
+
+
 def test_slices_grow_instead_of_multiplying(spark, configure, monkeypatch):
     configure(SLICE_ROWS, 10)
     monkeypatch.setattr(skew, "MAX_CUTS", 12)

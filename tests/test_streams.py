@@ -11,7 +11,7 @@ from smogcast.plans import streams
 from smogcast.session import BATCH_BYTES
 from smogcast.sources.inputs import stream_table
 from smogcast.sources.storage import Location
-from smogcast.streaming import batches, pairing
+from smogcast.streaming import batches, pairing, upserts
 from smogcast.streaming.monitors import FrozenFeedMonitor
 from tests.support import (
     NAN,
@@ -137,3 +137,29 @@ def test_forecasts_come_and_go_with_the_live_rows(spark, small_data, data, works
         assert tuples(forecasts.where("horizon = 1"), "station_id", "current_aqi") == current
         assert_same(forecasts, run_sql("stream_forecast_refresh", data))
     assert tuples(spark.read.parquet(f"{workspace}/quarantine/forecast_refresh"), "seq") == [(2,)]
+
+
+def test_a_batch_rewrites_nothing_and_reads_history_only_for_a_shrunken_tail(
+    spark, small_data, data, workspace, monkeypatch
+):
+    copy_tables(small_data, data, "saved_models", "model_weights", "tree_nodes")
+    stored = ramp("steady", 200) + ramp("late", 200) + ramp("spoiled", 200)
+    land(data, stored_features=stored, history_rows=[], live_rows=[])
+    streams.stream_forecast_refresh(spark, data, workspace)
+    files = set(Path(workspace, "store").rglob("*.parquet"))
+
+    looked_up, of_stations = [], upserts.of_stations
+
+    def recording(observations, stations):
+        looked_up.extend(tuples(stations, "station_id"))
+        return of_stations(observations, stations)
+
+    monkeypatch.setattr(upserts, "of_stations", recording)
+    live = [observation("steady", 200), observation("late", -9_000), observation("new", 200)]
+    live.append(observation("spoiled", 199, co=None))
+    land(data, live_rows=[logged(seq, row) for seq, row in enumerate(live)])
+    forecasts = streams.stream_forecast_refresh(spark, data, workspace)
+    assert_same(forecasts, run_sql("stream_forecast_refresh", data))
+    assert looked_up == [("spoiled",)]
+    added = set(Path(workspace, "store").rglob("*.parquet")) ^ files
+    assert spark.read.parquet(*map(str, added)).count() == len(live)

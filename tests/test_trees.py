@@ -1,19 +1,17 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-from pyspark import RDD
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
-from smogcast.models import boosting, mllib
-from smogcast.models.boosting import fit_boosting
-from smogcast.models.forest import fit_forest
-from smogcast.models.growth import BINS, BoostingSettings, ForestSettings, Grower
+from smogcast.models import growth
+from smogcast.models.mllib import fit_boosting, fit_forest
 from smogcast.models.model import KINDS, Model, matrix
 from smogcast.models.per_station import StationContest
+from smogcast.models.settings import BINS, BoostingSettings, ForestSettings
 from smogcast.plans import training
 from smogcast.schema import FEATURES, HORIZONS, KEY, KEY_DDL, TARGETS, target_name
-from smogcast.session import BLOCK_ROWS
+from smogcast.session import SLICE_ROWS
 from tests.support import at, run_sql
 
 
@@ -38,93 +36,55 @@ def lowest_error_of_any_split(x, y):
     return min(errors, default=y.var() * len(y))
 
 
-def rows_by_node(tree, x):
-    members = {0: np.arange(len(x))}
-    for node in np.flatnonzero(tree.feature >= 0):
-        goes_left = x[members[node], tree.feature[node]] <= tree.threshold[node]
-        members[tree.left[node]] = members[node][goes_left]
-        members[tree.right[node]] = members[node][~goes_left]
-    return members
-
-
-@pytest.mark.parametrize(("n_rows", "n_values"), [(1, 5), (2, 1), (BINS, 1_000), (900, 6)])
+@pytest.mark.parametrize(("n_rows", "n_values"), [(1, 5), (2, 1), (64, BINS), (900, 6)])
 def test_every_split_is_the_best_one(n_rows, n_values):
     draw = np.random.default_rng(n_rows)
-    x, y = draw.integers(n_values, size=(n_rows, 4)) / 7, draw.normal(size=n_rows)
-    tree = Grower(x).bag([np.arange(n_rows)], y, depth=6)
-    members = rows_by_node(tree, x)
-    assert len(tree.levels()) <= 7
-    for depth, level in enumerate(tree.levels()):
-        for node in level:
-            rows, is_leaf = members[node], tree.feature[node] < 0
-            assert tree.cover[node] == len(rows)
-            assert tree.value[node] == pytest.approx(y[rows].mean() * is_leaf)
-            parts = [rows] if is_leaf else [members[tree.left[node]], members[tree.right[node]]]
-            error = sum(y[part].var() * len(part) for part in parts)
-            assert depth == 6 or error == pytest.approx(lowest_error_of_any_split(x[rows], y[rows]))
-
-
-def test_neighbouring_doubles_can_be_told_apart():
-    x = np.array([[np.nextafter(1.0, 0)], [1.0]])
-    tree = Grower(x).bag([np.arange(2)], np.array([3.0, 5.0]), depth=1)
-    assert Model(1, "forest", 0.0, trees=tree).predict(x).tolist() == [3, 5]
-
-
-def test_trees_grown_together_do_not_affect_each_other():
-    (x, y), (other_x, other_y) = planted(150), planted(400, seed=1)
-    alone = Grower(x).bag([np.arange(150)], y[0], depth=8)
-    targets, tree = np.concatenate([other_y[1] * 1e6, y[0]]), np.repeat([0, 1], [400, 150])
-    together = Grower(other_x, x).grow(np.arange(550), tree, targets, depth=8)[0][1:]
-    assert together.feature.tolist() == alone.feature.tolist()
-    assert together.threshold.tolist() == alone.threshold.tolist()
-
-
-@pytest.mark.parametrize("block_rows", [85, 100_000])
-def test_boosting_rounds_take_their_values_from_all_rows_in_turn(spark, configure, block_rows):
-    configure(BLOCK_ROWS, block_rows)
-    x, y = planted(1_500)
-    settings = BoostingSettings(trees=19, depth=3, learning_rate=0.2)
+    x = draw.integers(n_values, size=(n_rows, 4), dtype=np.uint8)
+    y = np.rint(draw.normal(size=n_rows) * 1_000)
+    tree = growth.grow(x, np.ones(n_rows), y, depth=6)
+    pending = [(0, 0, np.arange(n_rows))]
+    for number, depth, rows in pending:
+        feature, cut, left, n, total = tree[number]
+        assert (n, total) == (len(rows), y[rows].sum()) and depth <= 6
+        goes_left = x[rows, feature] <= cut
+        parts = [rows] if feature < 0 else [rows[goes_left], rows[~goes_left]]
+        error = sum(y[part].var() * len(part) for part in parts)
+        assert depth == 6 or error == pytest.approx(lowest_error_of_any_split(x[rows], y[rows]))
+        if feature < 0:
+            assert (growth.leaves(tree, x[rows]) == number).all()
+        else:
+            pending += [(left + side, depth + 1, part) for side, part in enumerate(parts)]
+
+
+def test_every_boosting_round_fits_the_residuals_of_all_rows(spark):
+    x, y = planted(600)
+    x = x.round()
+    settings = BoostingSettings(trees=6, depth=1, learning_rate=0.2)
     for model, target in zip(fit_boosting(as_frame(spark, x, y), settings), y, strict=True):
-        assert (len(model.trees), len(model.trees.levels())) == (19, 4)
-        assert model.intercept == pytest.approx(target.mean())
         residual = target - model.intercept
-        for leaf in model.trees.leaves(x):
+        for rate, leaf in zip([1, *[0.2] * 5], model.trees.leaves(x), strict=True):
             cover = np.bincount(leaf)[leaf]
             assert (model.trees.cover[leaf] == cover).all()
             mean = np.bincount(leaf, residual)[leaf] / cover
-            np.testing.assert_allclose(model.trees.value[leaf], 0.2 * mean, atol=1e-9)
+            best = lowest_error_of_any_split(x, residual)
+            assert ((residual - mean) ** 2).sum() == pytest.approx(best)
+            np.testing.assert_allclose(model.trees.value[leaf], rate * mean, atol=1e-9)
             residual -= model.trees.value[leaf]
 
 
-def test_a_forest_counts_all_rows_in_every_tree_and_ignores_their_order(spark, configure):
-    configure(BLOCK_ROWS, 100)
+def test_every_tree_of_a_forest_draws_from_all_rows_whatever_their_order(spark):
     (x, y), (new_x, new_y) = planted(1_800), planted(300, seed=1)
     train, settings = as_frame(spark, x, y), ForestSettings(trees=20, depth=5)
     models = fit_forest(train, settings)
     reordered = fit_forest(train.orderBy("aqi").repartition(3), settings)
     for model, twin, actual in zip(models, reordered, new_y, strict=True):
-        assert model.trees.cover[model.trees.roots].tolist() == [1_800] * 20
+        assert model.trees.cover[model.trees.roots] == pytest.approx([1_800] * 20, rel=0.1)
         assert model.trees.cover.min() > 0
         assert np.std(model.predict(new_x) - actual) < 0.4 * actual.std()
         np.testing.assert_allclose(model.predict(new_x), twin.predict(new_x))
 
 
-def test_blocks_that_are_lost_are_rebuilt_to_the_same_models(spark, monkeypatch):
-    x, y = planted(400)
-    train = as_frame(spark, x, y)
-
-    def predictions():
-        models = fit_forest(train, ForestSettings(8)) + fit_boosting(train, BoostingSettings(24))
-        return [model.predict(x) for model in models]
-
-    expected = predictions()
-    # With nothing kept in memory, each pass starts from the lineage or the last checkpoint.
-    monkeypatch.setattr(RDD, "persist", lambda blocks, level: blocks)
-    monkeypatch.setattr(boosting, "STAGES_PER_CHECKPOINT", 2)
-    np.testing.assert_allclose(predictions(), expected)
-
-
-def test_fewer_rows_than_blocks(spark):
+def test_two_rows_are_enough_to_fit(spark):
     x, y = planted(2)
     train = as_frame(spark, x, y)
     models = fit_forest(train, ForestSettings(trees=9)) + fit_boosting(train, BoostingSettings(3))
@@ -147,8 +107,7 @@ def test_fewer_rows_than_blocks(spark):
         ),
     ],
 )
-def test_more_blocks_than_trees_go_to_mllib(spark, configure, fit, settings, estimator):
-    configure(BLOCK_ROWS, 50)
+def test_converted_ensembles_predict_what_mllib_does(spark, fit, settings, estimator):
     x, y = planted(400)
     train = as_frame(spark, x, y).coalesce(1)
     model = fit(train, settings)[1]
@@ -156,35 +115,55 @@ def test_more_blocks_than_trees_go_to_mllib(spark, configure, fit, settings, est
     native = estimator().setParams(maxDepth=3, seed=42, labelCol="target_day2").fit(vectors)
     expected = [row.prediction for row in native.transform(vectors).select("prediction").collect()]
     np.testing.assert_allclose(model.predict(x), expected)
-    is_leaf = model.trees.feature < 0
-    recounted = model.trees.with_leaves(model.trees.value[is_leaf], model.trees.cover[is_leaf])
-    assert recounted.cover.tolist() == model.trees.cover.tolist()
+    trees, inner = model.trees, model.trees.feature >= 0
+    assert (trees.cover == trees.cover[trees.left] + trees.cover[trees.right])[inner].all()
 
 
 def test_mllib_boosts_at_the_requested_learning_rate(spark):
     x, y = planted(200)
-    trees = mllib.fit_boosting(as_frame(spark, x, y), BoostingSettings(trees=2, depth=1))[0].trees
+    trees = fit_boosting(as_frame(spark, x, y), BoostingSettings(trees=2, depth=1))[0].trees
     first, second = trees.leaves(x)
     residual = y[0] - trees.value[first]
     assert trees.value[second[0]] == pytest.approx(0.05 * residual[second == second[0]].mean())
 
 
-@pytest.mark.parametrize("job", [training.random_forest, training.boosted_trees])
-def test_full_ensembles_beat_the_mean_on_held_out_rows(spark, odd_data, job):
-    frame = run_sql("training_frame", odd_data).to_pandas()
-    split = frame.merge(run_sql("chronological_split", odd_data).to_pandas()).sort_values(KEY)
-    scored = job(spark, odd_data).toPandas().sort_values(KEY)
+@pytest.fixture(scope="module")
+def full_ensembles(start_jobs, data_root):
+    return start_jobs(f"{data_root}/sf0.01", {})
+
+
+@pytest.mark.parametrize("job", ["random_forest", "boosted_trees"])
+def test_full_ensembles_beat_the_mean_on_held_out_rows(full_ensembles, data_root, job):
+    frame, split = (run_sql(x, f"{data_root}/sf0.01") for x in ("training_frame", "chronological_split"))
+    split = frame.to_pandas().merge(split.to_pandas()).sort_values(KEY)
+    scored = full_ensembles[job].result().to_pandas().sort_values(KEY)
     for horizon in HORIZONS:
         own, target = scored[scored.horizon == horizon], split[target_name(horizon)]
+        train = target[split.split_name == "train"]
+        assert len(train) >= 10_000
         assert own.actual.tolist() == target[split.split_name == "test"].tolist()
-        baseline = own.actual - target[split.split_name == "train"].mean()
+        baseline = own.actual - train.mean()
         assert np.linalg.norm(own.actual - own.predicted_aqi) < 0.8 * np.linalg.norm(baseline)
+        assert job != "random_forest" or own.predicted_aqi.between(train.min(), train.max()).all()
+
+
+def test_station_trees_are_the_same_however_the_rows_are_sliced(spark, odd_data, tmp_path, configure):
+    contest = StationContest(1e12, ForestSettings(27, 3), BoostingSettings(2, 2, 0.5))
+
+    def outcome(slice_rows):
+        configure(SLICE_ROWS, slice_rows)
+        workspace = str(tmp_path / str(slice_rows))
+        training.station_model_selection(spark, odd_data, workspace, contest)
+        saved = spark.read.parquet(f"{workspace}/station_models").orderBy("station_id", "horizon")
+        return saved.select("forest_rmse", "boosting_rmse", "model.trees").collect()
+
+    whole, sliced = outcome(50_000), outcome(150)
+    assert any(row.trees for row in whole)
+    assert [row.trees for row in whole] == [row.trees for row in sliced]
+    np.testing.assert_allclose([row[:2] for row in whole], [row[:2] for row in sliced], rtol=1e-12)
 
 
-def test_every_station_keeps_its_own_winner(spark, odd_data, workspace, configure):
-    lengths = run_sql("training_frame", odd_data).to_pandas().station_id.value_counts()
-    # The longest station exceeds a block, so it is fitted across tasks.
-    configure(BLOCK_ROWS, lengths.iloc[0] - 1)
+def test_every_station_keeps_its_own_winner(spark, odd_data, workspace):
     contest = StationContest(forest=ForestSettings(trees=10), boosting=BoostingSettings(16, 3, 0.2))
     outcomes = training.station_model_selection(spark, odd_data, workspace, contest).collect()
 
