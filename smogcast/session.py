@@ -24,7 +24,7 @@ class Setting(NamedTuple):
 # A station with more rows than this is cut into time slices that run in separate tasks.
 SLICE_ROWS = Setting("spark.smogcast.sliceRows", 50_000)
 # The split statistics that a task may hold while MLlib grows trees. More means fewer passes.
-TREE_MEMORY_MB = Setting("spark.smogcast.treeMemoryMB", 256)
+TREE_MEMORY_MB = Setting("spark.smogcast.treeMemoryMB", 128)
 # Tables of stations or of keys are broadcast up to this many rows, and shuffled beyond.
 BROADCAST_ROWS = Setting("spark.smogcast.broadcastRows", 1_000_000)
 # New tables are partitioned by day above this many rows, by month above a thirtieth, else by year.
