@@ -36,11 +36,6 @@ def wall_time(instant: Column, zone: Column) -> Column:
     return F.convert_timezone(F.lit("UTC"), zone, utc)
 
 
-def clock_second(ts: Column) -> Column:
-    """Whole wall-clock seconds since 1970."""
-    return (ts - _epoch()).cast("bigint")
-
-
 def clock_hour(ts: Column) -> Column:
     """The number of the wall-clock hour that holds `ts`, counting 24 to every day since 1970."""
     return F.unix_date(ts.cast("date")).cast("bigint") * 24 + F.hour(ts)
