@@ -130,5 +130,6 @@ def extract_main_text(pages: DataFrame, separator: str = "\n") -> DataFrame:
         ddl = "lines array<string>, n_shared_lines int, n_furniture_lines int"
         return per_row(_extract, ddl, html=F.col("html").cast("string"), shared=found["shared"])
 
-    rows = with_lookup(pages, _page_key(), shared_lines(pages), extracted)
+    # This table has a row per page and compresses so well that its files understate its size.
+    rows = with_lookup(pages, _page_key(), shared_lines(pages).hint("merge"), extracted)
     return rows.withColumn("text", F.array_join("lines", separator))
