@@ -140,7 +140,9 @@ def plan_mixture(
         F.col(plan)["target"].alias("target"),
         F.floor((reached + expected) / _UNIT).cast("int").alias("copies"),
     )
-    return with_fields(located.join(starts.toDF(cell, plan), cell, "left"), outcome).drop(cell, plan)
+    # The cells grow with the corpus, and the window can use the partitioning of a shuffled join.
+    placed = located.join(starts.toDF(cell, plan).hint("merge"), cell, "left")
+    return with_fields(placed, outcome).drop(cell, plan)
 
 
 def emit_copies(planned: DataFrame) -> DataFrame:
