@@ -5,34 +5,48 @@ from pyspark.sql import functions as F
 
 from smogcast.functions.nested import json_object, let, list_length
 from smogcast.schema import AIR_FIELDS, FETCH_KEY, READINGS_PER_DAY
-from smogcast.sources.payloads import AIR_HOURLY, hourly_replies, measures_at
+from smogcast.sources.payloads import AIR_HOURLY, hourly_reply, measures_at
 from smogcast.sources.storage import materialize
 
 PREVIEW_READINGS = 10
+PREVIEW_FIELDS = {name: AIR_FIELDS[name] for name in ("aqi", "pm25")}
 
 
-def preview_air_replies(payloads: DataFrame, readings: int = PREVIEW_READINGS) -> DataFrame:
-    """The first `readings` entries of every hourly air reply, in the reply's own order."""
-    times = F.posexplode(F.slice("reply.hourly.time", 1, readings)).alias("pos", "time_text")
-    entries = hourly_replies(payloads, AIR_HOURLY).select(*FETCH_KEY, "reply", times)
-    shown = {name: AIR_FIELDS[name] for name in ("aqi", "pm25")}
-    measures = measures_at(F.col("reply.hourly"), F.col("pos"), shown)
-    return entries.select(*FETCH_KEY, "pos", "time_text", *measures)
-
+def summarize_air_replies(
+    payloads: DataFrame, checked: int = READINGS_PER_DAY, shown: int = PREVIEW_READINGS
+) -> DataFrame:
+    """One short row per distinct hourly air reply, with all that the check and the preview need.
 
-def check_air_replies(payloads: DataFrame, readings: int = READINGS_PER_DAY) -> DataFrame:
-    """Describe every hourly air reply, and say whether its first `readings` AQI values vary."""
-    is_object = F.col("reply").isNotNull()
-    first_values = F.slice(F.col("reply.hourly")[AIR_FIELDS["aqi"]], 1, readings)
+    `distinct_aqi` covers the first `checked` readings, and `head` holds the first `shown`. Bodies
+    are parsed before copies are dropped, so none is shuffled.
+    """
+    hourly, is_object = F.col("reply.hourly"), F.col("reply").isNotNull()
+    first_values = F.slice(hourly[AIR_FIELDS["aqi"]], 1, checked)
     unsigned_zeros = F.transform(first_values, lambda aqi: aqi + 0.0)
-    described = hourly_replies(payloads, AIR_HOURLY).select(
+    head = [F.slice(hourly[x], 1, shown).alias(x) for x in ("time", *PREVIEW_FIELDS.values())]
+    replies = payloads.where(F.col("feed") == AIR_HOURLY)
+    summaries = replies.withColumn("reply", hourly_reply(F.col("body"), AIR_FIELDS)).select(
         *FETCH_KEY,
         is_object.alias("is_object"),
         F.when(is_object, F.array_join(F.json_object_keys("body"), ",")).alias("top_keys"),
-        F.when(is_object, list_length(F.col("reply.hourly.time"))).alias("n_hours"),
+        F.when(is_object, list_length(hourly["time"])).alias("n_hours"),
         F.when(is_object, list_length(F.array_distinct(unsigned_zeros))).alias("distinct_aqi"),
+        F.struct(*head).alias("head"),
     )
-    return described.withColumn("is_varying", F.col("distinct_aqi") > 1)
+    return summaries.dropDuplicates(FETCH_KEY)
+
+
+def preview_air_replies(summaries: DataFrame) -> DataFrame:
+    """The first entries of every summarized reply, in the reply's own order."""
+    times = F.posexplode("head.time").alias("pos", "time_text")
+    entries = summaries.select(*FETCH_KEY, "head", times)
+    measures = measures_at(F.col("head"), F.col("pos"), PREVIEW_FIELDS)
+    return entries.select(*FETCH_KEY, "pos", "time_text", *measures)
+
+
+def check_air_replies(summaries: DataFrame) -> DataFrame:
+    """Describe every summarized reply, and say whether its first AQI values vary."""
+    return summaries.drop("head").withColumn("is_varying", F.col("distinct_aqi") > 1)
 
 
 def _field_names(body: Column) -> Column:

@@ -140,14 +140,15 @@ def air_current_scan(spark: SparkSession, data_dir: str, workspace: str | None =
 def air_feed_check(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Check each hourly air reply's keys, length and first day's variety, and write a preview."""
     run = Run(spark, data_dir, workspace)
-    landed = run.table("hourly_payloads")
-    run.save(feed_checks.preview_air_replies(landed), "feed_preview")
-    return feed_checks.check_air_replies(landed)
+    summaries = materialize(feed_checks.summarize_air_replies(run.table("hourly_payloads")))
+    run.save(feed_checks.preview_air_replies(summaries), "feed_preview")
+    return feed_checks.check_air_replies(summaries)
 
 
 def feed_preview(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
     """Show the first ten readings of every hourly air reply."""
-    return feed_checks.preview_air_replies(Run(spark, data_dir, workspace).table("hourly_payloads"))
+    landed = Run(spark, data_dir, workspace).table("hourly_payloads")
+    return feed_checks.preview_air_replies(feed_checks.summarize_air_replies(landed))
 
 
 def payload_fields(spark: SparkSession, data_dir: str, workspace: str | None = None) -> DataFrame:
