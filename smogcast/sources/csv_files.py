@@ -3,11 +3,13 @@
 Two layouts exist. A *station file* belongs to one station and has a `timestamp` and the value
 columns; such files come from outside and are checked line by line. A *CSV folder* is written by
 this library; it adds `station_id` in front and, for new rows, where they came from at the end.
+Line breaks and percent signs in its station ids are percent-encoded, so that every row is one line
+and a large file can be read by many tasks.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -40,6 +42,8 @@ _FOLDER_OPTIONS = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# The characters that a CSV folder encodes in station ids. The percent sign must come first.
+_ID_ESCAPES = (("%", "%25"), ("\n", "%0A"), ("\r", "%0D"))
 
 
 def read_station_files(spark: SparkSession, path: str) -> DataFrame:
@@ -104,6 +108,18 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return rejected.select("seq", "station_id", "status", "line_text")
 
 
+def _encoded(station_id: Column) -> Column:
+    for character, code in _ID_ESCAPES:
+        station_id = F.replace(station_id, F.lit(character), F.lit(code))
+    return station_id
+
+
+def _decoded(station_id: Column) -> Column:
+    for character, code in reversed(_ID_ESCAPES):
+        station_id = F.replace(station_id, F.lit(code), F.lit(character))
+    return F.coalesce(station_id, F.lit(""))
+
+
 @dataclass(frozen=True)
 class CsvFolder:
     """A folder of CSV files, each with a header and the columns that `ddl` declares."""
@@ -121,7 +137,9 @@ class CsvFolder:
         self._write(observations, "append")
 
     def _write(self, observations: DataFrame, mode: str) -> None:
-        text = observations.withColumn("timestamp", iso_text(F.col("ts")))
+        text = observations.withColumns(
+            {"station_id": _encoded(F.col("station_id")), "timestamp": iso_text(F.col("ts"))}
+        )
         writer = text.select(StructType.fromDDL(self.ddl).names).write
         writer.options(**_FOLDER_OPTIONS).csv(self.location.path, mode=mode)
 
@@ -130,9 +148,9 @@ class CsvFolder:
         spark = self.location.spark
         if self.location.exists():
             reader = spark.read.schema(self.ddl).options(**_FOLDER_OPTIONS)
-            strict = reader.options(enforceSchema=False, mode="FAILFAST", multiLine=True)
-            text = strict.csv(self.location.path)
+            text = reader.options(enforceSchema=False, mode="FAILFAST").csv(self.location.path)
         else:
             text = small_table(spark, [], self.ddl)
-        typed = text.withColumn("timestamp", parse_wall_time(F.col("timestamp"), strict=True))
-        return without_nan(typed.withColumnRenamed("timestamp", "ts").fillna({"station_id": ""}))
+        ts = parse_wall_time(F.col("timestamp"), strict=True)
+        typed = text.withColumns({"station_id": _decoded(F.col("station_id")), "timestamp": ts})
+        return without_nan(typed.withColumnRenamed("timestamp", "ts"))
