@@ -17,7 +17,7 @@ from smogcast.plans import chains, forecasting, ingest, publish, training
 from smogcast.plans.run import Run
 from smogcast.schema import FEATURES, KEY
 from smogcast.sources import model_store
-from smogcast.sources.documents import find_document
+from smogcast.sources.documents import find_document, write_documents
 from smogcast.sources.storage import Location
 from tests.support import assert_same, copy_tables, land, ramp, report, run_sql, tuples
 
@@ -123,6 +123,17 @@ def test_documents_are_found_by_station_and_replaced_on_a_rerun(spark, small_dat
         forecasting.history_guard(spark, data, strict=True)
 
 
+def test_document_buckets_grow_with_the_stations(spark, workspace):
+    stations = spark.range(40).selectExpr("concat('s', id) as station_id", "id")
+    documents = stations.selectExpr("station_id", "to_json(struct(id as current_aqi)) as document")
+    errors = stations.limit(0).selectExpr("station_id", "'none' as error")
+    folder = Location(spark, workspace)
+    assert find_document(folder, "s7") is None
+    write_documents(documents, errors, folder, bucket_lines=10)
+    assert sum(name.startswith("bucket=") for name in folder.names()) == 5
+    assert json.loads(find_document(folder, "s7"))["document"] == {"current_aqi": 7}
+
+
 def test_the_whole_chain_can_be_stopped_and_run_again(spark, small_data, workspace, monkeypatch):
     def stop(*_):
         raise InterruptedError
