@@ -18,6 +18,9 @@ from smogcast.llm.tokens import WORD_PATTERN
 _UNIT = 2**24
 # The documents of one source and size are spread over so many cells, each summed by one task.
 _SLICES = 1024
+# A cell as it is read from a table. With any other nullability the join would cast its key, and the
+# window after it would shuffle the documents again.
+_CELL = "struct<origin: struct<source: string>, size: bigint, slice: bigint>"
 
 # Makes the weight column of a table that has one row for each `source`.
 Weights = Callable[[], Column]
@@ -121,7 +124,7 @@ def plan_mixture(
             F.struct(F.col("source").cast("string").alias("source")).alias("origin"),
             size.alias("size"),
             F.pmod(draw, F.lit(_SLICES)).alias("slice"),
-        ),
+        ).cast(_CELL),
     )
     with scratch(docs.sparkSession) as save:
         counted = located.select(f"{cell}.*").groupBy("origin", "size", "slice")

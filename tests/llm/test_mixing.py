@@ -64,6 +64,13 @@ def test_odd_rows_are_mixed_alike_in_any_order(spark):
     assert mixing.emit_copies(plan).count() == sum(row.copies for row in found)
 
 
+def test_the_documents_are_shuffled_once(spark, small_data):
+    planned = mixing.plan_mixture(spark.read.parquet(f"{small_data}/documents.parquet"), **MIXTURE)
+    plan = planned._jdf.queryExecution().executedPlan().toString()
+    after_join, join, _ = plan.partition("SortMergeJoin")
+    assert join and "Window" in after_join and "Exchange" not in after_join
+
+
 def test_named_weights_leave_other_sources_out(spark):
     sizes = small_table(spark, [("a", 10), (None, 100), ("c", 50)], "source string, source_size long")
     targets = mixing.source_targets(sizes, mixing.named_weights({"a": 1, None: 1}), 0.5, 3)
