@@ -62,8 +62,8 @@ def task_count(spark: SparkSession, n_rows: int, rows_per_task: int = 10_000) ->
     return min(max(n_rows // rows_per_task, cores), most)
 
 
-def together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions at the same time and return their results in order."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
+def together(spark: SparkSession, *actions: Callable[[], Any], at_once: int | None = None) -> list[Any]:
+    """Run independent Spark actions, all or `at_once` at a time, and return their results in order."""
+    with ThreadPoolExecutor(at_once or max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

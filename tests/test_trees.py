@@ -5,7 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
 
 from smogcast.models import growth
-from smogcast.models.mllib import fit_boosting, fit_forest
+from smogcast.models.mllib import GROVE_TREES, fit_boosting, fit_forest
 from smogcast.models.model import KINDS, Model, matrix
 from smogcast.models.per_station import StationContest
 from smogcast.models.settings import BINS, BoostingSettings, ForestSettings
@@ -127,6 +127,18 @@ def test_mllib_boosts_at_the_requested_learning_rate(spark):
     assert trees.value[second[0]] == pytest.approx(0.05 * residual[second == second[0]].mean())
 
 
+def test_groves_add_up_to_one_forest_of_different_trees_for_each_horizon(spark):
+    x = np.random.default_rng(5).normal(size=(300, len(FEATURES)))
+    y = np.stack([100 * horizon + x[:, horizon] for horizon in HORIZONS])
+    n_trees = 2 * GROVE_TREES + 1
+    models = fit_forest(as_frame(spark, x, y), ForestSettings(trees=n_trees, depth=2))
+    assert [model.horizon for model in models] == list(HORIZONS)
+    for model, target in zip(models, y):
+        values = np.stack([model.trees.value[leaves] for leaves in model.trees.leaves(x)])
+        assert len(np.unique(values, axis=0)) == len(values) == n_trees
+        assert np.linalg.norm(values.mean(axis=0) - target) < 0.5 * np.linalg.norm(target - target.mean())
+
+
 @pytest.fixture(scope="module")
 def full_ensembles(start_jobs, data_root):
     return start_jobs(f"{data_root}/sf0.01", {})
