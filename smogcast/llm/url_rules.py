@@ -5,21 +5,23 @@ rules that have enough support, confidence and lift, and no simpler rule inside
 inverted index under their rarest token. A URL meets only the rules that are filed under its tokens.
 """
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from typing import NamedTuple
 
-from pyspark.ml.fpm import FPGrowth
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from smogcast.llm.pattern_growth import Path, completions
 from smogcast.llm.tables import keep, scratch, with_fields, with_lookup
 from smogcast.llm.urls import url_host, url_path, url_query
 from smogcast.session import small_table
 
 ALLOW, BLOCK = "allow", "block"
 
-_BAD = "label:bad"
 _RULES = "token string, antecedent array<string>, confidence double, support double"
 
 
@@ -38,16 +40,13 @@ class ListedRule(NamedTuple):
 class RuleMining:
     """What a mined rule must reach.
 
-    It must hold for `min_count` bad examples and for a share `min_support` of all. The combinations
-    in a URL double with each token, so an example offers only its `max_tokens` frequent tokens that
-    are most often bad. Rules are then measured, and later matched, on all tokens.
+    It must hold for `min_count` bad examples and for a share `min_support` of all.
     """
 
     min_support: float = 0.001
     min_count: int = 8
     min_confidence: float = 0.9
     min_lift: float = 1.2
-    max_tokens: int = 10
 
 
 def url_tokens(url: Column) -> Column:
@@ -61,33 +60,47 @@ def url_tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(*(marked(name, part) for name, part in parts.items())))
 
 
+def _counts() -> tuple[Column, Column]:
+    return F.expr("count(*) as n"), F.expr("count_if(bad) as n_bad")
+
+
 def _matches(rows: DataFrame, rules: DataFrame) -> DataFrame:
     """Each row with each rule whose antecedent lies within the row's `tokens`."""
     postings = rows.withColumn("token", F.explode("tokens")).join(rules, "token")
     return postings.where(F.size(F.array_except("antecedent", "tokens")) == 0)
 
 
-def _candidates(transactions: DataFrame, support: float, mining: RuleMining) -> DataFrame:
-    """The antecedents from which FP-growth derives the bad label."""
-    partitions = int(transactions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    growth = FPGrowth(minSupport=support, minConfidence=mining.min_confidence)
-    found = growth.setNumPartitions(partitions).fit(transactions).associationRules
-    telling = found.where((F.col("consequent")[0] == _BAD) & (F.col("lift") >= mining.min_lift))
-    return telling.select(F.sort_array("antecedent").alias("antecedent"))
+def _pattern_bases(entries: DataFrame, tokens: DataFrame) -> DataFrame:
+    """Per token of `tokens`, the sets of `commoner` ones that its examples have, with their counts."""
+    rarest_first = F.sort_array(F.collect_list(F.struct("n", "token"))).token.alias("items")
+    transactions = entries.join(tokens, "token").groupBy("example", "bad").agg(rarest_first)
+    paths = transactions.groupBy("items").agg(*_counts())
+    suffixes = paths.select("*", F.posexplode("items").alias("place", "token"))
+    commoner = F.slice("items", F.col("place") + 2, F.size("items")).alias("commoner")
+    return suffixes.groupBy("token", commoner).agg(*(F.sum(x).alias(x) for x in ("n", "n_bad")))
+
+
+def _combinations(bases: DataFrame, needed: int, least: float) -> DataFrame:
+    """The antecedents that FP-growth finds in the pattern bases, each with its rarest token."""
 
+    def grow(key: tuple, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        token, rows = key[0].as_py(), (row for batch in batches for row in batch.to_pylist())
+        paths = [Path(frozenset(row["commoner"]), row["n"], row["n_bad"]) for row in rows]
+        for found in batched(completions(paths, needed, least), 10_000):
+            rules = [{"token": token, "antecedent": sorted([token, *rest])} for rest in found]
+            yield pa.RecordBatch.from_pylist(rules)
 
-def _indexed(antecedents: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Each antecedent with its rarest token."""
-    entries = antecedents.withColumn("token", F.explode("antecedent")).join(frequent, "token")
-    return entries.groupBy("antecedent").agg(F.min(F.struct("n", "token")).token.alias("token"))
+    # The search is heavy per byte, so it keeps its tasks however small the bases are.
+    partitions = int(bases.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    by_token = bases.repartition(partitions, "token").groupBy("token")
+    return by_token.applyInArrow(grow, "token string, antecedent array<string>")
 
 
-def _simplest(antecedents: DataFrame) -> DataFrame:
-    """The antecedents that don't give another one when a token is left out."""
-    shorter = F.transform("antecedent", lambda token: F.array_remove("antecedent", token))
-    parents = antecedents.withColumn("parent", F.explode(shorter))
-    implied = parents.join(antecedents.toDF("parent"), "parent", "left_semi")
-    return antecedents.join(implied, "antecedent", "left_anti")
+def _simplest(rules: DataFrame) -> DataFrame:
+    """The rules that have no other one inside them."""
+    inside = _matches(rules.select(F.col("antecedent").alias("tokens")), rules)
+    implied = inside.where(F.size("antecedent") < F.size("tokens")).selectExpr("tokens as antecedent")
+    return rules.join(implied, "antecedent", "left_anti")
 
 
 def mine_url_rules(examples: DataFrame, mining: RuleMining = RuleMining()) -> DataFrame:
@@ -102,31 +115,24 @@ def mine_url_rules(examples: DataFrame, mining: RuleMining = RuleMining()) -> Da
         distinct = examples.select("url", "bad").dropna().distinct()
         examples = save(distinct.withColumn("tokens", url_tokens(F.col("url"))))
         n_examples, n_bad = examples.agg(F.count("*"), F.count_if("bad")).first()
-        needed = max(mining.min_count, mining.min_support * n_examples, 1)
+        needed = math.ceil(max(mining.min_count, mining.min_support * n_examples, 1))
         if n_bad < needed:
             return small_table(spark, [], _RULES)
 
-        counts = F.expr("count(*) as n"), F.expr("count_if(bad) as n_bad")
+        least = max(mining.min_confidence, mining.min_lift * n_bad / n_examples)
         entries = examples.select("bad", F.xxhash64("url").alias("example"), F.explode("tokens"))
         entries = entries.withColumnRenamed("col", "token")
-        frequent = save(entries.groupBy("token").agg(*counts).where(F.col("n_bad") >= needed))
-        ranked = F.sort_array(F.collect_list(F.struct(F.expr("-n_bad / n"), "token")))
-        label = F.array_compact(F.array(F.when(F.col("bad"), _BAD)))
-        items = F.array_union(F.slice(ranked.token, 1, mining.max_tokens), label).alias("items")
-        transactions = entries.join(frequent, "token").groupBy("example", "bad").agg(items)
-        transactions = save(transactions.select("items"))
-        n_transactions = transactions.count()
-        if n_transactions < needed:
-            return small_table(spark, [], _RULES)
-        candidates = save(_candidates(transactions, (needed - 0.5) / n_transactions, mining))
+        frequent = save(entries.groupBy("token").agg(*_counts()).where(F.col("n_bad") >= needed))
+        is_rule = F.col("n_bad") / F.col("n") >= least
+        singles = frequent.where(is_rule).select("token", F.array("token").alias("antecedent"))
+        combined = save(_combinations(_pattern_bases(entries, frequent.where(~is_rule)), needed, least))
 
-        matched = _matches(examples, save(_indexed(_simplest(candidates), frequent)))
-        measured = matched.groupBy("token", "antecedent").agg(*counts)
+        matched = _matches(examples, save(singles.unionByName(_simplest(combined))))
+        measured = matched.groupBy("token", "antecedent").agg(*_counts())
         rules = measured.selectExpr(
             "token", "antecedent", "n_bad / n as confidence", f"n_bad / {n_examples} as support"
         )
-        least = max(mining.min_confidence, mining.min_lift * n_bad / n_examples)
-        return keep(rules.where(F.col("confidence") >= least))
+        return keep(rules)
 
 
 def judge_urls(pages: DataFrame, listed: Sequence[ListedRule], mined: DataFrame) -> DataFrame:

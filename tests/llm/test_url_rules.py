@@ -1,5 +1,8 @@
 """All URLs here are made up for the tests."""
 
+import random
+from itertools import combinations
+
 from smogcast.llm import statements
 from smogcast.llm.queries import LISTED_URL_RULES, url_verdicts
 from smogcast.llm.url_rules import judge_urls, mine_url_rules
@@ -43,6 +46,42 @@ def test_a_combination_is_mined_and_listed_rules_outrank_it(spark):
     assert {x.url: (x.host, x.path, x.rule, x.verdict) for x in found} == cases
 
 
+def test_a_rule_is_mined_whose_tokens_say_least_alone(spark):
+    rows = [
+        (f"http://{host}.test{shared}/{topic}/{n}", (host, topic) == ("free", "money"))
+        for host, shared in (("free", "/a/b/c/d/e/f/g/h/i"), ("bank", ""))
+        for topic in ("money", "books")
+        for n in range(12)
+    ]
+    found = sorted(x[1:] for x in mine_url_rules(examples(spark, rows)).collect())
+    partners = ["host:free", *(f"path:{letter}" for letter in "abcdefghi")]
+    assert found == [([token, "path:money"], 1, 0.25) for token in partners]
+
+
+def test_a_rule_may_need_forty_tokens(spark):
+    parts = sorted(set(words(1, 60)))[:40]
+    rows = [(f"http://a.test/{'/'.join(parts)}/{n}", True) for n in range(8)]
+    rows += [(f"http://a.test/{'/'.join(fewer)}", False) for fewer in combinations(parts, 39)]
+    mined = mine_url_rules(examples(spark, rows))
+    assert [x.antecedent for x in mined.collect()] == [[f"path:{part}" for part in parts]]
+
+
+def test_the_rules_are_those_of_trying_every_combination(spark):
+    draw, letters = random.Random(0), "abcdefghijklm"
+    paths = [{x for x in letters if draw.random() < 0.75} for _ in range(200)]
+    rows = [(path, draw.random() < (0.85 if path >= set("abc") else 0.2)) for path in paths]
+    expected = {}
+    for own in (frozenset(x) for size in range(1, 14) for x in combinations(letters, size)):
+        labels = [bad for path, bad in rows if own <= path]
+        if sum(labels) >= 8 and sum(labels) / len(labels) >= 0.9 and not any(x < own for x in expected):
+            expected[own] = sum(labels) / len(labels), sum(labels) / len(rows)
+
+    urls = [(f"http://x/{'/'.join(sorted(path))}/{n}", bad) for n, (path, bad) in enumerate(rows)]
+    found = sorted(x[1:] for x in mine_url_rules(examples(spark, urls)).collect())
+    assert len(found) > 10
+    assert found == sorted(([f"path:{x}" for x in sorted(own)], *rest) for own, rest in expected.items())
+
+
 def test_empty_tables_give_no_rules_and_no_verdicts(spark):
     mined = mine_url_rules(examples(spark, []))
     assert mined.isEmpty() and judge_urls(examples(spark, []), [], mined).isEmpty()
