@@ -9,6 +9,7 @@ from smogcast.models.mllib import GROVE_TREES, fit_boosting, fit_forest
 from smogcast.models.model import KINDS, Model, matrix
 from smogcast.models.per_station import StationContest
 from smogcast.models.settings import BINS, BoostingSettings, ForestSettings
+from smogcast.models.station_trees import describe_stations
 from smogcast.plans import training
 from smogcast.schema import FEATURES, HORIZONS, KEY, KEY_DDL, TARGETS, target_name
 from smogcast.session import SLICE_ROWS
@@ -159,6 +160,30 @@ def test_full_ensembles_beat_the_mean_on_held_out_rows(full_ensembles, data_root
         assert job != "random_forest" or own.predicted_aqi.between(train.min(), train.max()).all()
 
 
+@pytest.mark.parametrize("coalesced", ["true", "false"])
+def test_bin_edges_are_quantiles_of_all_train_rows_of_a_station(spark, coalesced):
+    session, tables, train = spark.newSession(), [], {}
+    # Without coalescing, the values of some features lie in several ranges.
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", coalesced)
+    for station, n_rows, n_train in [("long", 930, 744), ("short", 25, 20), ("tiny", 2, 1)]:
+        (x, y), row_no = planted(n_rows), np.arange(n_rows)
+        x[:, 0], x[:, 1], x[:, 3] = row_no % 24, row_no.clip(max=BINS - 1), row_no // 24 % 7
+        x[:, 5] = x[:, 5].clip(min=0).round(2)
+        keys = {"station_id": [station] * n_rows, "row_no": row_no, "n_rows": [n_rows] * n_rows}
+        keys["split_name"], train[station] = np.where(row_no < n_train, "train", "test"), x[:n_train]
+        tables.append(pa.table(keys | dict(zip(FEATURES + TARGETS, [*x.T, *y]))))
+
+    stations = describe_stations(session.createDataFrame(pa.concat_tables(tables))).collect()
+    assert {row.station_id for row in stations} == set(train)
+    for row in stations:
+        for edges, values in zip(row.edges, train[row.station_id].T, strict=True):
+            assert len(edges) == BINS - 1 and edges == sorted(edges) and set(edges) <= set(values)
+            if len(set(values)) <= BINS:
+                assert len(set(np.searchsorted(edges, values))) == len(set(values))
+            else:
+                assert edges == list(np.quantile(values, np.arange(1, BINS) / BINS, method="inverted_cdf"))
+
+
 def test_station_trees_are_the_same_however_the_rows_are_sliced(spark, odd_data, tmp_path, configure):
     contest = StationContest(1e12, ForestSettings(27, 3), BoostingSettings(2, 2, 0.5))
 
