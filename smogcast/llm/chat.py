@@ -7,9 +7,12 @@ character, so no text can pose as a turn, and `parse_turns` gives back exactly t
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Finding an offset scans a text from its start, so a long one is read in stretches of so many spans.
+_STRETCH_SPANS = 1024
+
 
 def _quoted(text: str) -> str:
     """A regular expression that matches just `text`."""
@@ -99,14 +102,61 @@ def _loss_spans(pieces: Column) -> Column:
     return F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("spans")), advance).spans
 
 
+def _fragments(blocks: DataFrame, template: ChatTemplate) -> DataFrame:
+    """What each formatted block adds to a `part`, without the closing marker.
+
+    A first message that continues an earlier one goes, without its header, to where that one began.
+    """
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("block"))
+    linked = blocks.withColumn("continues", F.lag("last_role").over(in_order).eqNullSafe(blocks.first_role))
+    text, block, continues = F.col("text"), F.col("block"), F.col("continues")
+    n_begun = F.col("n_messages") - continues.cast("int")
+    began_in = F.max(F.when(n_begun > 0, block)).over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+
+    def fragment(part: Column, n_messages: Column, prefix: str, start: Column, end: Column) -> Column:
+        def moved(span: Column) -> Column:
+            return F.struct(*((span[x] - start + len(prefix)).alias(x) for x in ("start", "end")))
+
+        spans = F.filter("loss_spans", lambda span: span.start.between(start, end))
+        return F.struct(
+            part.alias("part"),
+            F.concat(F.lit(prefix), F.substr(text, start + 1, end - start)).alias("text"),
+            F.transform(spans, moved).alias("loss_spans"),
+            n_messages.alias("n_messages"),
+        )
+
+    first_body, first_end = (F.instr(text, marker) - 1 for marker in (template.body, template.end))
+    own_start = F.when(continues, first_end + len(template.end)).otherwise(0)
+    own = fragment(block, n_begun, "", own_start, F.length(text) - len(template.end))
+    continued_start = first_body + len(template.body)
+    continued = fragment(F.col("began_in"), F.lit(0), template.next_turn, continued_start, first_end)
+    both = F.array_compact(F.array(F.when(continues, continued), F.when(n_begun > 0, own)))
+    return linked.withColumn("began_in", began_in).select("conv_id", "block", F.inline(both))
+
+
+def _parts(fragments: DataFrame, template: ChatTemplate) -> DataFrame:
+    """Concatenate the fragments of each part, and close its last message."""
+    length, at = F.length("text"), F.col("at")
+    through = F.sum(length).over(Window.partitionBy("conv_id", "part").orderBy(F.asc_nulls_last("block")))
+    spans = F.transform("loss_spans", lambda x: F.struct(*((x[y] + at).alias(y) for y in ("start", "end"))))
+    in_order = F.sort_array(F.collect_list(F.struct(at, "text", spans.alias("spans"))))
+    placed = fragments.withColumn("at", (through - length).cast("int"))
+    return placed.groupBy("conv_id", "part").agg(
+        F.concat(F.array_join(in_order.text, ""), F.lit(template.end)).alias("text"),
+        F.flatten(in_order.spans).alias("loss_spans"),
+        F.sum("n_messages").cast("int").alias("n_messages"),
+    )
+
+
 def format_conversations(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
 ) -> DataFrame:
     """`conv_id`, `part`, the formatted `text`, its `loss_spans` and `n_messages`.
 
     `turns` has `conv_id`, `turn`, `role` and `text`; other columns are ignored. Each span covers the
-    text of one trained turn, in code points from 0, end excluded. So that no row grows without
-    bound, a conversation continues in a new `part` after every `part_turns` turn numbers.
+    text of one trained turn, in code points from 0, end excluded. So that rows stay small, a
+    conversation continues in a new `part` at the first change of role after every `part_turns` turn
+    numbers. A message is never divided, so the parts add up to the same text whatever their size.
 
     Every row is a turn, repeated or not, and nothing is cut. Null roles and texts are empty, ties
     of `turn` go by role and then text, turns without a number form a last part whose number is null,
@@ -114,15 +164,18 @@ def format_conversations(
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     ordered = F.sort_array(F.collect_list(F.struct("turn", role.alias("role"), text.alias("text"))))
-    parts = turns.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
-    messages = parts.agg(_messages(ordered).alias("messages"))
-    return messages.withColumn("pieces", _pieces(F.col("messages"), template)).select(
+    blocks = turns.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("block"))
+    messages = blocks.agg(_messages(ordered).alias("messages"))
+    formatted = messages.withColumn("pieces", _pieces(F.col("messages"), template)).select(
         "conv_id",
-        "part",
+        "block",
         F.array_join("pieces.text", "").alias("text"),
         _loss_spans(F.col("pieces")).alias("loss_spans"),
         F.size("messages").alias("n_messages"),
+        F.element_at("messages", 1).role.alias("first_role"),
+        F.element_at("messages", -1).role.alias("last_role"),
     )
+    return _parts(_fragments(formatted, template), template)
 
 
 def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column:
@@ -140,5 +193,16 @@ def parse_turns(text: Column, template: ChatTemplate = ChatTemplate()) -> Column
 
 def trained_text(text: Column, spans: Column, template: ChatTemplate = ChatTemplate()) -> Column:
     """All text under the loss mask, unescaped."""
-    masked = F.transform(spans, lambda span: F.substr(text, span.start + 1, span.end - span.start))
+
+    def of_stretch(first: Column) -> Column:
+        own, start = F.slice(spans, first + 1, _STRETCH_SPANS), F.get(spans, first).start
+
+        def cut(stretch: Column) -> Column:
+            return F.transform(own, lambda x: F.substr(stretch, x.start - start + 1, x.end - x.start))
+
+        length = F.try_element_at(own, F.lit(-1)).end - start
+        return F.flatten(F.transform(F.array(F.substr(text, start + 1, length)), cut))
+
+    firsts = F.sequence(F.lit(0), F.array_size(spans), F.lit(_STRETCH_SPANS))
+    masked = F.flatten(F.transform(firsts, of_stretch))
     return template.unescaped(F.array_join(masked, ""))
