@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smogcast.operators import features, merge
-from smogcast.operators.series import distinct_rows
-from smogcast.operators.skew import join_stations
+from smogcast.operators.series import distinct_rows, rewound, rows_since
+from smogcast.operators.skew import split_by_spans, time_spans
 from smogcast.plans.run import Run
 from smogcast.schema import FEATURES, KEY, TARGETS, TRAINING_FRAME_DDL
 from smogcast.session import together
-from smogcast.sources.keyed_table import KeyedTable, by_period
+from smogcast.sources.keyed_table import KeyedTable, by_period, clustered
 from smogcast.sources.storage import materialize
 
 
@@ -94,22 +94,33 @@ def training_frame_refresh(
 ) -> DataFrame:
     """Bring the written training frame up to date with the logs, and return what changed.
 
-    Only the stations that occur in the logs are derived again and compared.
+    Only the stations that occur in the logs are derived again and compared. A frame that has
+    just been made of the stored rows can differ only from where its targets reach the logs, so its
+    earlier rows are left out too. One from an earlier run may differ anywhere.
     """
     run = Run(spark, data_dir, workspace)
     stored, logs = run.stored(), run.logs()
-    frame = KeyedTable(run.workspace / "training_frame", TRAINING_FRAME_DDL, KEY)
-    partitioning = by_period("ts", run.period_for("stored_features"))
-    touched = materialize(logs.select("station_id").distinct())
-
-    def new_frame() -> DataFrame:
-        observations = merge.overlay(join_stations(stored, touched, "ts", "left_semi"), logs)
-        return features.training_frame(materialize(observations))
-
-    new, _ = together(
-        spark, new_frame, lambda: frame.open(partitioning, lambda: features.training_frame(stored))
-    )
-    old = join_stations(frame.read(), touched, "ts", "left_semi")
+    frame = KeyedTable(run.workspace / "training_frame", TRAINING_FRAME_DDL, KEY, is_series=True)
+    period, is_fresh = run.period_for("stored_features"), not frame.exists()
+
+    def open_frame() -> None:
+        # The tasks of the windows can afford a file for every year or month, but not for every day.
+        arrange = clustered if period == "day" else lambda rows: rows
+        frame.open(by_period("ts", period), lambda: features.training_frame(stored), arrange)
+
+    def new_frame() -> tuple[DataFrame, DataFrame]:
+        touched = materialize(time_spans(logs))
+        compared = needed = touched.selectExpr("station_id", "cast(null as timestamp_ntz) as since")
+        if is_fresh:
+            series, firsts = features.clean(stored), touched.selectExpr("station_id", "first_ts as since")
+            compared = materialize(rewound(series, firsts, features.TARGET_REACH))
+            needed = materialize(rewound(series, compared, features.HISTORY_NEEDED - 1))
+        rivals, apart = split_by_spans(rows_since(stored, needed), touched)
+        observations = merge.stack([apart, materialize(merge.overlay(rivals, logs))])
+        return rows_since(features.training_frame(observations), compared), compared
+
+    (new, starts), _ = together(spark, new_frame, open_frame)
+    old = rows_since(frame.read(), starts)
     changes = run.save(features.frame_changes(old, new), "training_frame_changes")
     is_removed = changes["change_kind"] == "removed"
     frame.upsert(changes.where(~is_removed), delete=changes.where(is_removed))
