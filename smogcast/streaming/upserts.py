@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from smogcast.models.model import Model
 from smogcast.operators.features import RECENT_ROWS, latest_features, recent_rows
 from smogcast.operators.forecast import FORECAST_DDL, forecast
-from smogcast.operators.merge import keep_last, readable, timed, unreadable
-from smogcast.operators.skew import of_stations
+from smogcast.operators.merge import keep_last, readable, stack, timed, unreadable
+from smogcast.operators.skew import join_stations, of_stations, split_by_spans, time_spans
 from smogcast.schema import KEY, VALUES, VALUES_DDL
 from smogcast.session import together
 from smogcast.sources.feature_store import FeatureTable
@@ -95,12 +95,14 @@ class ForecastRefresh:
         A tail can't tell what lies before it when it has lost a row, nor whether a reading that came
         out of the log's order was corrected by a row that isn't clean.
         """
+        firsts = readings.groupBy("station_id").agg(F.min("seq").alias("first_seq"))
         known = self.tails.read(self.tails.partitions_of(readings))
-        known = known.join(readings, "station_id", "left_semi")
+        known = (scratch / "known").save(join_stations(known, firsts, "station_id", "left_semi"))
         arrived = readings.withColumnRenamed("seq", "live_seq")
-        merged = _tails(_rows_of(known).join(arrived, KEY, "left_anti").unionByName(arrived))
+        rivals, apart = split_by_spans(_rows_of(known), time_spans(arrived))
+        kept = (scratch / "kept").save(rivals.join(arrived, KEY, "left_anti"))
+        merged = _tails(stack([apart, kept, arrived]))
         before = known.selectExpr("station_id", "live_seq as seen", "array_size(recent) as length")
-        firsts = readings.groupBy("station_id").agg(F.min("seq").alias("first_seq"))
         has_shrunk = f"length = {RECENT_ROWS} and coalesce(array_size(recent), 0) < length"
         judged = merged.join(firsts, "station_id").join(before, "station_id", "left")
         is_unsure = f"coalesce(first_seq <= seen or {has_shrunk}, false) as is_unsure"
