@@ -97,7 +97,9 @@ def test_the_latest_features_take_one_filtered_scan_and_no_job_to_plan(spark, sm
     plan = latest_features(stored)._jdf.queryExecution().executedPlan().toString()
     assert not spark.sparkContext.statusTracker().getJobIdsForGroup("planning")
     assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
-    assert "PushedFilters: [IsNotNull(" in plan and "Partial" in plan
+    assert "PushedFilters: [IsNotNull(" in plan
+    before_shuffle = plan.rpartition("Exchange")[2]
+    assert "MapInArrow thin" in before_shuffle and "Sort" not in before_shuffle
 
 
 def test_slices_grow_instead_of_multiplying(spark, configure, monkeypatch):
