@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from smogcast.__main__ import main
+from smogcast.models import mllib
 from smogcast.models.mllib import fit_boosting, fit_forest
 from smogcast.models.model import MODEL_SCHEMA, Model, Result, matrix
 from smogcast.models.ridge import fit_ridge
@@ -196,3 +197,20 @@ def test_separate_jobs_in_one_workspace_equal_the_full_cycle(spark, small_data,
     assert set(cycle["model_version"].to_pylist()) == {4}
     assert cycle["rmse"] == cycle["ridge_rmse"] != cycle["previous_rmse"]
     assert spark.read.parquet(f"{other}/explanations/importance").count() == 75
+
+
+@pytest.fixture
+def as_for_large_tables(monkeypatch):
+    """Fit ensembles as on many rows, where a fit by MLlib would take too long."""
+    for limit in ("MLLIB_FOREST_ROWS", "MLLIB_THRESHOLD_ROWS"):
+        monkeypatch.setattr(mllib, limit, 0)
+    for estimator in ("RandomForestRegressor", "DecisionTreeRegressor"):
+        monkeypatch.delattr(mllib, estimator)
+
+
+def test_the_forest_of_a_large_table_is_saved_and_explained(spark, odd_data, workspace, as_for_large_tables):
+    explained = chains.retrain_forecast_explain(spark, odd_data, workspace, [SMALL_FOREST]).toPandas()
+    totals = explained.groupby(["station_id", "horizon", "prediction", "base_value"]).phi.sum().reset_index()
+    assert set(explained.kind) == {"forest"}
+    assert len(totals) == 3 * len(run_sql("latest_complete_row", odd_data))
+    np.testing.assert_allclose(totals.base_value + totals.phi, totals.prediction, atol=1e-8)
