@@ -16,7 +16,7 @@ from smogcast.models.selection import winners
 from smogcast.models.settings import BoostingSettings, ForestSettings
 from smogcast.plans import chains, forecasting, ingest, publish, training
 from smogcast.plans.run import Run
-from smogcast.schema import FEATURES, KEY
+from smogcast.schema import FEATURES, INPUT_TABLES, KEY
 from smogcast.sources import model_store
 from smogcast.sources.documents import find_document, write_documents
 from smogcast.sources.storage import Location
@@ -214,3 +214,13 @@ def test_the_forest_of_a_large_table_is_saved_and_explained(spark, odd_data, wor
     assert set(explained.kind) == {"forest"}
     assert len(totals) == 3 * len(run_sql("latest_complete_row", odd_data))
     np.testing.assert_allclose(totals.base_value + totals.phi, totals.prediction, atol=1e-8)
+
+
+def test_the_full_cycle_serves_the_ensembles_of_a_large_table(spark, data, workspace, as_for_large_tables):
+    land(data, **dict.fromkeys(INPUT_TABLES, []) | {"stored_features": ramp("a", 243)})
+    boosting = partial(fit_boosting, settings=BoostingSettings(trees=1, depth=1))
+    cycle = chains.full_cycle(spark, data, workspace, [SMALL_FOREST, boosting]).orderBy("horizon").collect()
+    served = [(row.kind, row.model_version, row.n_train, row.n_test) for row in cycle]
+    assert served == [("forest", 1, 80, 20)] * 3
+    assert [row.predicted_aqi for row in cycle] == pytest.approx([174, 198, 222], abs=15)
+    assert spark.read.parquet(f"{workspace}/explanations/importance").count() == 75
